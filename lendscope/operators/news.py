@@ -191,8 +191,8 @@ def news_file_quality(news_lines: DataFrame) -> DataFrame:
 
     c = classify_lines(daily_file_lines(news_lines))
     is_rec = F.col("kind") == "record"
-    event_day = parse_day_key(F.col("fields")[0])
-    us = F.array_contains(location_countries(F.col("fields")[4]), "US")
+    event_day = parse_day_key(F.get(F.col("fields"), 0))
+    us = F.array_contains(location_countries(F.get(F.col("fields"), 4)), "US")
     return c.groupBy("file_name", "file_date").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("kind") == "header", 1)).alias("header_lines"),

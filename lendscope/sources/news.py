@@ -74,7 +74,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 def _typed(records: DataFrame) -> DataFrame:
     cols = [F.col("line_id"), F.col("file_date")]
     for i, name in enumerate(NEWS_FIELDS):
-        v = F.col("fields")[i]
+        v = F.get(F.col("fields"), i)
         cols.append((parse_int_strict(v) if name == "numarts" else v).alias(name))
     return records.select(*cols)
 
