@@ -35,6 +35,12 @@ def finished_loans(typed: DataFrame) -> DataFrame:
     return typed.where(F.col("loan_status").isin(*FINISHED_STATUSES))
 
 
+def paid_label(status="loan_status"):
+    """1 for `Fully Paid` (the repaid, positive class), otherwise 0."""
+    c = F.col(status) if isinstance(status, str) else status
+    return (c == PAID_STATUS).cast("int")
+
+
 def loan_features(typed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Finished loans with the repaid label and derived borrower features.
 
@@ -44,7 +50,7 @@ def loan_features(typed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """
     f = finished_loans(typed)
     derived = {
-        "paid": (F.col("loan_status") == PAID_STATUS).cast("int"),
+        "paid": paid_label("loan_status"),
         "len_title": F.length("title").cast("int"),
         "len_cr_history": F.datediff("issue_d", "earliest_cr_line").cast("double"),
         "lfrac_inc": safe_divide("loan_amnt", "annual_inc"),
@@ -55,9 +61,13 @@ def loan_features(typed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 
 
 def checked_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast `df` only after checking its row count; otherwise join normally."""
-    n = df.count()
-    return F.broadcast(df) if n <= limit else df
+    """Broadcast `df` only after checking its row count; otherwise join normally.
+
+    The side is cached before it is counted, so the check does not compute it twice.
+    """
+    small = df.persist()
+    n = small.count()
+    return F.broadcast(small) if n <= limit else small
 
 
 def join_tone_full(loans: DataFrame, monthly_tone: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ def _loss_terms(loss: str, m: np.ndarray):
 
 
 def fit_linear(train: DataFrame, loss: str, C: float = 1.0, max_iter: int = 100,
-               tol: float = 1e-12) -> tuple[np.ndarray, float]:
+               tol: float = 1e-18) -> tuple[np.ndarray, float]:
     """Fit (w, b) minimising 1/2||w||^2 + C * sum(loss) on unscaled features."""
     tr = predictor_vectors(train).select("x", "label").persist()
     p = len(tr.select("x").first()[0])
@@ -87,7 +87,6 @@ def fit_linear(train: DataFrame, loss: str, C: float = 1.0, max_iter: int = 100,
 
         return sum_partition_stats(tr, stat, len(STEPS))
 
-    f_old = None
     for it in range(max_iter):
         g_loss, h_loss, loss_sum = objective_terms(theta)
         f = 0.5 * np.sum(pen * theta ** 2) + C * loss_sum
@@ -101,10 +100,9 @@ def fit_linear(train: DataFrame, loss: str, C: float = 1.0, max_iter: int = 100,
             + C * losses_along(theta, d)
         ok = np.nonzero(cand <= f - 1e-4 * STEPS * dec)[0]
         t = STEPS[ok[0]] if len(ok) else STEPS[int(np.argmin(cand))]
-        theta = theta + t * d
-        if f_old is not None and abs(f_old - f) <= tol * max(1.0, abs(f)) and t == 1.0:
+        if not len(ok) and cand.min() >= f:
             break
-        f_old = f
+        theta = theta + t * d
     else:
         log.warning("%s classifier: stopped after %d Newton iterations", loss, max_iter)
     tr.unpersist()

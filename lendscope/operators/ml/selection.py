@@ -71,22 +71,31 @@ def _timed(fn):
     return out, time.perf_counter() - t0
 
 
+def evaluate_model(name: str, fit_predict, train: DataFrame, test: DataFrame) -> Score:
+    """Fit, predict and score one candidate under one wall-clock timer.
+
+    `fit_predict(train, test)` returns (loan_id, label, prediction) rows; the AUC
+    action runs inside the timer, so the time covers the whole fit and scoring.
+    """
+    auc, t = _timed(lambda: _auc(fit_predict(train, test)))
+    return Score(name, auc, t)
+
+
 def score_breadth(spark: SparkSession, train: DataFrame, test: DataFrame,
                   seed: int = 42) -> list[Score]:
     """Scores of the 21 breadth candidates on one split, in grid order."""
     out: dict[str, Score] = {}
-    auc, t = _timed(lambda: _auc(logistic_predictions(train, test)))
-    out["Logit"] = Score("Logit", auc, t)
-    auc, t = _timed(lambda: _auc(svc_predictions(train, test)))
-    out["LinearSVC"] = Score("LinearSVC", auc, t)
+    out["Logit"] = evaluate_model("Logit", logistic_predictions, train, test)
+    out["LinearSVC"] = evaluate_model("LinearSVC", svc_predictions, train, test)
     by_k, t = _timed(lambda: {r["k"]: r["auc"] for r in
                               hard_label_auc(knn_predictions(train, test), ["k"]).collect()})
     for k in KS:
         out[f"KNN{k}"] = Score(f"KNN{k}", by_k.get(k), t, True)
     for n in FOREST_SIZES:
         for d in FOREST_DEPTHS:
-            auc, t = _timed(lambda: _auc(forest_predictions(train, test, n, d, seed)))
-            out[f"RF{n}_{d}"] = Score(f"RF{n}_{d}", auc, t)
+            out[f"RF{n}_{d}"] = evaluate_model(
+                f"RF{n}_{d}", lambda a, b, n=n, d=d: forest_predictions(a, b, n, d, seed),
+                train, test)
     variants = [Variant(m, m, None) for m in MIN_SPLITS]
 
     def trees():

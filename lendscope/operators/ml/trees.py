@@ -10,9 +10,9 @@ size, so exact trees are grown here:
   split is the feature and midpoint threshold with the largest Gini decrease,
   both children non-empty; leaves predict their majority label, a tie giving 0.
 * Nodes with more than `local_limit` rows are split by Spark: rows are exploded
-  to (node, feature, value), class counts are aggregated, and a cumulative window
-  per (node, feature) scores every threshold. Only one small row per node reaches
-  the driver.
+  to (node, feature, value), class counts are aggregated, range-partitioned and
+  prefix-summed, and every threshold is scored. Only one small row per node
+  reaches the driver.
 * A node with at most `local_limit` rows is finished in one task: its rows are
   grouped by node id and `applyInPandas` grows the whole subtree in NumPy. Every
   such group is bounded by `local_limit` rows.
@@ -132,29 +132,79 @@ def grow_local(x: np.ndarray, y: np.ndarray, root: int, root_depth: int, min_spl
     return rows
 
 
-def _distributed_splits(rows: DataFrame) -> DataFrame:
-    """Best (feature, threshold) per node by aggregated class counts."""
+def _prefix_sums(batches):
+    """Running class counts per (node, feature) over a range-sorted partition.
+
+    Batches of one partition arrive in (node, j, v) order; the running sums carry
+    from batch to batch, and each row gets the counts at or below its value within
+    this partition.
+    """
+    key, cum_c, cum_s = None, 0, 0
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        nodes, js = pdf["node"].to_numpy(), pdf["j"].to_numpy()
+        c, s = pdf["c"].to_numpy(np.int64), pdf["s"].to_numpy(np.int64)
+        nl = np.empty(len(pdf), dtype=np.int64)
+        pl = np.empty(len(pdf), dtype=np.int64)
+        start = 0
+        change = np.nonzero((nodes[1:] != nodes[:-1]) | (js[1:] != js[:-1]))[0] + 1
+        for stop in list(change) + [len(pdf)]:
+            k = (nodes[start], js[start])
+            if k != key:
+                key, cum_c, cum_s = k, 0, 0
+            nl[start:stop] = cum_c + np.cumsum(c[start:stop])
+            pl[start:stop] = cum_s + np.cumsum(s[start:stop])
+            cum_c, cum_s = int(nl[stop - 1]), int(pl[stop - 1])
+            start = stop
+        yield pd.DataFrame({"pid": pdf["pid"].to_numpy(), "node": nodes, "j": js,
+                            "v": pdf["v"].to_numpy(), "nl": nl, "pl": pl})
+
+
+def _distributed_splits(rows: DataFrame, node_stats: DataFrame) -> dict[int, tuple[int, float]]:
+    """Best (feature, threshold) per node by aggregated class counts.
+
+    Distinct (node, feature, value) counts are range-partitioned and sorted, each
+    partition computes running sums, and a small table of partition totals turns
+    them into exact cumulative counts: no task holds more than its range of values,
+    however many distinct values one node and feature have.
+    """
     ex = rows.select("node", "label", F.posexplode("x").alias("j", "v"))
     cnt = ex.groupBy("node", "j", "v").agg(F.count(F.lit(1)).alias("c"),
-                                           F.sum("label").alias("s"))
-    w = Window.partitionBy("node", "j").orderBy("v")
-    cum = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    tot = Window.partitionBy("node", "j")
-    c = cnt.select("node", "j", "v",
-                   F.sum("c").over(cum).cast("double").alias("nl"),
-                   F.sum("s").over(cum).cast("double").alias("pl"),
-                   F.lead("v").over(w).alias("nv"),
-                   F.sum("c").over(tot).cast("double").alias("n"),
-                   F.sum("s").over(tot).cast("double").alias("pos"))
-    c = c.where(F.col("nv").isNotNull())
-    nr, pr = F.col("n") - F.col("nl"), F.col("pos") - F.col("pl")
-    score = ((F.col("pl") ** 2 + (F.col("nl") - F.col("pl")) ** 2) / F.col("nl")
-             + (pr ** 2 + (nr - pr) ** 2) / nr)
-    best = c.groupBy("node").agg(F.max(F.struct(score.alias("score"), (-F.col("j")).alias("nj"),
-                                                (-F.col("v")).alias("nvv"), F.col("nv"))).alias("b"))
-    mid = (-F.col("b.nvv") + F.col("b.nv")) / 2.0
-    thr = F.when(mid >= F.col("b.nv"), -F.col("b.nvv")).otherwise(mid)
-    return best.select("node", (-F.col("b.nj")).cast("int").alias("feature"), thr.alias("threshold"))
+                                           F.sum("label").alias("s")).persist()
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (cnt.repartitionByRange(parts, "node", "j", "v")
+              .sortWithinPartitions("node", "j", "v")
+              .withColumn("pid", F.spark_partition_id()))
+    local = ranged.mapInPandas(_prefix_sums, "pid int, node long, j int, v double, "
+                                             "nl long, pl long")
+    totals = ranged.groupBy("pid", "node", "j").agg(F.sum("c").alias("tc"), F.sum("s").alias("ts"))
+    before = Window.partitionBy("node", "j").orderBy("pid").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = totals.select("pid", "node", "j",
+                            F.coalesce(F.sum("tc").over(before), F.lit(0)).alias("oc"),
+                            F.coalesce(F.sum("ts").over(before), F.lit(0)).alias("os"))
+    cum = (local.join(F.broadcast(offsets), ["pid", "node", "j"])
+           .join(F.broadcast(node_stats.select("node", "n", "pos")), "node"))
+    nl = (F.col("nl") + F.col("oc")).cast("double")
+    pl = (F.col("pl") + F.col("os")).cast("double")
+    n, pos = F.col("n").cast("double"), F.col("pos").cast("double")
+    nr, pr = n - nl, pos - pl
+    score = (pl ** 2 + (nl - pl) ** 2) / nl + (pr ** 2 + (nr - pr) ** 2) / nr
+    cand = cum.where(nl < n).select("node", "j", "v", score.alias("score"))
+    best = (cand.groupBy("node")
+            .agg(F.max(F.struct("score", (-F.col("j")).alias("nj"), (-F.col("v")).alias("nv")))
+                 .alias("b"))
+            .select("node", (-F.col("b.nj")).cast("int").alias("j"), (-F.col("b.nv")).alias("v")))
+    nxt = (cnt.join(F.broadcast(best.withColumnRenamed("v", "bv")), ["node", "j"])
+           .where(F.col("v") > F.col("bv")).groupBy("node", "j", "bv")
+           .agg(F.min("v").alias("nv")))
+    mid = (F.col("bv") + F.col("nv")) / 2.0
+    thr = F.when(mid >= F.col("nv"), F.col("bv")).otherwise(mid)
+    out = {r["node"]: (r["feature"], r["threshold"]) for r in
+           nxt.select("node", F.col("j").alias("feature"), thr.alias("threshold")).collect()}
+    cnt.unpersist()
+    return out
 
 
 @dataclass
@@ -189,10 +239,10 @@ def grow_tree(spark: SparkSession, train: DataFrame, min_split: int,
                     and (max_depth is None or r["depth"] < max_depth)]
         splits = {}
         if eligible:
-            ids = spark.createDataFrame([(r["node"],) for r in eligible], "node long")
-            big_rows = active.join(F.broadcast(ids), "node", "left_semi")
-            splits = {r["node"]: (r["feature"], r["threshold"])
-                      for r in _distributed_splits(big_rows).collect()}
+            ids = spark.createDataFrame([(r["node"], r["n"], r["pos"]) for r in eligible],
+                                        "node long, n long, pos long")
+            big_rows = active.join(F.broadcast(ids.select("node")), "node", "left_semi")
+            splits = _distributed_splits(big_rows, ids)
         child_rows = []
         for r in big:
             if r["node"] in splits:

@@ -44,6 +44,12 @@ def counted_states(locations: Column, states=STATES, paired: bool = False,
     return F.array_distinct(F.filter(cand, lambda s: F.array_contains(allowed, s)))
 
 
+def filter_country(records: DataFrame, country: str = "US",
+                   n: int = NEWS_LOCATIONS_READ) -> DataFrame:
+    """Records with `country` among the country tokens of their first n locations."""
+    return records.where(F.array_contains(location_countries(F.col("locations"), n), country))
+
+
 def assign_states(records: DataFrame, states=STATES, paired: bool = False) -> DataFrame:
     """One row per (record, counted state): line_id, date (file day), state, tone."""
     return records.select(
@@ -153,13 +159,10 @@ def approx_distinct_sources(news_lines: DataFrame, states=STATES, start: dt.date
 def missing_news_days(spark: SparkSession, news_lines: DataFrame,
                       start: dt.date = NEWS_START, stop: dt.date = NEWS_STOP) -> DataFrame:
     """Days of the inclusive range without a daily file: (date, day_key)."""
-    if start > stop:
-        raise ValueError("start must not be after stop")
-    days = spark.range(1).select(
-        F.explode(F.sequence(F.lit(start), F.lit(stop))).alias("date"))
+    from lendscope.operators.timeseries import day_spine
+
     have = news_file_days(news_lines, start, stop)
-    return (days.join(F.broadcast(have), "date", "left_anti")
-            .select("date", day_key("date").alias("day_key")))
+    return day_spine(spark, start, stop).join(F.broadcast(have), "date", "left_anti")
 
 
 def saved_tone_monthly(saved: DataFrame) -> DataFrame:

@@ -50,6 +50,24 @@ def month_spine(spark: SparkSession, states=STATES, start: dt.date = PANEL_START
             .select("state", F.explode(months).alias("date")))
 
 
+def day_spine(spark: SparkSession, start: dt.date, stop: dt.date) -> DataFrame:
+    """Every day of an inclusive range with its `yyyyMMdd` key: (date, day_key)."""
+    if start > stop:
+        raise ValueError("start must not be after stop")
+    return (spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(stop))).alias("date"))
+            .select("date", F.date_format("date", "yyyyMMdd").alias("day_key")))
+
+
+def filter_month_starts(panel: DataFrame, start: dt.date = PANEL_START) -> DataFrame:
+    """Rows dated `start` or later, with no upper bound."""
+    return panel.where(F.col("date") >= F.lit(start))
+
+
+def sort_panel(df: DataFrame, by: tuple[str, ...] = ("state", "date")) -> DataFrame:
+    """Ascending sort for presentation (one range-partitioned sort, never a single task)."""
+    return df.orderBy(*by)
+
+
 def _panel_columns() -> list[tuple[str, str, str]]:
     """(indicator, level column, prefix) in panel column order."""
     level = {"unemp": "unemp", "HPI": "HPI", "inc": "median_income"}
@@ -97,7 +115,7 @@ def macro_panel(spark: SparkSession, observations: DataFrame, states=STATES,
     fill = [c for _, lvl, p in _panel_columns() if p != "unemp"
             for c in (lvl, f"{p}_D1_L2", f"{p}_D3_L2", f"{p}_L2")]
     filled = forward_fill(aligned.select(*PANEL_COLUMNS), fill)
-    return filled.where(F.col("date") >= F.lit(start))
+    return filter_month_starts(filled, start)
 
 
 def series_lag_table(spark: SparkSession, observations: DataFrame, states=STATES) -> DataFrame:

@@ -40,19 +40,37 @@ log = logging.getLogger(__name__)
 SEED = 42
 
 
+# Checkpointed model frames and designs of this session, by (folder, with tone).
+_DESIGNS: dict[tuple, tuple[DataFrame, Design]] = {}
+
+
+def _frame_and_design(spark: SparkSession, data_dir: str, with_tone: bool) -> tuple[DataFrame, Design]:
+    """The model frame and its design, each computed once and checkpointed.
+
+    Every model job of a session reads the same checkpointed rows, so the joins
+    behind the frame run once and a lost executor recomputes nothing upstream.
+    """
+    key = (spark.sparkContext.applicationId, data_dir, with_tone)
+    if key not in _DESIGNS:
+        ensure_checkpoint_dir(spark)
+        frame = (T.model_frame_with_tone if with_tone else T.model_frame)(spark, data_dir)
+        frame = frame.checkpoint()
+        d = build_design(frame, predictors(with_tone))
+        d.frame = d.frame.checkpoint()
+        _DESIGNS[key] = (frame, d)
+    return _DESIGNS[key]
+
+
 def _design(spark: SparkSession, data_dir: str, with_tone: bool) -> Design:
-    ensure_checkpoint_dir(spark)
-    frame = (T.model_frame_with_tone if with_tone else T.model_frame)(spark, data_dir)
-    d = build_design(frame, predictors(with_tone))
-    d.frame = d.frame.checkpoint()
-    return d
+    return _frame_and_design(spark, data_dir, with_tone)[1]
 
 
 def _rows_report(spark: SparkSession, data_dir: str, with_tone: bool):
-    frame = (T.model_frame_with_tone if with_tone else T.model_frame)(spark, data_dir)
+    frame, _ = _frame_and_design(spark, data_dir, with_tone)
     used = complete_rows(frame, predictors(with_tone))
-    r = used.agg(F.count(F.lit(1)).alias("n"), F.avg("paid").alias("s")).first()
-    return frame.count(), r["n"], r["s"]
+    r = frame.agg(F.count(F.lit(1)).alias("n_in")).first()
+    u = used.agg(F.count(F.lit(1)).alias("n"), F.avg("paid").alias("s")).first()
+    return r["n_in"], u["n"], u["s"]
 
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -255,7 +255,7 @@ _SERIES_ROWS = ", ".join(f"('{p.format(st=st)}', '{st}', '{name}')"
 
 CURRENT_CTE = """
 current AS (
-  SELECT series_id, date, arg_max(value, realtime_start) AS value,
+  SELECT series_id, date, arg_max_null(value, realtime_start) AS value,
          max(realtime_start) AS realtime_start, count(*) - 1 AS revisions
   FROM econ_observations GROUP BY 1, 2
 )"""

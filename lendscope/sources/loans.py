@@ -58,6 +58,11 @@ def read_loan_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
         frames.append(df)
     if not frames:
         raise ValueError("no readable cohort files")
+    return union_by_name(frames)
+
+
+def union_by_name(frames: list[DataFrame]) -> DataFrame:
+    """Stack frames by column name; a column absent from a frame is NULL there."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
