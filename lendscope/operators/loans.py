@@ -195,3 +195,29 @@ def state_month_loan_outcomes(frame_with_tone: DataFrame) -> DataFrame:
         F.first("TONE", ignorenulls=True).alias("TONE"),
         F.first("unemp_L2", ignorenulls=True).alias("unemp_L2"),
         F.first("HPI_L2", ignorenulls=True).alias("HPI_L2"))
+
+
+def repaid_share_by_grade_term(clean: DataFrame) -> DataFrame:
+    """Finished loans, repaid share and mean interest rate per (sub_grade, term)."""
+    return clean.groupBy("sub_grade", "term").agg(
+        F.count(F.lit(1)).alias("loans"),
+        F.avg("paid").alias("paid_share"),
+        F.avg("int_rate").alias("avg_int_rate"))
+
+
+def tone_outcome_correlation(outcomes: DataFrame, min_months: int = 3) -> DataFrame:
+    """Per state: Pearson correlation of monthly news tone with the repaid share.
+
+    Input: (state, ym, loans, paid_share, TONE) cells. Months need both a tone and
+    loans; the correlation is NULL below `min_months` months or when either side
+    is constant.
+    """
+    cells = outcomes.where(F.col("TONE").isNotNull() & F.col("paid_share").isNotNull())
+    g = cells.groupBy("state").agg(
+        F.count(F.lit(1)).alias("months"),
+        F.sum("loans").alias("loans"),
+        F.covar_pop("TONE", "paid_share").alias("cov"),
+        (F.stddev_pop("TONE") * F.stddev_pop("paid_share")).alias("sd"))
+    ok = (F.col("months") >= min_months) & (F.col("sd") > 0)
+    return g.select("state", "months", "loans",
+                    F.when(ok, F.col("cov") / F.col("sd")).alias("tone_paid_corr"))

@@ -11,9 +11,10 @@ search serves every k.
 Distances are Euclidean on the unscaled predictors; ties in distance go to the
 smaller training id, and a tied vote predicts 0.
 
-Approximate search range-partitions training rows along the feature of largest
-variance and searches, for each test row, only its own band and the bands on
-either side: each test row meets three blocks instead of all of them.
+Approximate search cuts the feature of largest variance at approximate quantiles
+into bands of about one block each (a binary-search `Bucketizer`), and searches,
+for each test row, only its own band and the bands on either side: each test row
+meets three blocks instead of all of them.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -127,14 +129,22 @@ def approx_knn_predictions(train: DataFrame, test: DataFrame, ks=KS,
     bands = max(1, math.ceil(n_tr / block_rows))
     cuts = tr.select(F.col("x")[j].alias("c")).approxQuantile(
         "c", [i / bands for i in range(1, bands)], 1e-4) if bands > 1 else []
-    band = F.lit(0)
-    for c in cuts:
-        band = band + (F.col("x")[j] > F.lit(c)).cast("int")
-    tr_b = tr.withColumn("rb", band).transform(_training_side)
-    te_b = te.withColumn("b", band).select(
+    splits = [-math.inf] + sorted(set(cuts)) + [math.inf]
+    nb = len(splits) - 1
+    bucketizer = Bucketizer(splits=splits if nb > 1 else [-math.inf, 0.0, math.inf],
+                            inputCol="_xj", outputCol="_band", handleInvalid="keep")
+
+    def banded(df: DataFrame) -> DataFrame:
+        if nb == 1:
+            return df.withColumn("b", F.lit(0))
+        out = bucketizer.transform(df.withColumn("_xj", F.col("x")[j]))
+        return out.withColumn("b", F.col("_band").cast("int")).drop("_xj", "_band")
+
+    tr_b = banded(tr).withColumnRenamed("b", "rb").transform(_training_side)
+    te_b = banded(te).select(
         "loan_id", "label", "x",
         F.explode(F.filter(F.array(F.col("b") - 1, F.col("b"), F.col("b") + 1),
-                           lambda v: (v >= 0) & (v < bands))).alias("rb"))
+                           lambda v: (v >= 0) & (v < nb))).alias("rb"))
 
     def pair(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
         return _nearest(a, b, kmax)

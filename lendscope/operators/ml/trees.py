@@ -402,7 +402,7 @@ def _predict_by_joins(tree: GrownTree, te: DataFrame, variants: list[Variant]) -
 
 
 def forest_predictions(train: DataFrame, test: DataFrame, n_trees: int, max_depth: int,
-                       seed: int = 42, max_bins: int = 128) -> DataFrame:
+                       seed: int = 42, max_bins: int = 32) -> DataFrame:
     """MLlib random forest; (loan_id, label, prediction) of test rows."""
     tr = predictor_vectors(train).withColumn("fv", array_to_vector("x"))
     p = len(tr.select("x").first()[0])

@@ -61,8 +61,10 @@ def assign_states(records: DataFrame, states=STATES, paired: bool = False) -> Da
 
 
 def study_records(news_lines: DataFrame, start: dt.date = NEWS_START,
-                  stop: dt.date = NEWS_STOP) -> DataFrame:
-    return news_records(news_lines, start, stop)
+                  stop: dt.date = NEWS_STOP,
+                  fields: tuple[str, ...] = ("locations", "tone")) -> DataFrame:
+    """Records of daily files in the study range, with only the fields needed."""
+    return news_records(news_lines, start, stop, fields)
 
 
 def day_state_grid(days: DataFrame, states=STATES) -> DataFrame:
@@ -143,7 +145,7 @@ def approx_distinct_sources(news_lines: DataFrame, states=STATES, start: dt.date
     Sources are split on `;` with empty entries ignored; HyperLogLog++ sketches
     are merged across tasks, so memory does not grow with the number of sources.
     """
-    recs = study_records(news_lines, start, stop)
+    recs = study_records(news_lines, start, stop, ("locations", "sources"))
     per = recs.select(
         F.col("file_date").alias("date"),
         F.explode(counted_states(F.col("locations"), states)).alias("state"),
@@ -189,13 +191,14 @@ def news_file_quality(news_lines: DataFrame) -> DataFrame:
     late_records: records whose DATE is a valid day before the file's day.
     us_records: records with some country token exactly `US`.
     """
-    from lendscope.sources.news import classify_lines, daily_file_lines
     from lendscope.functions.dates import parse_day_key
+    from lendscope.functions.news import tab_field
+    from lendscope.sources.news import classify_lines, daily_file_lines
 
     c = classify_lines(daily_file_lines(news_lines))
     is_rec = F.col("kind") == "record"
-    event_day = parse_day_key(F.get(F.col("fields"), 0))
-    us = F.array_contains(location_countries(F.get(F.col("fields"), 4)), "US")
+    event_day = parse_day_key(tab_field("text", 0))
+    us = F.array_contains(location_countries(tab_field("text", 4)), "US")
     return c.groupBy("file_name", "file_date").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("kind") == "header", 1)).alias("header_lines"),

@@ -34,6 +34,7 @@ from lendscope.operators.ml.trees import (
 )
 from lendscope.plans import tables as T
 from lendscope.session import ensure_checkpoint_dir
+from lendscope.sources.stages import write_report
 
 log = logging.getLogger(__name__)
 
@@ -88,12 +89,24 @@ def complete_cases_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                        "paid_share double")
 
 
+_FITS: dict[tuple, object] = {}
+
+
 def _fit(spark: SparkSession, data_dir: str, with_tone: bool):
+    """The logit fit of a design, computed once per session and shared by its tables."""
     d = _design(spark, data_dir, with_tone)
-    n_in, n_used, _ = _rows_report(spark, data_dir, with_tone)
-    d.rows_in = n_in
-    log.info("logit%s: rows in %d, rows used %d", " with tone" if with_tone else "", n_in, n_used)
-    return d, fit_logit(spark, d)
+    key = (spark.sparkContext.applicationId, data_dir, with_tone)
+    if key not in _FITS:
+        n_in, n_used, _ = _rows_report(spark, data_dir, with_tone)
+        d.rows_in = n_in
+        log.info("logit%s: rows in %d, rows used %d", " with tone" if with_tone else "",
+                 n_in, n_used)
+        fit = fit_logit(spark, d)
+        write_report(spark, f"logit_{'with_tone' if with_tone else 'without_tone'}",
+                     [(n_in, n_used, fit.converged, ", ".join(f"{a} ({b})" for a, b in fit.degenerate))],
+                     "rows_in bigint, rows_used bigint, converged boolean, degenerate string")
+        _FITS[key] = fit
+    return d, _FITS[key]
 
 
 def design_degenerate_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,8 +196,11 @@ def tree_min_split_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = _train_test(spark, data_dir)
     variants = [Variant(m, m, None) for m in SEL.MIN_SPLITS]
     tree = grow_tree(spark, train, min(SEL.MIN_SPLITS))
-    for r in variant_reports(tree, variants).collect():
+    report = variant_reports(tree, variants).collect()
+    for r in report:
         log.info("min split %s: depth reached %s", r["min_split"], r["depth_reached"])
+    write_report(spark, "tree_min_split", [tuple(r) for r in report],
+                 "variant int, min_split int, max_depth int, depth_reached int, cap_reached boolean")
     return predict_variants(tree, test, variants).select(
         "loan_id", F.col("variant").alias("min_samples_split"), "label", "prediction")
 
@@ -194,9 +210,12 @@ def tree_depth_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = _train_test(spark, data_dir)
     variants = [Variant(d, SEL.DEPTH_MIN_SPLIT, d) for d in SEL.DEPTH_CAPS]
     tree = grow_tree(spark, train, SEL.DEPTH_MIN_SPLIT)
-    for r in variant_reports(tree, variants).collect():
+    report = variant_reports(tree, variants).collect()
+    for r in report:
         log.info("depth cap %s: depth reached %s, cap reached %s",
                  r["max_depth"], r["depth_reached"], r["cap_reached"])
+    write_report(spark, "tree_depth", [tuple(r) for r in report],
+                 "variant int, min_split int, max_depth int, depth_reached int, cap_reached boolean")
     return predict_variants(tree, test, variants).select(
         "loan_id", F.col("variant").alias("max_depth"), "label", "prediction")
 

@@ -436,6 +436,23 @@ SELECT 'with_tone', count(*), count(*) FILTER (WHERE {_COMPLETE} AND "TONE" IS N
        avg(paid) FILTER (WHERE {_COMPLETE} AND "TONE" IS NOT NULL)
 FROM with_tone"""
 
+REPAID_SHARE_BY_GRADE_TERM_SQL = "WITH " + TYPED_LOANS_CTE + """
+SELECT sub_grade, term, count(*) AS loans, avg(paid) AS paid_share, avg(int_rate) AS avg_int_rate
+FROM clean GROUP BY 1, 2"""
+
+TONE_OUTCOME_CORRELATION_SQL = "WITH " + FRAME_CTE + "," + _TONE_FOR_LOANS + """,
+cells AS (
+  SELECT f.addr_state AS state, strftime(f.issue_d, '%Y-%m') AS ym, count(*) AS loans,
+         avg(f.paid) AS paid_share, any_value(m."TONE") AS tone
+  FROM frame f
+  LEFT JOIN monthly m ON m.ym = strftime(f.issue_d, '%Y-%m') AND m.state = f.addr_state
+  GROUP BY 1, 2
+)
+SELECT state, count(*) AS months, sum(loans) AS loans,
+       CASE WHEN count(*) >= 3 AND NOT isnan(corr(tone, paid_share))
+            THEN corr(tone, paid_share) END AS tone_paid_corr
+FROM cells WHERE tone IS NOT NULL AND paid_share IS NOT NULL GROUP BY 1"""
+
 # Job name -> reference SQL.
 ORACLES = {
     "news_records_ingest": NEWS_RECORDS_INGEST_SQL,
@@ -473,4 +490,6 @@ ORACLES = {
     "repaid_share_by_state_year": REPAID_SHARE_BY_STATE_YEAR_SQL,
     "state_month_loan_outcomes": STATE_MONTH_LOAN_OUTCOMES_SQL,
     "complete_cases_report": COMPLETE_CASES_REPORT_SQL,
+    "repaid_share_by_grade_term": REPAID_SHARE_BY_GRADE_TERM_SQL,
+    "tone_outcome_correlation": TONE_OUTCOME_CORRELATION_SQL,
 }

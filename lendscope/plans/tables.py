@@ -194,6 +194,16 @@ def state_month_loan_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.state_month_loan_outcomes(model_frame_with_tone(spark, data_dir))
 
 
+def repaid_share_by_grade_term(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repaid share and mean interest rate of finished loans by sub-grade and term."""
+    return L.repaid_share_by_grade_term(_clean(spark, data_dir))
+
+
+def tone_outcome_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state, correlation of monthly news tone with the monthly repaid share."""
+    return L.tone_outcome_correlation(state_month_loan_outcomes(spark, data_dir))
+
+
 # --- economic series ---------------------------------------------------------------
 
 def macro_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lendscope.config import NEWS_FIELDS, NEWS_HEADER_MARKER
 from lendscope.functions.dates import parse_day_key
-from lendscope.functions.news import strip_one_cr
+from lendscope.functions.news import has_fields, strip_one_cr, tab_field
 from lendscope.functions.numbers import parse_int_strict
 
 # File names of daily knowledge-graph files; other layouts (e.g. counts files) differ.
@@ -31,6 +31,28 @@ def read_daily_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     return df.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
 
 
+def read_daily_lines(spark: SparkSession, directory: str, start: dt.date,
+                     stop: dt.date) -> DataFrame:
+    """Lines of the daily files of `directory` for an inclusive day range.
+
+    One glob listing finds the files present; days without a file are skipped
+    (report them with `news_missing_days`), so a missing day never fails the scan.
+    Returns (file_name, line) rows like `read_daily_files`.
+    """
+    if start > stop:
+        raise ValueError("start must not be after stop")
+    jvm = spark._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(directory.rstrip("/") + "/*.gkg.csv")
+    fs = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
+    lo, hi = start.strftime("%Y%m%d"), stop.strftime("%Y%m%d")
+    found = fs.globStatus(pattern) or []
+    paths = [str(st.getPath().toString()) for st in found
+             if lo <= str(st.getPath().getName())[:8] <= hi]
+    if not paths:
+        return spark.createDataFrame([], "file_name string, line string")
+    return read_daily_files(spark, sorted(paths))
+
+
 def daily_paths(directory: str, start: dt.date, stop: dt.date) -> list[str]:
     """Paths `<dir>/<yyyyMMdd>.gkg.csv` for every day of an inclusive range."""
     if start > stop:
@@ -47,47 +69,58 @@ def daily_file_lines(news_lines: DataFrame, start: dt.date | None = None,
     Optional `start`/`stop` keep files of that inclusive day range; the filter is on
     the file name, so it is pushed to the scan.
     """
-    df = news_lines.where(F.col("file_name").rlike(DAILY_FILE_PATTERN))
+    df = news_lines.where(F.col("file_name").endswith(".gkg.csv")
+                          & F.col("file_name").rlike(DAILY_FILE_PATTERN))
     df = df.withColumn("file_date", parse_day_key(F.substring("file_name", 1, 8)))
+    # File names start with the day, so a string range on the name is the day range;
+    # unlike the parsed date it is pushed to the Parquet scan and skips row groups.
     if start is not None:
-        df = df.where(F.col("file_date") >= F.lit(start))
+        df = df.where((F.col("file_name") >= F.lit(start.strftime("%Y%m%d")))
+                      & (F.col("file_date") >= F.lit(start)))
     if stop is not None:
-        df = df.where(F.col("file_date") <= F.lit(stop))
+        after = (stop + dt.timedelta(days=1)).strftime("%Y%m%d")
+        df = df.where((F.col("file_name") < F.lit(after)) & (F.col("file_date") <= F.lit(stop)))
     return df.withColumn("text", strip_one_cr("line"))
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Tag each daily-file line as `header`, `blank`, `short` or `record`.
+    """Tag each daily-file line (column `text`) as `header`, `blank`, `short` or `record`.
 
-    Adds `fields` (the tab split, every field kept) and `kind`.
+    Byte-level checks only: a header contains the header marker, a short line has
+    fewer than 11 tab-separated fields.
     """
-    fields = F.split(F.col("text"), "\t", -1)
     kind = (
         F.when(F.col("text").contains(NEWS_HEADER_MARKER), F.lit("header"))
         .when(F.col("text") == "", F.lit("blank"))
-        .when(F.size(fields) < len(NEWS_FIELDS), F.lit("short"))
+        .when(~has_fields("text", len(NEWS_FIELDS)), F.lit("short"))
         .otherwise(F.lit("record"))
     )
-    return lines.withColumn("fields", fields).withColumn("kind", kind)
+    return lines.withColumn("kind", kind)
 
 
-def _typed(records: DataFrame) -> DataFrame:
-    cols = [F.col("line_id"), F.col("file_date")]
-    for i, name in enumerate(NEWS_FIELDS):
-        v = F.get(F.col("fields"), i)
-        cols.append((parse_int_strict(v) if name == "numarts" else v).alias(name))
-    return records.select(*cols)
+def record_field(name: str):
+    """Expression for one named field of a record line (column `text`)."""
+    v = tab_field("text", NEWS_FIELDS.index(name))
+    return (parse_int_strict(v) if name == "numarts" else v).alias(name)
 
 
 def news_records(news_lines: DataFrame, start: dt.date | None = None,
-                 stop: dt.date | None = None) -> DataFrame:
+                 stop: dt.date | None = None, fields: tuple[str, ...] | None = None) -> DataFrame:
     """Typed records of daily files: one row per record line, duplicates kept.
 
-    Columns: line_id, file_date and the 11 fields as text, except `numarts` (int,
-    NULL unless an optional minus and digits within int range).
+    Columns: line_id, file_date and the 11 fields as text (or only `fields`),
+    except `numarts` (int, NULL unless an optional minus and digits within int
+    range). Asking for a few leading fields avoids splitting the long ones.
     """
-    c = classify_lines(daily_file_lines(news_lines, start, stop))
-    return _typed(c.where(F.col("kind") == "record"))
+    c = classify_lines(daily_file_lines(news_lines, start, stop)).where(F.col("kind") == "record")
+    if fields is not None:
+        return c.select("line_id", "file_date", *[record_field(f) for f in fields])
+    parts = F.split(F.col("text"), "\t", -1)
+    cols = []
+    for i, name in enumerate(NEWS_FIELDS):
+        v = F.get(parts, i)
+        cols.append((parse_int_strict(v) if name == "numarts" else v).alias(name))
+    return c.select("line_id", "file_date", *cols)
 
 
 def news_quarantine(news_lines: DataFrame) -> DataFrame:

@@ -54,3 +54,16 @@ def materialize_stage(spark: SparkSession, path: str, build: Callable[[], DataFr
     if refresh or not stage_saved(spark, path):
         write_stage(build(), path, partition_by)
     return spark.read.parquet(path)
+
+
+def write_report(spark: SparkSession, name: str, rows: list[tuple], schema: str) -> str:
+    """Save a small report table under `<checkpoint>/lendscope-reports/<name>`.
+
+    Reports record what a job noticed (rows used, convergence, depth reached) next
+    to its saved stages, so they outlive the driver's log.
+    """
+    from lendscope.session import checkpoint_root
+
+    path = f"{checkpoint_root(spark)}/lendscope-reports/{name}"
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").json(path)
+    return path

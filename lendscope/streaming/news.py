@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lendscope.config import NEWS_START, NEWS_STOP, STATES
 from lendscope.functions.dates import month_key, parse_day_key
 from lendscope.operators.news import counted_states
-from lendscope.functions.news import tone_score
+from lendscope.functions.news import tab_field, tone_score
 from lendscope.sources.news import classify_lines, daily_file_lines
 from lendscope.streaming.store import read_latest, replace_version, upsert_version
 
@@ -39,8 +39,8 @@ def news_line_stream(spark: SparkSession, source_dir: str, file_glob: str,
 def _records(lines: DataFrame, start: dt.date | None, stop: dt.date | None) -> DataFrame:
     c = classify_lines(daily_file_lines(lines, start, stop))
     return c.where(F.col("kind") == "record").select(
-        "line_id", "file_name", "file_date", "text", F.get(F.col("fields"), 0).alias("date_field"),
-        F.get(F.col("fields"), 4).alias("locations"), F.get(F.col("fields"), 7).alias("tone_text"))
+        "line_id", "file_name", "file_date", "text", tab_field("text", 0).alias("date_field"),
+        tab_field("text", 4).alias("locations"), tab_field("text", 7).alias("tone_text"))
 
 
 def _assigned(records: DataFrame, states=STATES) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lendscope.sources.archives import read_zip_members
 from lendscope.sources.loans import read_loan_csv, typed_loans
-from lendscope.sources.news import daily_paths, news_records, read_daily_files
+from lendscope.sources.news import daily_paths, news_records, read_daily_files, read_daily_lines
 from lendscope.sources.stages import materialize_stage, stage_saved
 
 HEADER = '"id","member_id","loan_amnt","title","loan_status","issue_d"'
@@ -72,6 +72,9 @@ def test_daily_text_files(spark, scratch):
         "line")
     recs = news_records(lines).collect()
     assert len(recs) == 2 and recs[0]["numarts"] == 3 and recs[0]["file_date"] == dt.date(2013, 4, 1)
+    ranged = read_daily_lines(spark, scratch, dt.date(2013, 3, 30), dt.date(2013, 4, 5))
+    assert ranged.count() == 3
+    assert read_daily_lines(spark, scratch, dt.date(2014, 1, 1), dt.date(2014, 1, 2)).count() == 0
 
 
 def test_stage_is_reused_until_refresh(spark, scratch):
