@@ -87,22 +87,34 @@ def fit_linear(train: DataFrame, loss: str, C: float = 1.0, max_iter: int = 100,
 
         return sum_partition_stats(tr, stat, len(STEPS))
 
+    prev = None  # (theta, f, direction, decrement) of the last accepted point
+    f = float("nan")
     for it in range(max_iter):
         g_loss, h_loss, loss_sum = objective_terms(theta)
         f = 0.5 * np.sum(pen * theta ** 2) + C * loss_sum
+        if prev is not None and not f <= prev[1] - 1e-4 * prev[3]:
+            # The full Newton step did not decrease enough: score a ladder of
+            # shorter steps from the last point in one pass and take the first
+            # that does (or the best one).
+            p_theta, p_f, p_d, p_dec = prev
+            cand = 0.5 * np.sum(pen * (p_theta[None, :] + STEPS[:, None] * p_d[None, :]) ** 2,
+                                axis=1) + C * losses_along(p_theta, p_d)
+            ok = np.nonzero(cand <= p_f - 1e-4 * STEPS * p_dec)[0]
+            if not len(ok) and cand.min() >= p_f:
+                theta = p_theta
+                break
+            t = STEPS[ok[0]] if len(ok) else STEPS[int(np.argmin(cand))]
+            theta = p_theta + t * p_d
+            prev = None
+            continue
         grad = pen * theta + g_loss
         hess = np.diag(pen) + h_loss
         d = -np.linalg.lstsq(hess, grad, rcond=None)[0]
         dec = -(grad @ d)
         if dec <= tol * max(1.0, abs(f)):
             break
-        cand = 0.5 * np.sum(pen * (theta[None, :] + STEPS[:, None] * d[None, :]) ** 2, axis=1) \
-            + C * losses_along(theta, d)
-        ok = np.nonzero(cand <= f - 1e-4 * STEPS * dec)[0]
-        t = STEPS[ok[0]] if len(ok) else STEPS[int(np.argmin(cand))]
-        if not len(ok) and cand.min() >= f:
-            break
-        theta = theta + t * d
+        prev = (theta, f, d, dec)
+        theta = theta + d
     else:
         log.warning("%s classifier: stopped after %d Newton iterations", loss, max_iter)
     tr.unpersist()

@@ -320,7 +320,8 @@ def _variant_pred(path: list[tuple], v: Variant) -> int:
     return 1 if 2 * pos > n else 0
 
 
-def predict_variants(tree: GrownTree, test: DataFrame, variants: list[Variant]) -> DataFrame:
+def predict_variants(tree: GrownTree, test: DataFrame, variants: list[Variant],
+                     broadcast_limit: int = BROADCAST_NODE_LIMIT) -> DataFrame:
     """(loan_id, variant, label, prediction) for every test row and variant.
 
     The node table is shipped to tasks when its size is checked to be below
@@ -328,7 +329,7 @@ def predict_variants(tree: GrownTree, test: DataFrame, variants: list[Variant])
     """
     n_nodes = tree.nodes.count()
     te = predictor_vectors(test).select("loan_id", F.col("label").cast("int").alias("label"), "x")
-    if n_nodes > BROADCAST_NODE_LIMIT:
+    if n_nodes > broadcast_limit:
         return _predict_by_joins(tree, te, variants)
     nd = tree.nodes.toPandas()
     index = {int(r.node): i for i, r in enumerate(nd.itertuples())}

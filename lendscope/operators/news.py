@@ -173,13 +173,18 @@ def saved_tone_monthly(saved: DataFrame) -> DataFrame:
 
 
 def saved_tone_drift(saved: DataFrame, news_lines: DataFrame, states=STATES,
-                     start: dt.date = NEWS_START, stop: dt.date = NEWS_STOP) -> DataFrame:
-    """Saved daily tone beside the tone recomputed from the files, for shared days."""
+                     start: dt.date = NEWS_START, stop: dt.date = NEWS_STOP,
+                     daily: DataFrame | None = None) -> DataFrame:
+    """Saved daily tone beside the tone recomputed from the files, for shared days.
+
+    `daily` may pass an already computed daily tone of the same lines and range.
+    """
     flat = flatten_tone_map(saved).withColumnRenamed("tone", "saved_tone")
     days = news_file_days(news_lines)
-    flat = flat.join(F.broadcast(days), "date", "left_semi")
-    daily = daily_state_tone(news_lines, states, start, stop).withColumnRenamed(
-        "tone", "recomputed_tone")
+    flat = flat.join(days, "date", "left_semi")
+    if daily is None:
+        daily = daily_state_tone(news_lines, states, start, stop)
+    daily = daily.withColumnRenamed("tone", "recomputed_tone")
     out = flat.join(daily, ["date", "state"], "left")
     return out.select("date", "state", "saved_tone", "recomputed_tone",
                       (F.col("recomputed_tone") - F.col("saved_tone")).alias("diff"))

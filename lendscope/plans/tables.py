@@ -43,13 +43,15 @@ def news_records_ingest(spark: SparkSession, data_dir: str, refresh: bool = Fals
 def news_daily_tone(spark: SparkSession, data_dir: str, refresh: bool = False) -> DataFrame:
     """Mean tone per (file day, state) over the study range, saved as a stage.
 
-    Days of the range without a daily file are saved beside it as a report.
+    Days of the range without a daily file are saved beside it as a report. Later
+    jobs (monthly tone, the tone joins) read this stage instead of the news lines.
     """
     lines = _t(spark, data_dir, "news_lines")
     path = stage_path(spark, "daily_tone", data_dir)
     materialize_stage(spark, path + "_missing_days",
                       lambda: N.missing_news_days(spark, lines), refresh)
-    return materialize_stage(spark, path, lambda: N.daily_state_tone(lines), refresh)
+    return materialize_stage(spark, path, lambda: N.daily_state_tone(lines), refresh).select(
+        "date", "state", "tone")
 
 
 def news_daily_tone_map(spark: SparkSession, data_dir: str, refresh: bool = False) -> DataFrame:
@@ -66,8 +68,8 @@ def news_daily_tone_paired(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def news_monthly_tone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly tone per state as the mean of daily means."""
-    return N.monthly_state_tone(N.daily_state_tone(_t(spark, data_dir, "news_lines")))
+    """Monthly tone per state as the mean of daily means (from the daily-tone stage)."""
+    return N.monthly_state_tone(news_daily_tone(spark, data_dir))
 
 
 def news_monthly_tone_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +110,8 @@ def saved_tone_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_tone_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved daily tone compared with tone recomputed from the news files."""
     return N.saved_tone_drift(_t(spark, data_dir, "saved_day_tones"),
-                              _t(spark, data_dir, "news_lines"))
+                              _t(spark, data_dir, "news_lines"),
+                              daily=news_daily_tone(spark, data_dir))
 
 
 # --- loans -----------------------------------------------------------------------
@@ -139,12 +142,15 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.loan_features(_typed(spark, data_dir))
 
 
-def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TS.macro_panel(spark, _t(spark, data_dir, "econ_observations"))
+def _panel(spark: SparkSession, data_dir: str, refresh: bool = False) -> DataFrame:
+    """The macro panel, saved as a stage so every loan join reads it from storage."""
+    obs = _t(spark, data_dir, "econ_observations")
+    return materialize_stage(spark, stage_path(spark, "macro_panel", data_dir),
+                             lambda: TS.macro_panel(spark, obs), refresh).select(*TS.PANEL_COLUMNS)
 
 
 def _monthly_tone(spark: SparkSession, data_dir: str) -> DataFrame:
-    return N.monthly_state_tone(N.daily_state_tone(_t(spark, data_dir, "news_lines")))
+    return N.monthly_state_tone(news_daily_tone(spark, data_dir))
 
 
 def clean_loans_with_tone(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -170,6 +170,17 @@ def test_tree_variants_respect_limits(spark):
     assert preds.count() == 100 * len(variants)
 
 
+def test_routing_by_joins_equals_shipped_tree(spark):
+    x, y = _tree_data(np.random.default_rng(13), n=300)
+    train = design_df(spark, x[:250], y[:250])
+    test = design_df(spark, x[250:], y[250:], ids=range(250, 300))
+    variants = [Variant(m, m, None) for m in (5, 30)] + [Variant(1002, 50, 2)]
+    tree = grow_tree(spark, train, 5)
+    shipped = sorted(tuple(r) for r in predict_variants(tree, test, variants).collect())
+    joined = sorted(tuple(r) for r in predict_variants(tree, test, variants, 0).collect())
+    assert shipped == joined and len(shipped) == 150
+
+
 def test_hard_label_auc(spark):
     rows = [(1, 1)] * 8 + [(1, 0)] * 2 + [(0, 1)] * 3 + [(0, 0)] * 2
     df = spark.createDataFrame(rows, "label int, prediction int")
