@@ -56,9 +56,9 @@ def news_daily_tone(spark: SparkSession, data_dir: str, refresh: bool = False) -
 
 def news_daily_tone_map(spark: SparkSession, data_dir: str, refresh: bool = False) -> DataFrame:
     """Daily tone in the saved-stage map form, one row per day, saved as a stage."""
-    lines = _t(spark, data_dir, "news_lines")
     path = stage_path(spark, "daily_tone_map", data_dir)
-    return materialize_stage(spark, path, lambda: N.daily_tone_map(N.daily_state_tone(lines)),
+    return materialize_stage(spark, path,
+                             lambda: N.daily_tone_map(news_daily_tone(spark, data_dir, refresh)),
                              refresh)
 
 
