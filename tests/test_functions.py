@@ -65,3 +65,46 @@ def test_location_tokens(spark):
         location_countries("v").alias("c"), location_states("v").alias("s")).first()
     assert row["c"] == ["US", "CA", None]
     assert row["s"] == ["CA", "CA", None]
+
+
+def _py_decimal(t):
+    import re
+
+    if t is None:
+        return None
+    s = t.strip(" ")
+    return float(s) if re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", s) else None
+
+
+def _py_month(t):
+    import re
+
+    months = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+    if t is None or not re.fullmatch(r"[A-Z][a-z]{2}-[0-9]{4}", t) or t[:3] not in months:
+        return None
+    year = int(t[4:])
+    return dt.date(year, months.index(t[:3]) + 1, 1) if year >= 1 else None
+
+
+def test_parsers_match_python_on_generated_text(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from(list("0123456789 .+-eE%abJanFebDecOct\t"))
+    texts = st.lists(st.one_of(st.none(), st.text(alphabet, max_size=9),
+                               st.from_regex(r"[A-Z][a-z]{2}-[0-9]{4}", fullmatch=True)),
+                     min_size=1, max_size=60)
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(texts)
+    def check(values):
+        df = spark.createDataFrame([(v,) for v in values], "v string")
+        rows = df.select("v", parse_decimal("v").alias("d"), parse_month_text("v").alias("m"),
+                         parse_percent("v").alias("p")).collect()
+        for r in rows:
+            assert r["d"] == _py_decimal(r["v"])
+            assert r["m"] == _py_month(r["v"])
+            before = None if r["v"] is None else r["v"].split("%")[0]
+            assert r["p"] == _py_decimal(before)
+
+    check()
