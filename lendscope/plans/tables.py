@@ -33,9 +33,14 @@ def news_records_ingest(spark: SparkSession, data_dir: str, refresh: bool = Fals
     """
     lines = _t(spark, data_dir, "news_lines")
     path = stage_path(spark, "news_records", data_dir)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     materialize_stage(spark, path + "_quarantine", lambda: news_quarantine(lines), refresh)
-    return materialize_stage(spark, path, lambda: news_records(lines), refresh,
-                             partition_by=["file_date"]).select(
+    # Range-partitioning on (day, line) gives each task a contiguous run of days, so
+    # it writes few day folders, and splits a hot day across several tasks.
+    return materialize_stage(
+        spark, path,
+        lambda: news_records(lines).repartitionByRange(parts, "file_date", "line_id"),
+        refresh, partition_by=["file_date"]).select(
         "line_id", "file_date", "date", "numarts", "counts", "themes", "locations", "persons",
         "organizations", "tone", "cameoeventids", "sources", "sourceurls")
 
