@@ -76,12 +76,19 @@ def quarantined_rows(listings: DataFrame) -> DataFrame:
     return listings.where(~is_ascii_digits("id"))
 
 
-def typed_loans(listings: DataFrame) -> DataFrame:
+def _strict(raw, parsed, what: str):
+    """`parsed`, or a task failure naming the value when raw text does not parse."""
+    return F.when(raw.isNotNull() & parsed.isNull(),
+                  F.raise_error(F.concat(F.lit(f"unparseable {what}: "), raw))).otherwise(parsed)
+
+
+def typed_loans(listings: DataFrame, strict: bool = False) -> DataFrame:
     """Type the listings of all cohort files into one table.
 
     Numbers: trimmed decimal text, else NULL. Percentages: the number before the
     first `%`. Months: `Mon-yyyy` as the month's first day. Other text passes
-    through exactly. Listings written twice stay twice.
+    through exactly. Listings written twice stay twice. With `strict=True` a
+    non-NULL value that does not parse fails the job instead of becoming NULL.
     """
     cols = [
         F.col("loan_id").cast("bigint").alias("loan_id"),
@@ -90,9 +97,9 @@ def typed_loans(listings: DataFrame) -> DataFrame:
         F.when(F.trim("member_id").rlike(r"^[0-9]+$"),
                F.trim("member_id").try_cast("bigint")).alias("member_id"),
     ]
-    cols += [parse_decimal(c).alias(c) for c in LOAN_NUMBER_COLUMNS]
-    cols += [parse_percent(c).alias(c) for c in LOAN_PERCENT_COLUMNS]
-    cols += [parse_month_text(c).alias(c) for c in LOAN_MONTH_COLUMNS]
+    for c, rule in field_rules():
+        parsed = parse_by_rule(c, rule)
+        cols.append((_strict(F.col(c), parsed, c) if strict else parsed).alias(c))
     cols += [F.col(c) for c in LOAN_TEXT_COLUMNS]
     return listing_rows(listings).select(*cols)
 

@@ -105,14 +105,22 @@ def record_field(name: str):
 
 
 def news_records(news_lines: DataFrame, start: dt.date | None = None,
-                 stop: dt.date | None = None, fields: tuple[str, ...] | None = None) -> DataFrame:
+                 stop: dt.date | None = None, fields: tuple[str, ...] | None = None,
+                 strict: bool = False) -> DataFrame:
     """Typed records of daily files: one row per record line, duplicates kept.
 
     Columns: line_id, file_date and the 11 fields as text (or only `fields`),
     except `numarts` (int, NULL unless an optional minus and digits within int
-    range). Asking for a few leading fields avoids splitting the long ones.
+    range). Asking for a few leading fields avoids splitting the long ones. With
+    `strict=True` a short line fails the job instead of being quarantined.
     """
-    c = classify_lines(daily_file_lines(news_lines, start, stop)).where(F.col("kind") == "record")
+    c = classify_lines(daily_file_lines(news_lines, start, stop))
+    if strict:
+        c = c.withColumn("kind", F.when(
+            F.col("kind") == "short",
+            F.raise_error(F.concat(F.lit("short news line "), F.col("line_id").cast("string"))))
+            .otherwise(F.col("kind")))
+    c = c.where(F.col("kind") == "record")
     if fields is not None:
         return c.select("line_id", "file_date", *[record_field(f) for f in fields])
     parts = F.split(F.col("text"), "\t", -1)

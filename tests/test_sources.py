@@ -108,3 +108,24 @@ def test_typed_loans_keeps_repeated_listings(spark):
         df = df.withColumn(c, F.lit(None).cast("string"))
     t = typed_loans(df).collect()
     assert sorted(r["loan_id"] for r in t) == [1, 2] and t[0]["id"] == 7
+
+
+def test_strict_typing_fails_on_bad_values(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    # Made-up listings for this test.
+    cols = ["loan_id", "source_file", "id", "member_id"] + [
+        "loan_amnt", "funded_amnt", "installment", "annual_inc", "dti", "revol_bal", "delinq_2yrs",
+        "inq_last_6mths", "open_acc", "pub_rec", "total_acc", "int_rate", "revol_util", "issue_d",
+        "earliest_cr_line", "last_pymnt_d", "next_pymnt_d", "term", "grade", "sub_grade",
+        "emp_title", "emp_length", "home_ownership", "verification_status", "loan_status",
+        "pymnt_plan", "purpose", "title", "zip_code", "addr_state", "policy_code"]
+    good = [1, "f", "1", "2"] + [None] * (len(cols) - 4)
+    bad = list(good)
+    bad[0], bad[2], bad[4] = 2, "3", "12,000"
+    schema = "loan_id bigint, " + ", ".join(f"{c} string" for c in cols[1:])
+    df = spark.createDataFrame([tuple(good), tuple(bad)], schema)
+    assert typed_loans(df).where("loan_id = 2").first()["loan_amnt"] is None
+    with pytest.raises(PySparkException):
+        typed_loans(df, strict=True).collect()
