@@ -17,7 +17,9 @@ def build_session(master: str | None = None, app_name: str = "lendscope",
     """Create or reuse a session configured for these jobs.
 
     Adaptive execution stays on so skewed joins and small shuffles are re-planned at
-    run time; the session time zone is pinned so month and day keys never shift.
+    run time; the session time zone is pinned so month and day keys never shift;
+    streaming state lives in RocksDB, off the JVM heap, because the record
+    de-duplication keeps one entry per distinct record for the whole run.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -30,6 +32,8 @@ def build_session(master: str | None = None, app_name: str = "lendscope",
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
