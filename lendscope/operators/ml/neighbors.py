@@ -36,35 +36,44 @@ CANDIDATE_SCHEMA = "loan_id long, label int, train_id long, train_label int, d2
 
 
 def _nearest(test: pd.DataFrame, train: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Nearest k training rows of each test row, ties by smaller training id."""
+    """Nearest k training rows of each test row, ties by smaller training id.
+
+    Distances are screened with one matrix product (|a|^2 + |b|^2 - 2ab); every
+    training row within a rounding-error margin of a test row's k-th screened
+    distance is kept, and only those candidates get their exact distance, summed
+    from squared differences, for the final order. The result equals a brute-force
+    search with exact distances.
+    """
+    cols = ["loan_id", "label", "train_id", "train_label", "d2"]
     if len(test) == 0 or len(train) == 0:
-        return pd.DataFrame({c: [] for c in ["loan_id", "label", "train_id", "train_label", "d2"]})
+        return pd.DataFrame({c: [] for c in cols})
     xt, xr = features_matrix(test["x"]), features_matrix(train["rx"])
     rid = train["rid"].to_numpy(np.int64)
     rlab = train["rlabel"].to_numpy().astype(np.int32)
     kk = min(k, len(train))
-    out_t, out_r, out_d = [], [], []
-    chunk = max(1, (1 << 22) // max(1, len(train) * xt.shape[1]))
-    for s in range(0, len(xt), chunk):
-        diff = xt[s:s + chunk, None, :] - xr[None, :, :]
-        d2 = np.einsum("ijk,ijk->ij", diff, diff)
-        for i in range(d2.shape[0]):
-            row = d2[i]
-            if kk < len(row):
-                kth = np.partition(row, kk - 1)[kk - 1]
-                cand = np.nonzero(row <= kth)[0]
-            else:
-                cand = np.arange(len(row))
-            order = np.lexsort((rid[cand], row[cand]))[:kk]
-            sel = cand[order]
-            out_t.append(np.full(len(sel), s + i))
-            out_r.append(sel)
-            out_d.append(row[sel])
-    ti, ri, dd = np.concatenate(out_t), np.concatenate(out_r), np.concatenate(out_d)
+    nt, nr = np.einsum("ij,ij->i", xt, xt), np.einsum("ij,ij->i", xr, xr)
+    approx = nt[:, None] + nr[None, :] - 2.0 * (xt @ xr.T)
+    # A generous bound on the rounding error of any screened distance in a row. Every
+    # true k nearest row lies within twice this bound of the k-th screened value.
+    margin = 1e-9 * (nt + nr.max()) + 1e-300
+    if kk < len(train):
+        kth = np.partition(approx, kk - 1, axis=1)[:, kk - 1]
+        keep = approx <= (kth + 2.0 * margin)[:, None]
+    else:
+        keep = np.ones_like(approx, dtype=bool)
+    ti, ri = np.nonzero(keep)
+    diff = xt[ti] - xr[ri]
+    d2 = np.einsum("ij,ij->i", diff, diff)
+    order = np.lexsort((rid[ri], d2, ti))
+    ti, ri, d2 = ti[order], ri[order], d2[order]
+    first = np.searchsorted(ti, np.arange(len(xt)))
+    rank = np.arange(len(ti)) - first[ti]
+    sel = rank < kk
+    ti, ri, d2 = ti[sel], ri[sel], d2[sel]
     return pd.DataFrame({
         "loan_id": test["loan_id"].to_numpy(np.int64)[ti],
         "label": test["label"].to_numpy().astype(np.int32)[ti],
-        "train_id": rid[ri], "train_label": rlab[ri], "d2": dd,
+        "train_id": rid[ri], "train_label": rlab[ri], "d2": d2,
     })
 
 

@@ -73,7 +73,50 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def _canonical(path: str) -> str:
+    """Absolute form of a local path; URIs (`scheme://...`) are kept as given."""
+    return path.rstrip("/") if "://" in path else os.path.abspath(path)
+
+
+_CODE_FINGERPRINT: str | None = None
+
+
+def code_fingerprint() -> str:
+    """Hash of this library's source, so stages written by other code are not reused."""
+    global _CODE_FINGERPRINT
+    if _CODE_FINGERPRINT is None:
+        h = hashlib.sha1()
+        root = os.path.dirname(os.path.abspath(__file__))
+        for folder, dirs, files in sorted(os.walk(root)):
+            dirs.sort()
+            for f in sorted(files):
+                if f.endswith(".py"):
+                    h.update(f.encode())
+                    with open(os.path.join(folder, f), "rb") as fh:
+                        h.update(fh.read())
+        _CODE_FINGERPRINT = h.hexdigest()
+    return _CODE_FINGERPRINT
+
+
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """Path, names, sizes and modification times of the entries of an input folder."""
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    parts = [_canonical(path)]
+    if fs.exists(p):
+        for st in sorted(fs.listStatus(p), key=lambda st: str(st.getPath().getName())):
+            parts.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
+    return "|".join(parts)
+
+
 def stage_path(spark: SparkSession, name: str, *source: str) -> str:
-    """Folder of a saved stage, keyed by stage name and the inputs it came from."""
-    key = hashlib.sha1("|".join(os.path.abspath(s) for s in source).encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/lendscope-stages/{name}/{key}"
+    """Folder of a saved stage, keyed by its name, its inputs and the library code.
+
+    Changing an input file (size or modification time) or the library gives a new
+    folder, so a stage is only reused for the same inputs and the same code.
+    """
+    h = hashlib.sha1(code_fingerprint().encode())
+    for s in source:
+        h.update(input_fingerprint(spark, s).encode())
+    return f"{checkpoint_root(spark)}/lendscope-stages/{name}/{h.hexdigest()[:20]}"

@@ -1,8 +1,9 @@
 """Loan listings typed as they arrive from the cohort files, restartable.
 
 Typing is stateless, so each micro-batch is typed with the batch rules and
-committed to its own folder named by the batch id; a replayed batch overwrites
-its own folder, so no listing is stored twice after a restart.
+committed to its own folder named by the batch id; a replayed batch writes a new
+attempt of the same batch and readers take one committed attempt per batch, so no
+listing is stored twice after a restart.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lendscope.sources.loans import TYPED_LOAN_COLUMNS, quarantined_rows, typed_loans
-from lendscope.sources.stages import list_children, stage_saved
+from lendscope.sources.stages import committed, write_attempt
 
 
 def listing_stream(spark: SparkSession, source_dir: str, file_glob: str, schema: StructType,
@@ -23,8 +24,7 @@ def listing_stream(spark: SparkSession, source_dir: str, file_glob: str, schema:
 
 
 def _read_batches(spark: SparkSession, root: str) -> DataFrame | None:
-    parts = [f"{root}/{n}" for n in list_children(spark, root)
-             if n.startswith("batch=") and stage_saved(spark, f"{root}/{n}")]
+    parts = sorted(committed(spark, root, "batch=").values())
     return spark.read.parquet(*parts) if parts else None
 
 
@@ -35,9 +35,8 @@ def ingest_listing_stream(spark: SparkSession, source_dir: str, file_glob: str,
 
     def commit(df: DataFrame, bid: int) -> None:
         df = df.persist()
-        typed_loans(df).write.mode("overwrite").parquet(f"{out_root}/typed/batch={bid:012d}")
-        quarantined_rows(df).write.mode("overwrite").parquet(
-            f"{out_root}/quarantine/batch={bid:012d}")
+        write_attempt(typed_loans(df), f"{out_root}/typed", f"batch={bid:012d}")
+        write_attempt(quarantined_rows(df), f"{out_root}/quarantine", f"batch={bid:012d}")
         df.unpersist()
 
     q = (stream.writeStream.foreachBatch(commit)

@@ -18,15 +18,14 @@ from lendscope.operators import news as N
 from lendscope.operators.loans import CLEAN_LOAN_COLUMNS, loan_features
 from lendscope.sources.loans import typed_loans
 from lendscope.sources.news import news_file_days
-from lendscope.sources.stages import list_children, stage_saved, write_stage
+from lendscope.sources.stages import committed, write_attempt
 from lendscope.streaming.store import latest_version, read_latest, upsert_version
 
 TONE_MAP_SCHEMA = "day_key string, tones map<string,double>"
 
 
 def _saved_parts(spark: SparkSession, root: str) -> list[str]:
-    return [f"{root}/{n}" for n in list_children(spark, root)
-            if n.startswith("part=") and stage_saved(spark, f"{root}/{n}")]
+    return sorted(committed(spark, root, "part=").values())
 
 
 def read_tone_stage(spark: SparkSession, root: str) -> DataFrame:
@@ -47,23 +46,23 @@ def resume_daily_tone(spark: SparkSession, saved: DataFrame, news_lines: DataFra
     its own committed part; a rerun skips days already committed. Returns
     (date, state, tone) rows of the whole stage, NULL tones kept.
     """
-    base = f"{stage_root}/part=saved"
-    if not stage_saved(spark, base):
-        write_stage(saved.select("day_key", "tones"), base)
+    parts = committed(spark, stage_root, "part=")
+    if "saved" not in parts:
+        write_attempt(saved.select("day_key", "tones"), stage_root, "part=saved")
     have = read_tone_stage(spark, stage_root).select(
         F.try_to_date("day_key", "yyyyMMdd").alias("date"))
     todo = news_file_days(news_lines, start, stop).join(have, "date", "left_anti")
     chunk = F.floor((F.year("date") * 12 + F.month("date") - 1) / months_per_part)
     chunks = sorted(r[0] for r in todo.select(chunk.alias("c")).distinct().collect())
     for c in chunks:
-        part = f"{stage_root}/part={int(c):06d}"
-        if stage_saved(spark, part):
+        key = f"{int(c):06d}"
+        if key in parts:
             continue
         days = todo.where(chunk == F.lit(c))
         lo = days.agg(F.min("date")).first()[0]
         hi = days.agg(F.max("date")).first()[0]
         daily = N.daily_state_tone(news_lines, states, lo, hi).join(days, "date", "left_semi")
-        write_stage(N.daily_tone_map(daily), part)
+        write_attempt(N.daily_tone_map(daily), stage_root, f"part={key}")
     return N.flatten_tone_map(read_tone_stage(spark, stage_root))
 
 
@@ -73,12 +72,12 @@ def refresh_cohort_file(spark: SparkSession, listings: DataFrame, source_file: s
     rows = loan_features(typed_loans(listings.where(F.col("source_file") == source_file)),
                          extra=("source_file",))
     key = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in source_file)
-    write_stage(rows, f"{stage_root}/file={key}")
+    write_attempt(rows, stage_root, f"file={key}")
 
 
 def read_clean_stage(spark: SparkSession, stage_root: str) -> DataFrame:
-    parts = [f"{stage_root}/{n}" for n in list_children(spark, stage_root)
-             if n.startswith("file=") and stage_saved(spark, f"{stage_root}/{n}")]
+    """The stored clean loans: the newest committed delivery of every cohort file."""
+    parts = sorted(committed(spark, stage_root, "file=").values())
     cols = ("source_file",) + CLEAN_LOAN_COLUMNS
     if not parts:
         return None

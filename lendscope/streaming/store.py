@@ -1,9 +1,10 @@
 """Stored tables that streaming and restartable jobs write into.
 
-A stored table is a folder of versions `v=<n>`; a version counts only once its
-`_SUCCESS` marker exists. A micro-batch with id n writes version n, built from the
-newest complete version before n, so replaying a batch after a failure rewrites
-the same version from the same input: batches are applied exactly once.
+A stored table is a folder of versions `v=<n>.<attempt>`; a version counts only
+once its `_SUCCESS` marker exists. A micro-batch with id n writes version n, built
+from the newest committed version before n, so replaying a batch after a failure
+writes another attempt of the same version from the same input: batches are
+applied exactly once, and nothing already written is overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -11,20 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.sources.stages import list_children, stage_saved
+from lendscope.sources.stages import committed, write_attempt
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    out = []
-    for name in list_children(spark, root):
-        if name.startswith("v=") and stage_saved(spark, f"{root}/{name}"):
-            out.append(int(name[2:]))
-    return sorted(out)
+def _versions(spark: SparkSession, root: str) -> dict[int, str]:
+    return {int(k): p for k, p in committed(spark, root, "v=").items()}
 
 
 def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
     vs = [v for v in _versions(spark, root) if before is None or v < before]
-    return vs[-1] if vs else None
+    return max(vs) if vs else None
 
 
 def read_latest(spark: SparkSession, root: str, schema: str | None = None,
@@ -33,11 +30,11 @@ def read_latest(spark: SparkSession, root: str, schema: str | None = None,
     v = latest_version(spark, root, before)
     if v is None:
         return spark.createDataFrame([], schema) if schema else None
-    return spark.read.parquet(f"{root}/v={v:012d}")
+    return spark.read.parquet(_versions(spark, root)[v])
 
 
 def write_version(df: DataFrame, root: str, version: int) -> None:
-    df.write.mode("overwrite").parquet(f"{root}/v={version:012d}")
+    write_attempt(df, root, f"v={version:012d}")
 
 
 def replace_version(batch: DataFrame, root: str, version: int) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lendscope.sources.archives import read_zip_members
 from lendscope.sources.loans import read_loan_csv, typed_loans
 from lendscope.sources.news import daily_paths, news_records, read_daily_files, read_daily_lines
-from lendscope.sources.stages import materialize_stage, stage_saved
+from lendscope.sources.stages import latest_stage, materialize_stage
 
 HEADER = '"id","member_id","loan_amnt","title","loan_status","issue_d"'
 
@@ -88,10 +88,15 @@ def test_stage_is_reused_until_refresh(spark, scratch):
         return f
 
     assert materialize_stage(spark, path, build(3)).count() == 3
-    assert stage_saved(spark, path)
+    first = latest_stage(spark, path)
+    assert first is not None
     assert materialize_stage(spark, path, build(5)).count() == 3
     assert materialize_stage(spark, path, build(5), refresh=True).count() == 5
     assert calls == [3, 5]
+    # The refresh added a newer version; the first one is still there.
+    assert latest_stage(spark, path) != first and os.path.exists(first)
+    os.makedirs(os.path.join(path, "v.99999999999999999999-broken"))
+    assert materialize_stage(spark, path, build(7)).count() == 5
 
 
 def test_typed_loans_keeps_repeated_listings(spark):
@@ -129,3 +134,21 @@ def test_strict_typing_fails_on_bad_values(spark):
     assert typed_loans(df).where("loan_id = 2").first()["loan_amnt"] is None
     with pytest.raises(PySparkException):
         typed_loans(df, strict=True).collect()
+
+
+def test_stage_key_follows_inputs(spark, scratch):
+    import time
+
+    from lendscope.session import stage_path
+
+    data = os.path.join(scratch, "data")
+    os.makedirs(data)
+    with open(os.path.join(data, "t.parquet"), "w") as fh:
+        fh.write("one")
+    a = stage_path(spark, "x", data)
+    assert stage_path(spark, "x", data) == a
+    time.sleep(0.01)
+    with open(os.path.join(data, "t.parquet"), "a") as fh:
+        fh.write("two")
+    assert stage_path(spark, "x", data) != a
+    assert stage_path(spark, "y", data) != stage_path(spark, "x", data)
