@@ -51,3 +51,19 @@ def safe_divide(num, den) -> Column:
     """num / den, NULL when either is NULL or the denominator is zero."""
     d = _col(den)
     return F.when(d != 0, _col(num) / d)
+
+
+# Float aggregates are reported on a grid of 2**-32 (about 2.3e-10).
+GRID_BITS = 32
+
+
+def stable_round(c, bits: int = GRID_BITS) -> Column:
+    """Round to the nearest multiple of 2**-bits.
+
+    Sums and means of the same values can differ in their last bits depending on
+    the order rows were added (partitions, engines). Scaling by a power of two is
+    exact, so rounding on a binary grid makes such results identical unless they
+    straddle a grid point, while changing them by at most 2**-(bits+1).
+    """
+    scale = float(2 ** bits)
+    return F.round(_col(c) * F.lit(scale)) / F.lit(scale)

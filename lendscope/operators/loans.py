@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lendscope.config import FINISHED_STATUSES, PAID_STATUS, STATES
 from lendscope.functions.dates import month_key
-from lendscope.functions.numbers import is_ascii_digits, safe_divide
+from lendscope.functions.numbers import is_ascii_digits, safe_divide, stable_round
 from lendscope.operators.timeseries import PANEL_COLUMNS
 from lendscope.sources.loans import field_rules, listing_rows, parse_by_rule
 
@@ -167,7 +167,8 @@ def loan_cohort_summary(listings: DataFrame, typed: DataFrame) -> DataFrame:
     fin = F.col("loan_status").isin(*FINISHED_STATUSES)
     t = typed.groupBy("source_file").agg(
         F.count(F.when(fin, 1)).alias("finished"),
-        F.avg(F.when(fin, (F.col("loan_status") == PAID_STATUS).cast("double"))).alias("paid_share"),
+        stable_round(F.avg(F.when(fin, (F.col("loan_status") == PAID_STATUS).cast("double"))))
+        .alias("paid_share"),
         F.min("issue_d").alias("first_issue"), F.max("issue_d").alias("last_issue"))
     return base.join(t, "source_file", "left").select(
         "source_file", "rows", "listings",
@@ -182,8 +183,8 @@ def repaid_share_by_state_year(frame: DataFrame) -> DataFrame:
     return frame.groupBy(F.col("addr_state").alias("state"),
                          F.year("issue_d").alias("year")).agg(
         F.count(F.lit(1)).alias("loans"),
-        F.avg("paid").alias("paid_share"),
-        F.avg("unemp_L2").alias("avg_unemp_L2"))
+        stable_round(F.avg("paid")).alias("paid_share"),
+        stable_round(F.avg("unemp_L2")).alias("avg_unemp_L2"))
 
 
 def state_month_loan_outcomes(frame_with_tone: DataFrame) -> DataFrame:
@@ -191,7 +192,7 @@ def state_month_loan_outcomes(frame_with_tone: DataFrame) -> DataFrame:
     return frame_with_tone.groupBy(F.col("addr_state").alias("state"),
                                    month_key("issue_d").alias("ym")).agg(
         F.count(F.lit(1)).alias("loans"),
-        F.avg("paid").alias("paid_share"),
+        stable_round(F.avg("paid")).alias("paid_share"),
         F.first("TONE", ignorenulls=True).alias("TONE"),
         F.first("unemp_L2", ignorenulls=True).alias("unemp_L2"),
         F.first("HPI_L2", ignorenulls=True).alias("HPI_L2"))
@@ -201,8 +202,8 @@ def repaid_share_by_grade_term(clean: DataFrame) -> DataFrame:
     """Finished loans, repaid share and mean interest rate per (sub_grade, term)."""
     return clean.groupBy("sub_grade", "term").agg(
         F.count(F.lit(1)).alias("loans"),
-        F.avg("paid").alias("paid_share"),
-        F.avg("int_rate").alias("avg_int_rate"))
+        stable_round(F.avg("paid")).alias("paid_share"),
+        stable_round(F.avg("int_rate")).alias("avg_int_rate"))
 
 
 def tone_outcome_correlation(outcomes: DataFrame, min_months: int = 3) -> DataFrame:
@@ -220,4 +221,4 @@ def tone_outcome_correlation(outcomes: DataFrame, min_months: int = 3) -> DataFr
         (F.stddev_pop("TONE") * F.stddev_pop("paid_share")).alias("sd"))
     ok = (F.col("months") >= min_months) & (F.col("sd") > 0)
     return g.select("state", "months", "loans",
-                    F.when(ok, F.col("cov") / F.col("sd")).alias("tone_paid_corr"))
+                    F.when(ok, stable_round(F.col("cov") / F.col("sd"))).alias("tone_paid_corr"))

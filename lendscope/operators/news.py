@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from lendscope.config import NEWS_LOCATIONS_READ, NEWS_START, NEWS_STOP, STATES
 from lendscope.functions.dates import day_key, month_key
 from lendscope.functions.news import location_countries, location_states, tone_score
+from lendscope.functions.numbers import stable_round
 from lendscope.sources.news import news_file_days, news_records
 
 
@@ -80,7 +81,7 @@ def daily_state_tone(news_lines: DataFrame, states=STATES, start: dt.date = NEWS
     is broadcast into the join with the aggregated tones.
     """
     assigned = assign_states(study_records(news_lines, start, stop), states, paired)
-    tone = assigned.groupBy("date", "state").agg(F.avg("tone").alias("tone"))
+    tone = assigned.groupBy("date", "state").agg(stable_round(F.avg("tone")).alias("tone"))
     grid = day_state_grid(news_file_days(news_lines, start, stop), states)
     return grid.join(tone, ["date", "state"], "left").select("date", "state", "tone")
 
@@ -102,7 +103,7 @@ def flatten_tone_map(saved: DataFrame) -> DataFrame:
 def monthly_state_tone(daily: DataFrame) -> DataFrame:
     """Monthly tone as the mean of the month's non-NULL daily tones (each day equal)."""
     return (daily.groupBy(month_key("date").alias("ym"), "state")
-            .agg(F.avg("tone").alias("TONE")))
+            .agg(stable_round(F.avg("tone")).alias("TONE")))
 
 
 def pooled_monthly_tone(news_lines: DataFrame, states=STATES, start: dt.date = NEWS_START,
@@ -110,7 +111,7 @@ def pooled_monthly_tone(news_lines: DataFrame, states=STATES, start: dt.date = N
     """Monthly tone pooled over every counting record of the month's files."""
     assigned = assign_states(study_records(news_lines, start, stop), states)
     tone = (assigned.groupBy(month_key("date").alias("ym"), "state")
-            .agg(F.avg("tone").alias("TONE")))
+            .agg(stable_round(F.avg("tone")).alias("TONE")))
     months = news_file_days(news_lines, start, stop).select(
         month_key("date").alias("ym")).distinct()
     grid = months.select("ym", F.explode(_state_list(states)).alias("state"))

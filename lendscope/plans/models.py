@@ -34,6 +34,7 @@ from lendscope.operators.ml.trees import (
 )
 from lendscope.plans import tables as T
 from lendscope.session import ensure_checkpoint_dir
+from lendscope.functions.numbers import stable_round
 from lendscope.sources.stages import write_report
 
 log = logging.getLogger(__name__)
@@ -70,7 +71,7 @@ def _rows_report(spark: SparkSession, data_dir: str, with_tone: bool):
     frame, _ = _frame_and_design(spark, data_dir, with_tone)
     used = complete_rows(frame, predictors(with_tone))
     r = frame.agg(F.count(F.lit(1)).alias("n_in")).first()
-    u = used.agg(F.count(F.lit(1)).alias("n"), F.avg("paid").alias("s")).first()
+    u = used.agg(F.count(F.lit(1)).alias("n"), stable_round(F.avg("paid")).alias("s")).first()
     return r["n_in"], u["n"], u["s"]
 
 

@@ -22,6 +22,11 @@ DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 NUMERIC_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+def _grid(expr: str) -> str:
+    """Round to the nearest multiple of 2**-32, as the jobs report float aggregates."""
+    return f"(round(({expr}) * 4294967296.0) / 4294967296.0)"
+
+
 def _decimal(expr: str) -> str:
     return (f"CASE WHEN regexp_matches(trim({expr}), '{DECIMAL_RE}') "
             f"THEN CAST(trim({expr}) AS DOUBLE) END")
@@ -88,7 +93,7 @@ grid AS (
 ),
 daily AS (
   SELECT g.date, g.state, t.tone FROM grid g
-  LEFT JOIN (SELECT date, state, avg(tone) AS tone FROM assigned GROUP BY 1, 2) t
+  LEFT JOIN (SELECT date, state, """ + _grid("avg(tone)") + """ AS tone FROM assigned GROUP BY 1, 2) t
   USING (date, state)
 )"""
 
@@ -122,23 +127,25 @@ file_days AS (
 )
 SELECT g.date, g.state, t.tone
 FROM (SELECT date, UNNEST({STATE_LIST}) AS state FROM file_days) g
-LEFT JOIN (SELECT date, state, avg(tone) AS tone FROM assigned GROUP BY 1, 2) t USING (date, state)"""
+LEFT JOIN (SELECT date, state, """ + _grid("avg(tone)") + """ AS tone FROM assigned GROUP BY 1, 2) t
+  USING (date, state)"""
 
 NEWS_MONTHLY_TONE_SQL = "WITH " + NEWS_ASSIGNED_CTE + """
-SELECT strftime(date, '%Y-%m') AS ym, state, avg(tone) AS "TONE" FROM daily GROUP BY 1, 2"""
+SELECT strftime(date, '%Y-%m') AS ym, state, """ + _grid("avg(tone)") + """ AS "TONE"
+FROM daily GROUP BY 1, 2"""
 
 NEWS_MONTHLY_TONE_POOLED_SQL = "WITH " + NEWS_ASSIGNED_CTE + """
 SELECT g.ym, g.state, t."TONE" FROM
   (SELECT DISTINCT strftime(date, '%Y-%m') AS ym, state FROM grid) g
-LEFT JOIN (SELECT strftime(date, '%Y-%m') AS ym, state, avg(tone) AS "TONE"
+LEFT JOIN (SELECT strftime(date, '%Y-%m') AS ym, state, """ + _grid("avg(tone)") + """ AS "TONE"
            FROM assigned GROUP BY 1, 2) t USING (ym, state)"""
 
 NEWS_MONTHLY_TONE_STREAM_SQL = "WITH " + NEWS_ASSIGNED_CTE + """
-SELECT strftime(date, '%Y-%m') AS ym, state, avg(tone) AS "TONE" FROM daily GROUP BY 1, 2
-HAVING avg(tone) IS NOT NULL"""
+SELECT strftime(date, '%Y-%m') AS ym, state, """ + _grid("avg(tone)") + """ AS "TONE"
+FROM daily GROUP BY 1, 2 HAVING avg(tone) IS NOT NULL"""
 
 NEWS_DAILY_TONE_STREAM_SQL = "WITH " + NEWS_ASSIGNED_CTE + """
-SELECT date, state, avg(tone) AS tone FROM assigned GROUP BY 1, 2"""
+SELECT date, state, """ + _grid("avg(tone)") + """ AS tone FROM assigned GROUP BY 1, 2"""
 
 STATE_NEWS_COUNTS_SQL = "WITH " + NEWS_ASSIGNED_CTE + """
 SELECT date, state, count(*) AS records, count(tone) AS toned FROM assigned GROUP BY 1, 2"""
@@ -169,7 +176,7 @@ assigned AS (
                 ELSE [] END AS sts
     FROM kept)
 )
-SELECT date, state, avg(tone) AS tone FROM assigned GROUP BY 1, 2"""
+SELECT date, state, """ + _grid("avg(tone)") + """ AS tone FROM assigned GROUP BY 1, 2"""
 
 NEWS_DEDUP_STREAM_SQL = "WITH " + NEWS_LINES_CTE + """
 SELECT min(line_id) AS line_id, arg_min(file_name, line_id) AS file_name, text AS line
@@ -200,7 +207,7 @@ FROM classified GROUP BY 1, 2"""
 
 SAVED_TONE_MONTHLY_SQL = """
 SELECT strftime(CAST(strptime(day_key, '%Y%m%d') AS DATE), '%Y-%m') AS ym, e.key AS state,
-       avg(e.value) AS "TONE"
+       """ + _grid("avg(e.value)") + """ AS "TONE"
 FROM (SELECT day_key, UNNEST(map_entries(tones)) AS e FROM saved_day_tones)
 GROUP BY 1, 2"""
 
@@ -344,12 +351,13 @@ WHERE NOT EXISTS (SELECT 1 FROM panel p WHERE p.date = c.issue_d AND p.state = c
 
 REPAID_SHARE_BY_STATE_YEAR_SQL = "WITH " + FRAME_CTE + """
 SELECT addr_state AS state, CAST(year(issue_d) AS INTEGER) AS year, count(*) AS loans,
-       avg(paid) AS paid_share, avg(unemp_L2) AS "avg_unemp_L2"
+       """ + _grid("avg(paid)") + """ AS paid_share, """ + _grid("avg(unemp_L2)") + """ AS "avg_unemp_L2"
 FROM frame GROUP BY 1, 2"""
 
 _TONE_FOR_LOANS = NEWS_ASSIGNED_CTE + """,
 monthly AS (
-  SELECT strftime(date, '%Y-%m') AS ym, state, avg(tone) AS "TONE" FROM daily GROUP BY 1, 2
+  SELECT strftime(date, '%Y-%m') AS ym, state, """ + _grid("avg(tone)") + """ AS "TONE"
+  FROM daily GROUP BY 1, 2
 )"""
 
 MODEL_FRAME_WITH_TONE_SQL = "WITH " + FRAME_CTE + "," + _TONE_FOR_LOANS + """
@@ -358,7 +366,7 @@ LEFT JOIN monthly m ON m.ym = strftime(f.issue_d, '%Y-%m') AND m.state = f.addr_
 
 STATE_MONTH_LOAN_OUTCOMES_SQL = "WITH " + FRAME_CTE + "," + _TONE_FOR_LOANS + """
 SELECT f.addr_state AS state, strftime(f.issue_d, '%Y-%m') AS ym, count(*) AS loans,
-       avg(f.paid) AS paid_share, any_value(m."TONE") AS "TONE",
+       """ + _grid("avg(f.paid)") + """ AS paid_share, any_value(m."TONE") AS "TONE",
        any_value(f.unemp_L2) AS "unemp_L2", any_value(f."HPI_L2") AS "HPI_L2"
 FROM frame f
 LEFT JOIN monthly m ON m.ym = strftime(f.issue_d, '%Y-%m') AND m.state = f.addr_state
@@ -411,8 +419,8 @@ FROM (SELECT source_file, count(*) AS rows,
       FROM loan_listings GROUP BY 1) l
 LEFT JOIN (SELECT source_file,
                   count(*) FILTER (WHERE loan_status IN ('Fully Paid', 'Charged Off')) AS finished,
-                  avg(CASE WHEN loan_status IN ('Fully Paid', 'Charged Off')
-                           THEN CAST(loan_status = 'Fully Paid' AS DOUBLE) END) AS paid_share,
+                  """ + _grid("""avg(CASE WHEN loan_status IN ('Fully Paid', 'Charged Off')
+                           THEN CAST(loan_status = 'Fully Paid' AS DOUBLE) END)""") + """ AS paid_share,
                   min(issue_d) AS first_issue, max(issue_d) AS last_issue
            FROM typed GROUP BY 1) t USING (source_file)"""
 
@@ -429,28 +437,29 @@ with_tone AS (
 )
 SELECT 'without_tone' AS formula, count(*) AS rows_in,
        count(*) FILTER (WHERE {_COMPLETE}) AS rows_used,
-       avg(paid) FILTER (WHERE {_COMPLETE}) AS paid_share
+       {_grid(f"avg(paid) FILTER (WHERE {_COMPLETE})")} AS paid_share
 FROM frame
 UNION ALL
 SELECT 'with_tone', count(*), count(*) FILTER (WHERE {_COMPLETE} AND "TONE" IS NOT NULL),
-       avg(paid) FILTER (WHERE {_COMPLETE} AND "TONE" IS NOT NULL)
+       {_grid(f'avg(paid) FILTER (WHERE {_COMPLETE} AND "TONE" IS NOT NULL)')}
 FROM with_tone"""
 
 REPAID_SHARE_BY_GRADE_TERM_SQL = "WITH " + TYPED_LOANS_CTE + """
-SELECT sub_grade, term, count(*) AS loans, avg(paid) AS paid_share, avg(int_rate) AS avg_int_rate
+SELECT sub_grade, term, count(*) AS loans, """ + _grid("avg(paid)") + """ AS paid_share,
+       """ + _grid("avg(int_rate)") + """ AS avg_int_rate
 FROM clean GROUP BY 1, 2"""
 
 TONE_OUTCOME_CORRELATION_SQL = "WITH " + FRAME_CTE + "," + _TONE_FOR_LOANS + """,
 cells AS (
   SELECT f.addr_state AS state, strftime(f.issue_d, '%Y-%m') AS ym, count(*) AS loans,
-         avg(f.paid) AS paid_share, any_value(m."TONE") AS tone
+         """ + _grid("avg(f.paid)") + """ AS paid_share, any_value(m."TONE") AS tone
   FROM frame f
   LEFT JOIN monthly m ON m.ym = strftime(f.issue_d, '%Y-%m') AND m.state = f.addr_state
   GROUP BY 1, 2
 )
 SELECT state, count(*) AS months, sum(loans) AS loans,
        CASE WHEN count(*) >= 3 AND NOT isnan(corr(tone, paid_share))
-            THEN corr(tone, paid_share) END AS tone_paid_corr
+            THEN """ + _grid("corr(tone, paid_share)") + """ END AS tone_paid_corr
 FROM cells WHERE tone IS NOT NULL AND paid_share IS NOT NULL GROUP BY 1"""
 
 # Job name -> reference SQL.

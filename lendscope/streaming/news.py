@@ -20,6 +20,7 @@ from lendscope.config import NEWS_START, NEWS_STOP, STATES
 from lendscope.functions.dates import month_key, parse_day_key
 from lendscope.operators.news import counted_states
 from lendscope.functions.news import tab_field, tone_score
+from lendscope.functions.numbers import stable_round
 from lendscope.sources.news import classify_lines, daily_file_lines
 from lendscope.streaming.store import read_latest, replace_version, upsert_version
 
@@ -50,6 +51,10 @@ def _assigned(records: DataFrame, states=STATES) -> DataFrame:
         tone_score("tone_text").alias("tone"))
 
 
+def _mean(total: str, n: str):
+    return stable_round(F.col(total) / F.when(F.col(n) > 0, F.col(n)))
+
+
 def _run(query_builder, checkpoint: str) -> None:
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -66,8 +71,7 @@ def daily_tone_stream(spark: SparkSession, source_dir: str, file_glob: str, out_
     _run(agg.writeStream.outputMode("complete")
          .foreachBatch(lambda df, bid: replace_version(df, table, bid)), f"{out_root}/checkpoint")
     res = read_latest(spark, table, "date date, state string, tone_sum double, tone_n bigint")
-    return res.select("date", "state", (F.col("tone_sum") / F.when(F.col("tone_n") > 0,
-                                                                   F.col("tone_n"))).alias("tone"))
+    return res.select("date", "state", _mean("tone_sum", "tone_n").alias("tone"))
 
 
 def monthly_tone_stream(spark: SparkSession, source_dir: str, file_glob: str, out_root: str,
@@ -86,7 +90,7 @@ def monthly_tone_stream(spark: SparkSession, source_dir: str, file_glob: str, ou
     def monthly(df: DataFrame, bid: int) -> None:
         m = (df.where(F.col("tone_n") > 0)
              .groupBy(month_key("date").alias("ym"), "state")
-             .agg(F.avg(F.col("tone_sum") / F.col("tone_n")).alias("TONE")))
+             .agg(stable_round(F.avg(_mean("tone_sum", "tone_n"))).alias("TONE")))
         replace_version(m, table, bid)
 
     _run(daily.writeStream.outputMode("complete").foreachBatch(monthly), f"{out_root}/checkpoint")
@@ -117,8 +121,7 @@ def event_day_tone_stream(spark: SparkSession, source_dir: str, file_glob: str,
     _run(agg.writeStream.outputMode("complete")
          .foreachBatch(lambda df, bid: replace_version(df, table, bid)), f"{out_root}/checkpoint")
     res = read_latest(spark, table, "date date, state string, tone_sum double, tone_n bigint")
-    return res.select("date", "state", (F.col("tone_sum") / F.when(F.col("tone_n") > 0,
-                                                                   F.col("tone_n"))).alias("tone"))
+    return res.select("date", "state", _mean("tone_sum", "tone_n").alias("tone"))
 
 
 def sliding_counts_stream(spark: SparkSession, source_dir: str, file_glob: str, out_root: str,

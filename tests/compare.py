@@ -47,6 +47,8 @@ def _split(row: tuple) -> tuple[tuple, tuple]:
 
 
 def _close(a: tuple, b: tuple, rel: float) -> bool:
+    if rel == 0:
+        return a == b
     return all(math.isclose(x, y, rel_tol=rel, abs_tol=1e-9) for x, y in zip(a, b))
 
 
@@ -81,7 +83,7 @@ def multiset_diff(a: list[tuple], b: list[tuple], rel: float = 1e-7) -> tuple[li
     return only_a, only_b
 
 
-def compare(spark_df, con, sql: str, limit: int = 5) -> list[str]:
+def compare(spark_df, con, sql: str, limit: int = 5, rel: float = 1e-7) -> list[str]:
     """Differences between the Spark rows and the SQL rows (empty when equal)."""
     res = con.execute(sql)
     dcols = [d[0] for d in res.description]
@@ -97,7 +99,7 @@ def compare(spark_df, con, sql: str, limit: int = 5) -> list[str]:
     srows = [r.asDict() for r in spark_df.collect()]
     a = _normalize(srows, common)
     b = _normalize([{c: r[lower[c.lower()]] for c in common} for r in drows], common)
-    only_s, only_d = multiset_diff(a, b)
+    only_s, only_d = multiset_diff(a, b, rel)
     if only_s or only_d:
         problems.append(f"rows differ: spark={len(srows)} sql={len(drows)} "
                         f"only_spark={len(only_s)} only_sql={len(only_d)}")

@@ -1,4 +1,4 @@
-"""Every checkable job equals its reference SQL on the sf0.01 and odd tables."""
+"""Every checkable job equals its reference SQL, value for value, on the sf0.01 and odd tables."""
 
 from __future__ import annotations
 
@@ -23,5 +23,5 @@ def _job(name):
 @pytest.mark.parametrize("name", sorted(ORACLES))
 def test_job_matches_reference_sql(spark, data_root, folder, name):
     d = os.path.join(data_root, folder)
-    problems = compare(_job(name)(spark, d), duck(d), ORACLES[name])
+    problems = compare(_job(name)(spark, d), duck(d), ORACLES[name], rel=0.0)
     assert not problems, "\n".join(problems)
