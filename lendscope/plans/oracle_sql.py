@@ -457,7 +457,7 @@ cells AS (
   LEFT JOIN monthly m ON m.ym = strftime(f.issue_d, '%Y-%m') AND m.state = f.addr_state
   GROUP BY 1, 2
 )
-SELECT state, count(*) AS months, sum(loans) AS loans,
+SELECT state, count(*) AS months, CAST(sum(loans) AS BIGINT) AS loans,
        CASE WHEN count(*) >= 3 AND NOT isnan(corr(tone, paid_share))
             THEN """ + _grid("corr(tone, paid_share)") + """ END AS tone_paid_corr
 FROM cells WHERE tone IS NOT NULL AND paid_share IS NOT NULL GROUP BY 1"""
