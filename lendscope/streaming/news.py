@@ -128,17 +128,22 @@ def sliding_counts_stream(spark: SparkSession, source_dir: str, file_glob: str,
                           start: dt.date = NEWS_START, stop: dt.date = NEWS_STOP,
                           window_days: int = 7,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Counting records per state in sliding windows of file days, one-day slide."""
+    """Counting records per state in sliding windows of file days, one-day slide.
+
+    A window [s, s + window_days) starts on every calendar day, so a record of day
+    d counts for the windows starting d - window_days + 1 ... d. Windows are built
+    with date arithmetic, independent of the session time zone.
+    """
     lines = news_line_stream(spark, source_dir, file_glob, max_files_per_trigger)
-    a = _assigned(_records(lines, start, stop)).withColumn(
-        "ts", F.to_timestamp(F.col("file_date")))
-    agg = (a.groupBy(F.window("ts", f"{window_days} days", "1 day"), "state")
-           .agg(F.count(F.lit(1)).alias("records")))
+    a = _assigned(_records(lines, start, stop)).select(
+        "state", F.explode(F.sequence(F.date_sub("file_date", window_days - 1),
+                                      F.col("file_date"))).alias("window_start"))
+    agg = a.groupBy("window_start", "state").agg(F.count(F.lit(1)).alias("records"))
     table = f"{out_root}/table"
     _run(agg.writeStream.outputMode("complete")
          .foreachBatch(lambda df, bid: replace_version(
-             df.select(F.to_date("window.start").alias("window_start"),
-                       F.to_date("window.end").alias("window_end"), "state", "records"),
+             df.select("window_start", F.date_add("window_start", window_days).alias("window_end"),
+                       "state", "records"),
              table, bid)),
          f"{out_root}/checkpoint")
     return read_latest(spark, table,
