@@ -77,8 +77,9 @@ def daily_state_tone(news_lines: DataFrame, states=STATES, start: dt.date = NEWS
                      stop: dt.date = NEWS_STOP, paired: bool = False) -> DataFrame:
     """Mean tone per (file day, state), every state listed for every day with a file.
 
-    The day grid (days with a file x states) is bounded by the study range, so it
-    is broadcast into the join with the aggregated tones.
+    Records are reduced to one row per (day, state) before the join, so both join
+    sides are bounded by days x states of the study range and the join runs as a
+    broadcast hash join; no record is shuffled for it.
     """
     assigned = assign_states(study_records(news_lines, start, stop), states, paired)
     tone = assigned.groupBy("date", "state").agg(stable_round(F.avg("tone")).alias("tone"))

@@ -35,6 +35,7 @@ def _decimal(expr: str) -> str:
 def _month(expr: str) -> str:
     return (f"CASE WHEN regexp_matches({expr}, '^[A-Z][a-z]{{2}}-[0-9]{{4}}$') "
             f"AND list_position({MONTHS}, substr({expr}, 1, 3)) > 0 "
+            f"AND TRY_CAST(substr({expr}, 5, 4) AS INTEGER) > 0 "
             f"THEN make_date(CAST(substr({expr}, 5, 4) AS INTEGER), "
             f"list_position({MONTHS}, substr({expr}, 1, 3)), 1) END")
 

@@ -43,6 +43,7 @@ def test_month_parsing(spark):
     assert _one(spark, parse_month_text, "dec-2011") is None
     assert _one(spark, parse_month_text, "Foo-2011") is None
     assert _one(spark, parse_month_text, " Dec-2011") is None
+    assert _one(spark, parse_month_text, "Jan-0000") is None
 
 
 def test_int_parsing(spark):
@@ -95,7 +96,8 @@ def test_parsers_match_python_on_generated_text(spark):
                                st.from_regex(r"[A-Z][a-z]{2}-[0-9]{4}", fullmatch=True)),
                      min_size=1, max_size=60)
 
-    @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+    @settings(max_examples=8, deadline=None, derandomize=True,
+              suppress_health_check=list(HealthCheck))
     @given(texts)
     def check(values):
         df = spark.createDataFrame([(v,) for v in values], "v string")
