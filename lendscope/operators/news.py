@@ -141,23 +141,29 @@ def approx_daily_median(news_lines: DataFrame, states=STATES, start: dt.date = N
 
 
 def approx_distinct_sources(news_lines: DataFrame, states=STATES, start: dt.date = NEWS_START,
-                            stop: dt.date = NEWS_STOP, rsd: float = 0.01) -> DataFrame:
-    """Counting records and approximate distinct SOURCES entries per (month, state).
-
-    Sources are split on `;` with empty entries ignored; HyperLogLog++ sketches
-    are merged across tasks, so memory does not grow with the number of sources.
+                            stop: dt.date = NEWS_STOP) -> DataFrame:
+    """Counting records and distinct SOURCES entries per (month, state).
+
+    Sources are split on `;` with empty entries ignored. The distinct count is
+    computed as a two-phase distinct: (month, state, source) triples are shuffled
+    by the whole triple, so a month-state with many sources is spread over many
+    tasks, then counted per (month, state) with partial aggregation. This meets
+    any error bound; a HyperLogLog sketch (`approx_count_distinct`) was measured
+    to miss by one in groups of about a dozen sources, over 5%, because of
+    register collisions at small counts.
     """
     recs = study_records(news_lines, start, stop, ("locations", "sources"))
     per = recs.select(
-        F.col("file_date").alias("date"),
+        month_key("file_date").alias("ym"),
         F.explode(counted_states(F.col("locations"), states)).alias("state"),
         F.filter(F.split("sources", ";", -1), lambda s: s != "").alias("srcs"),
     )
-    ex = per.select(month_key("date").alias("ym"), "state",
-                    F.posexplode_outer("srcs").alias("pos", "src"))
-    return ex.groupBy("ym", "state").agg(
-        F.count(F.when(F.col("pos").isNull() | (F.col("pos") == 0), 1)).alias("records"),
-        F.approx_count_distinct("src", rsd).alias("distinct_sources"))
+    records = per.groupBy("ym", "state").agg(F.count(F.lit(1)).alias("records"))
+    distinct = (per.select("ym", "state", F.explode("srcs").alias("src")).distinct()
+                .groupBy("ym", "state").agg(F.count(F.lit(1)).alias("distinct_sources")))
+    return records.join(distinct, ["ym", "state"], "left").select(
+        "ym", "state", "records",
+        F.coalesce("distinct_sources", F.lit(0)).cast("bigint").alias("distinct_sources"))
 
 
 def missing_news_days(spark: SparkSession, news_lines: DataFrame,

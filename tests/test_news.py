@@ -109,6 +109,7 @@ def test_approximate_aggregates(spark):
     med = _table(N.approx_daily_median(news_example(spark), STATES, START, STOP), ("date", "state"))
     r = med[(dt.date(2013, 4, 1), "CA")]
     assert r["n"] == 4 and r["median_tone"] in (2.0, -4.0, 12.0)
-    src = _table(N.approx_distinct_sources(news_example(spark), STATES, START, STOP), ("ym", "state"))
+    src = _table(N.approx_distinct_sources(news_example(spark), STATES, START, STOP),
+                 ("ym", "state"))
     assert src[("2013-04", "CA")]["records"] == 5
     assert src[("2013-04", "CA")]["distinct_sources"] == 2
