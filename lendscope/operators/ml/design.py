@@ -112,3 +112,22 @@ def degenerate_columns(gram: np.ndarray, sums: np.ndarray, n: float, names: list
         L[a, a] = np.sqrt(r)
         kept.append(j)
     return out
+
+
+def separating_columns(design: Design) -> list[tuple[str, str]]:
+    """(column, "separating") for 0/1 dummy columns whose rows all share one label.
+
+    Such a level predicts its rows perfectly, so the maximum-likelihood estimate
+    of its coefficient is infinite and the fit cannot converge. One distributed
+    aggregation over (column, value, label) counts; only one row per dummy column
+    reaches the driver.
+    """
+    dummies = [i for i, n in enumerate(design.names) if "[T." in n]
+    if not dummies:
+        return []
+    ex = design.frame.select("label", F.posexplode("features").alias("j", "v"))
+    stats = (ex.where(F.col("j").isin(dummies) & (F.col("v") == 1.0))
+             .groupBy("j").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("pos"))
+             .collect())
+    return [(design.names[r["j"]], "separating") for r in sorted(stats, key=lambda r: r["j"])
+            if r["pos"] == 0 or r["pos"] == r["n"]]

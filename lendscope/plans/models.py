@@ -103,21 +103,34 @@ def _fit(spark: SparkSession, data_dir: str, with_tone: bool):
         log.info("logit%s: rows in %d, rows used %d", " with tone" if with_tone else "",
                  n_in, n_used)
         fit = fit_logit(spark, d)
+        problems = list(fit.degenerate)
+        if not fit.converged and not problems:
+            from lendscope.operators.ml.design import separating_columns
+
+            problems = separating_columns(d)
+            if problems:
+                log.warning("logit: separating columns %s", [p[0] for p in problems])
         write_report(spark, f"logit_{'with_tone' if with_tone else 'without_tone'}",
-                     [(n_in, n_used, fit.converged, ", ".join(f"{a} ({b})" for a, b in fit.degenerate))],
+                     [(n_in, n_used, fit.converged, ", ".join(f"{a} ({b})" for a, b in problems))],
                      "rows_in bigint, rows_used bigint, converged boolean, degenerate string")
         _FITS[key] = fit
     return d, _FITS[key]
 
 
 def design_degenerate_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Constant and collinear columns of the 19-predictor design (empty when full rank)."""
-    from lendscope.operators.ml.design import degenerate_columns
+    """Columns of the 19-predictor design that leave the logit without standard errors.
+
+    `constant` and `collinear` columns make the information matrix singular;
+    `separating` dummy columns (every row of the level has the same label) make
+    the likelihood maximum lie at infinity.
+    """
+    from lendscope.operators.ml.design import degenerate_columns, separating_columns
     from lendscope.operators.ml.numerics import gram_statistics
 
     d = _design(spark, data_dir, False)
     gram, sums, n = gram_statistics(d.frame, d.width)
-    return degenerate_table(spark, degenerate_columns(gram, sums, n, d.names))
+    found = degenerate_columns(gram, sums, n, d.names) + separating_columns(d)
+    return degenerate_table(spark, found)
 
 
 def logit_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,6 +66,16 @@ def test_degenerate_columns(spark):
     assert degenerate_columns(gram, sums, n, names) == [("twice_a", "collinear"), ("seven", "constant")]
 
 
+def test_separating_dummy_is_named(spark):
+    from lendscope.operators.ml.design import separating_columns
+
+    # Level B (second column) holds only repaid loans.
+    x = [[0.0, 1.0]] * 5 + [[1.0, 0.0]] * 3 + [[0.0, 0.0]] * 6
+    y = [1] * 5 + [1, 0, 1] + [0, 1, 0, 1, 1, 0]
+    d = Design(design_df(spark, x, y), ["Intercept", "g[T.A]", "g[T.B]"])
+    assert separating_columns(d) == [("g[T.B]", "separating")]
+
+
 def test_chi2_tail():
     assert chi2_sf(3.841459, 1) == pytest.approx(0.05, abs=1e-6)
     assert chi2_sf(18.307038, 10) == pytest.approx(0.05, abs=1e-6)
