@@ -63,7 +63,8 @@ def loan_features(typed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 def checked_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast `df` only after checking its row count; otherwise join normally.
 
-    The side is cached before it is counted, so the check does not compute it twice.
+    The side is cached before it is counted, so the check does not compute it
+    twice; it stays cached for the session (it is small by the check).
     """
     small = df.persist()
     n = small.count()

@@ -2,8 +2,9 @@
 
 Every function takes `(spark, data_dir)`. Streams read the table files of
 `data_dir` as they arrive; state, checkpoints and results live under the session's
-shared checkpoint folder, keyed by the job and its input folder, so rerunning a
-job resumes it instead of starting over.
+shared checkpoint folder, keyed by the job, its input folder listing and the
+library code, so rerunning a job on the same inputs resumes it instead of
+starting over.
 """
 
 from __future__ import annotations
