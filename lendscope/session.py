@@ -110,13 +110,16 @@ def input_fingerprint(spark: SparkSession, path: str) -> str:
     return "|".join(parts)
 
 
-def stage_path(spark: SparkSession, name: str, *source: str) -> str:
+def stage_path(spark: SparkSession, name: str, *source: str, by_content: bool = True) -> str:
     """Folder of a saved stage, keyed by its name, its inputs and the library code.
 
-    Changing an input file (size or modification time) or the library gives a new
-    folder, so a stage is only reused for the same inputs and the same code.
+    With `by_content` (batch stages), changing an input file (size or modification
+    time) or the library gives a new folder, so a stage is only reused for the
+    same inputs and code. Streams and incremental stores pass `by_content=False`:
+    they are keyed by the input path and the code only, so new input files are
+    picked up by the same checkpoint and appended instead of starting over.
     """
     h = hashlib.sha1(code_fingerprint().encode())
     for s in source:
-        h.update(input_fingerprint(spark, s).encode())
+        h.update((input_fingerprint(spark, s) if by_content else _canonical(s)).encode())
     return f"{checkpoint_root(spark)}/lendscope-stages/{name}/{h.hexdigest()[:20]}"

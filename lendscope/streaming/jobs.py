@@ -2,8 +2,8 @@
 
 Every function takes `(spark, data_dir)`. Streams read the table files of
 `data_dir` as they arrive; state, checkpoints and results live under the session's
-shared checkpoint folder, keyed by the job, its input folder listing and the
-library code, so rerunning a job on the same inputs resumes it instead of
+shared checkpoint folder, keyed by the job, its input folder and the library
+code, so rerunning a job resumes it (and picks up new input files) instead of
 starting over.
 """
 
@@ -19,7 +19,8 @@ from lendscope.streaming.loans import ingest_listing_stream
 
 
 def _out(spark: SparkSession, name: str, data_dir: str) -> str:
-    return stage_path(spark, name, data_dir)
+    """State and results of a stream or incremental store: keyed by path and code."""
+    return stage_path(spark, name, data_dir, by_content=False)
 
 
 def news_daily_tone_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +84,7 @@ def series_revision_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     rerun finds the stored table and merges nothing twice.
     """
     obs = read_table(spark, data_dir, "econ_observations")
-    root = _out(spark, "series_current", data_dir)
+    root = stage_path(spark, "series_current", data_dir)
     period = F.floor(F.year("realtime_start") / 5)
     periods = [r[0] for r in obs.select(period.alias("p")).distinct().orderBy("p").collect()]
     batches = [obs.where(period == F.lit(p)) for p in periods]
