@@ -152,3 +152,8 @@ def test_stage_key_follows_inputs(spark, scratch):
         fh.write("two")
     assert stage_path(spark, "x", data) != a
     assert stage_path(spark, "y", data) != stage_path(spark, "x", data)
+    # Streams keep one checkpoint for a folder whatever files arrive in it.
+    b = stage_path(spark, "s", data, by_content=False)
+    with open(os.path.join(data, "u.parquet"), "w") as fh:
+        fh.write("new")
+    assert stage_path(spark, "s", data, by_content=False) == b
