@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendscope.llm import mixing, pii, quality, sharding, simhash
+from lendscope.llm import mixing, packing, pii, quality, sharding, simhash
 from lendscope.session import read_table
 
 
@@ -37,3 +37,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.fingerprint_report(_documents(spark, data_dir))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document placed in training sequences of 2048 tokens."""
+    return packing.pack_documents(_documents(spark, data_dir), capacity=2048)

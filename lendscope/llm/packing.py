@@ -1 +1,184 @@
-"""Pack tokenised documents into as few training sequences as possible."""
+"""Pack tokenised documents into as few training sequences as possible.
+
+Documents above a third of the capacity fit at most twice into one sequence: each is
+matched greedily with the largest partner that still fits. Smaller documents then fill
+the tightest remaining gap. Only lengths matter for that, so the plan is made on the
+counts per length, a table no longer than the capacity, for any number of documents:
+one step places a whole run of equal documents into a whole run of equal gaps.
+"""
+
+from __future__ import annotations
+
+import os
+import zlib
+from collections import defaultdict
+from collections.abc import Iterator
+from functools import lru_cache
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+
+from lendscope.llm.common import rank_in_groups, saved
+
+CAPACITY = 2048
+END_ID = 0
+#: Chunks whose ids a worker remembers; beyond it, it forgets all and starts again.
+REMEMBERED = 600_000
+
+
+
+def default_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return Tokenizer.from_file(path), {}
+
+
+def _chunks(text: str) -> list[str]:
+    """Parts of a text that the tokenizer encodes as it does within the whole text.
+
+    Byte-level tokenizers start a token at a single space after a word in any case.
+    """
+    if "  " in text or text[:1] == " " or text[-1:] == " " or "<|" in text:
+        return [text]
+    first, *rest = text.split(" ")
+    return [first, *[" " + x for x in rest]]
+
+
+def encode(texts: list[str], path: str) -> list[np.ndarray]:
+    """Token ids of each text, as the tokenizer file gives them, without special tokens."""
+    tokenizer, known = _tokenizer(path)
+    if len(known) > REMEMBERED:
+        known.clear()
+    chunks = [_chunks(t) for t in texts]
+    new = list({c for parts in chunks for c in parts if c not in known})
+    long = {}
+    for k in range(0, len(new), 4096):
+        part = new[k:k + 4096]
+        for c, e in zip(part, tokenizer.encode_batch(part, add_special_tokens=False), strict=True):
+            (known if len(c) < 64 else long)[c] = np.array(e.ids, dtype="<u4").tobytes()
+    return [np.frombuffer(b"".join([known[c] if c in known else long[c] for c in parts]), dtype="<u4")
+            for parts in chunks]
+
+
+def _pieces_of(path: str, capacity: int):
+    """Cut each document into pieces; only the first may be shorter than the capacity."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(0, batch.num_rows, 512):
+                rows = batch.slice(k, 512)
+                out = defaultdict(list)
+                texts = [t or "" for t in rows.column("text").to_pylist()]
+                for doc_id, ids in zip(rows.column("doc_id").to_pylist(), encode(texts, path), strict=True):
+                    ids = np.append(ids, np.array([END_ID], dtype="<u4"))
+                    cuts = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
+                    for piece, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
+                        for name, value in (("doc_id", doc_id), ("piece", piece), ("start", a), ("length", b - a),
+                                            ("ids_crc32", zlib.crc32(ids[a:b].tobytes()))):
+                            out[name].append(value)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(out["doc_id"], pa.int64()), pa.array(out["piece"], pa.int32()),
+                     *(pa.array(out[c], pa.int64()) for c in ("start", "length", "ids_crc32"))],
+                    ["doc_id", "piece", "start", "length", "ids_crc32"])
+
+    return run
+
+
+class Gaps:
+    """Runs of sequences with the same room left: room -> [(first sequence, how many)]."""
+
+    def __init__(self, capacity: int):
+        self.capacity = capacity
+        self.runs: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        self.opened = 0
+        self.steps: list[tuple[int, int, int, int, int]] = []
+        self.placed: dict[int, int] = defaultdict(int)
+
+    def open(self, count: int) -> None:
+        self.runs[self.capacity].append((self.opened, count))
+        self.opened += count
+
+    def place(self, length: int, room: int, count: int) -> int:
+        """Put one document of `length` into each of up to `count` sequences with `room`."""
+        first, many = self.runs[room].pop()
+        used = min(count, many)
+        if used < many:
+            self.runs[room].append((first + used, many - used))
+        if not self.runs[room]:
+            del self.runs[room]
+        self.runs[room - length].append((first, used))
+        self.steps.append((length, self.placed[length], used, first, self.capacity - room))
+        self.placed[length] += used
+        return used
+
+
+def packing_plan(counts: dict[int, int], capacity: int = CAPACITY) -> pd.DataFrame:
+    """Where documents go, given how many there are of each length.
+
+    Each row places `count` documents of `length`, ranked from `first_rank`, into as
+    many sequences from `first_sequence`, at `offset`.
+    """
+    gaps = Gaps(capacity)
+    left = {k: v for k, v in sorted(counts.items(), reverse=True) if v}
+    large = [k for k in left if 3 * k > capacity]
+    for length in large:
+        while left[length]:
+            partner = next((k for k in large if k <= length and k + length <= capacity and left[k] > (k == length)), None)
+            pairs = 0 if partner is None else left[length] // 2 if partner == length else min(left[length], left[partner])
+            alone = pairs or left[length]
+            gaps.open(alone)
+            left[length] -= gaps.place(length, capacity, alone)
+            while pairs:
+                done = gaps.place(partner, capacity - length, pairs)
+                pairs, left[partner] = pairs - done, left[partner] - done
+    for length in (k for k in left if 3 * k <= capacity):
+        while left[length]:
+            room = min((r for r in gaps.runs if r >= length), default=None)
+            if room is None:
+                gaps.open(max(1, left[length] // (capacity // length)))
+                room = capacity
+            left[length] -= gaps.place(length, room, left[length])
+    return pd.DataFrame(gaps.steps, columns=["length", "first_rank", "count", "first_sequence", "offset"])
+
+
+def _places_of(plan: pd.DataFrame):
+    plan = plan.sort_values(["length", "first_rank"])
+    keys = plan["length"].to_numpy() << 48 | plan["first_rank"].to_numpy()
+    first_rank, first_sequence, offset = (plan[c].to_numpy() for c in ("first_rank", "first_sequence", "offset"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rank = batch.column("rank").to_numpy()
+            step = np.searchsorted(keys, batch.column("length").to_numpy() << 48 | rank, side="right") - 1
+            place = [pa.array(first_sequence[step] + rank - first_rank[step], pa.int64()),
+                     pa.array(offset[step], pa.int64())]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *place],
+                                             [*batch.schema.names[:-1], "sequence_id", "offset"])
+
+    return run
+
+
+def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY) -> DataFrame:
+    """Every piece of every document and its place.
+
+    Returns doc_id, piece, start, length, ids_crc32, sequence_id and offset. A
+    document is its token ids and an end id; null and empty texts are just the end id.
+    Only documents above the capacity are cut. Repeated rows are packed each on its own;
+    further columns are ignored; an empty table gives no rows. `tokenizer` is the path of
+    a tokenizer file on every worker, by default byte_bpe_50k.json in TOKENIZER_DIR.
+    """
+    pieces = saved(docs.select("doc_id", "text").mapInArrow(
+        _pieces_of(tokenizer or default_tokenizer(), capacity),
+        "doc_id long, piece int, start long, length long, ids_crc32 long"), "document-pieces")
+    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
+    ranked = rank_in_groups(pieces, ["length"], "rank").select(*pieces.columns, "rank")
+    return ranked.mapInArrow(
+        _places_of(packing_plan(counts, capacity)),
+        "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
