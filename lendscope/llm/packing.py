@@ -26,7 +26,7 @@ from lendscope.llm.common import rank_in_groups, saved
 
 CAPACITY = 2048
 END_ID = 0
-#: Chunks whose ids a worker remembers; beyond it, it forgets all and starts again.
+#: Words whose ids a worker remembers; beyond it, it forgets all and starts again.
 REMEMBERED = 600_000
 
 
@@ -36,36 +36,43 @@ def default_tokenizer() -> str:
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
+def _tokenizer(path: str) -> tuple[Tokenizer, np.ndarray, dict[str, bytes]]:
+    """The tokenizer, which of its ids start with a space, and the words known so far."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Tokenizer.from_file(path), {}
+    tokenizer = Tokenizer.from_file(path)
+    spaced = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
+    spaced[[i for token, i in tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True
+    return tokenizer, spaced, {}
 
 
-def _chunks(text: str) -> list[str]:
-    """Parts of a text that the tokenizer encodes as it does within the whole text.
-
-    Byte-level tokenizers start a token at a single space after a word in any case.
-    """
-    if "  " in text or text[:1] == " " or text[-1:] == " " or "<|" in text:
-        return [text]
-    first, *rest = text.split(" ")
-    return [first, *[" " + x for x in rest]]
+def _words(text: str) -> list[str]:
+    """The text cut at its spaces if all of them are single ones between words."""
+    return [text] if "  " in text or text[:1] == " " or text[-1:] == " " or "<|" in text else text.split(" ")
 
 
 def encode(texts: list[str], path: str) -> list[np.ndarray]:
-    """Token ids of each text, as the tokenizer file gives them, without special tokens."""
-    tokenizer, known = _tokenizer(path)
+    """Token ids of each text, as a byte-level tokenizer file gives them, without special tokens.
+
+    Such a tokenizer starts a token at every single space in front of a word, so a word with
+    its space has the same ids in any text, and each new word is encoded only once.
+    """
+    tokenizer, spaced, known = _tokenizer(path)
     if len(known) > REMEMBERED:
         known.clear()
-    chunks = [_chunks(t) for t in texts]
-    new = list({c for parts in chunks for c in parts if c not in known})
-    long = {}
-    for k in range(0, len(new), 4096):
-        part = new[k:k + 4096]
-        for c, e in zip(part, tokenizer.encode_batch(part, add_special_tokens=False), strict=True):
-            (known if len(c) < 64 else long)[c] = np.array(e.ids, dtype="<u4").tobytes()
-    return [np.frombuffer(b"".join([known[c] if c in known else long[c] for c in parts]), dtype="<u4")
-            for parts in chunks]
+    parts = [_words(t) for t in texts]
+    heads = tokenizer.encode_batch([p[0] for p in parts], add_special_tokens=False)
+    new = list({word for p in parts for word in p[1:]} - known.keys())
+    for k in range(0, len(new), 256):
+        words = new[k:k + 256]
+        ids = np.array(tokenizer.encode(" " + " ".join(words), add_special_tokens=False).ids, dtype="<u4")
+        data, cuts = ids.tobytes(), [*(4 * np.flatnonzero(spaced[ids])).tolist(), 4 * len(ids)]
+        known.update((w, data[a:b]) for w, a, b in zip(words, cuts[:-1], cuts[1:], strict=True))
+    encoded = [np.frombuffer(b"".join([np.array(head.ids, dtype="<u4").tobytes(), *map(known.__getitem__, p[1:])]),
+                             dtype="<u4") for head, p in zip(heads, parts, strict=True)]
+    for word in new:
+        if len(word) > 64:
+            del known[word]
+    return encoded
 
 
 def _pieces_of(path: str, capacity: int):
