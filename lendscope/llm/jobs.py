@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendscope.llm import mixing, packing, pii, quality, sharding, simhash
+from lendscope.llm import licenses, mixing, ngrams, packing, pii, quality, sharding, simhash, vectors
 from lendscope.session import read_table
 
 
@@ -42,3 +42,18 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document placed in training sequences of 2048 tokens."""
     return packing.pack_documents(_documents(spark, data_dir), capacity=2048)
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices in every document and the license each one names."""
+    return licenses.license_notices(_documents(spark, data_dir))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of embedding vectors with a cosine of 0.95 or more."""
+    return vectors.near_duplicates(read_table(spark, data_dir, "embeddings"), cosine=0.95)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model score of every document, learnt from about six sevenths of them."""
+    return ngrams.score_documents(_documents(spark, data_dir))
