@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendscope.llm import licenses, mixing, ngrams, packing, pii, quality, sharding, simhash, vectors
+from lendscope.llm import licenses, mixing, ngrams, packing, pii, quality, sharding, simhash, suffixes, vectors
 from lendscope.session import read_table
 
 
@@ -57,3 +57,8 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language-model score of every document, learnt from about six sevenths of them."""
     return ngrams.score_documents(_documents(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes or more that occur earlier."""
+    return suffixes.removal_report(_documents(spark, data_dir))
