@@ -5,9 +5,10 @@ every suffix would move the corpus a hundred times over, so whole runs of suffix
 settled first: each window of WIDTH bytes belongs to the smallest hashed gram in it, and
 equal windows belong to equal grams. The windows of one gram form a block. A block that occurs
 earlier as a whole is repeated throughout, and one whose gram is found in no other block is new.
+What is still open lies at the edges of copied passages. It is cut out and settled once more in
+blocks of STEP windows, which share all but a few bytes.
 
-The suffixes in the remaining blocks, mostly at the edges of copied passages, are sorted
-by a distributed merge sort. Tasks exchange sorted runs in which each suffix holds
+The suffixes in the blocks that remain are sorted by a distributed merge sort. Tasks exchange sorted runs in which each suffix holds
 only what follows its common prefix with the one before. Loser trees merge the runs and
 remember common prefixes, so no byte known to be equal is compared again.
 """
@@ -20,6 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,14 +30,16 @@ from lendscope.llm.common import saved, text_or_empty
 WIDTH, GRAM = 100, 32
 #: Texts are cut into blocks this many bytes at a time; a position then fits in 20 bits.
 SLICE = 1 << 20
-#: Suffixes in one sorted run, and texts that the borders between the merging tasks are drawn from.
-RUN_SUFFIXES, BORDER_TEXTS = 500_000, 200
+#: Windows of a small block, and of the longest excerpt.
+STEP, CELL = 8, 4096
+#: Suffixes in one sorted run, and excerpts that the borders between the merging tasks are drawn from.
+RUN_SUFFIXES, BORDER_EXCERPTS = 500_000, 5000
 
 Parts = list[np.ndarray]
 
 
-def window_blocks(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First window, number of windows and gram of each block of a text of up to SLICE windows."""
+def window_owners(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each window of a text of up to SLICE windows, where its smallest gram starts; and all grams."""
     grams, span = text.astype(np.uint64) + np.uint64(1), 1
     while span < GRAM:
         grams = grams[:-span] * np.uint64(0x9E3779B97F4A7C15 ^ (span * 0x1F35)) + grams[span:]
@@ -48,20 +52,29 @@ def window_blocks(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
         span *= 2
     if span < width:
         lowest = np.minimum(lowest[:span - width], lowest[width - span:])
-    owner = (lowest & np.uint64(SLICE * 2 - 1)).astype(np.int64)
-    first = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
-    return first, np.diff(np.r_[first, len(owner)]), grams[owner[first]]
+    return (lowest & np.uint64(SLICE * 2 - 1)).astype(np.int64), grams
 
 
-def _blocks_of(doc_id: int, data: bytes) -> Iterator[Parts]:
-    """Gram, hash, document, start and number of windows of the blocks of one text."""
+def _hashed(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return np.array([xxhash.xxh64_intdigest(data[a:b]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)],
+                    dtype=np.uint64)
+
+
+def _blocks_of(doc_id: int, start: int, data: bytes, step: int | None) -> Iterator[Parts]:
+    """Gram, hash, document, start and number of windows of the blocks of a text or excerpt.
+
+    With `step`, a block holds the windows that start up to `step` bytes apart at a fixed
+    distance from their gram, and all bytes that these windows share serve as its gram.
+    """
     for k in range(0, len(data) - WIDTH + 1, SLICE):
         part = data[k:k + SLICE + WIDTH - 1]
-        first, windows, grams = window_blocks(np.frombuffer(part, np.uint8))
-        ends = (first + windows + WIDTH - 1).tolist()
-        hashes = np.array([xxhash.xxh64_intdigest(part[a:b]) for a, b in zip(first.tolist(), ends, strict=True)],
-                          dtype=np.uint64)
-        yield [grams, hashes, np.full(len(first), doc_id, dtype=np.int64), first + k, windows]
+        owner, grams = window_owners(np.frombuffer(part, np.uint8))
+        group = owner if step is None else owner - (owner - np.arange(len(owner))) // step * step
+        first = np.flatnonzero(np.r_[True, (group[1:] != group[:-1]) | (owner[1:] != owner[:-1])])
+        windows = np.diff(np.r_[first, len(owner)])
+        shared = grams[owner[first]] if step is None else _hashed(part, group[first], group[first] + WIDTH - step + 1)
+        yield [shared, _hashed(part, first, first + windows + WIDTH - 1),
+               np.full(len(first), doc_id, dtype=np.int64), first + k + start, windows]
 
 
 def _joined(parts: list[Parts]) -> Parts:
@@ -82,12 +95,12 @@ def _settled(blocks: Parts) -> tuple[np.ndarray, Parts]:
 LISTS = {"grams": pa.uint64(), "hashes": pa.uint64(), "docs": pa.int64(), "starts": pa.int64(), "windows": pa.int64()}
 
 
-def _deal_blocks(shards: int):
+def _deal_blocks(shards: int, step: int | None):
     """Send each distinct block of a batch to the task of its gram; settle its other copies here."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [b for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True)
-                     for b in _blocks_of(doc_id, text.as_py().encode("utf-8", "surrogatepass"))]
+            found = [b for row in zip(*(batch.column(c) for c in ("doc_id", "start", "data")), strict=True)
+                     for b in _blocks_of(*(x.as_py() for x in row), step)]
             if not found:
                 continue
             repeated, blocks = _settled(_joined(found))
@@ -124,7 +137,8 @@ def _compare_blocks(rows: pd.DataFrame) -> pd.DataFrame:
         docs, starts, windows = (b.astype(np.int64) for b in blocks[2:])
         order = np.lexsort((starts, docs))
         docs, starts, ends = docs[order], starts[order], (starts + windows)[order]
-        new = np.flatnonzero(np.r_[True, (docs[1:] != docs[:-1]) | (starts[1:] > ends[:-1])][:len(docs)])
+        new = np.flatnonzero(np.r_[True, (docs[1:] != docs[:-1]) | (starts[1:] > ends[:-1])
+                                  | (starts[1:] // CELL != starts[:-1] // CELL)][:len(docs)])
         last = np.r_[new[1:], len(docs)][:len(new)] - 1
         return pd.DataFrame({"doc_id": docs[new], "first": starts[new], "last": ends[last], "repeated": repeated})
 
@@ -223,21 +237,16 @@ def _sort_suffixes(borders: list[bytes]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, docs, starts, held = [], [], [], 0
         for batch in batches:
-            for doc_id, text, spans in zip(*(batch.column(c) for c in ("doc_id", "text", "spans")), strict=True):
-                data = np.frombuffer(text.as_py().encode("utf-8", "surrogatepass"), np.uint8)
-                if len(data) < WIDTH:
-                    continue
-                windows = np.lib.stride_tricks.sliding_window_view(data, WIDTH)
-                for span in spans.as_py():
-                    for a in range(span["first"], min(span["last"], len(windows)), RUN_SUFFIXES):
-                        part = np.arange(a, min(a + RUN_SUFFIXES, span["last"], len(windows)))
-                        found.append(windows[part])
-                        starts.append(part)
-                        docs.append(np.full(len(part), doc_id.as_py(), dtype=np.int64))
-                        held += len(part)
-                        if held >= RUN_SUFFIXES:
-                            yield from coded(found, docs, starts)
-                            found, docs, starts, held = [], [], [], 0
+            for row in zip(*(batch.column(c) for c in ("doc_id", "start", "data", "first", "last")), strict=True):
+                doc_id, start, data, first, last = (x.as_py() for x in row)
+                windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(data, np.uint8), WIDTH)
+                found.append(windows[first - start:last - start])
+                starts.append(np.arange(first, last))
+                docs.append(np.full(last - first, doc_id, dtype=np.int64))
+                held += last - first
+                if held >= RUN_SUFFIXES:
+                    yield from coded(found, docs, starts)
+                    found, docs, starts, held = [], [], [], 0
         if held:
             yield from coded(found, docs, starts)
 
@@ -271,32 +280,69 @@ def _merge_suffixes(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 SPANS = "doc_id long, first long, last long, repeated boolean"
+EXCERPTS = "doc_id long, start long, data binary"
+
+
+def _zipped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        data = [zstandard.compress(x.as_py()) for x in batch.column("data")]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(data, pa.binary())], ["doc_id", "data"])
+
+
+def _with_spans(docs: DataFrame, spans: DataFrame, how: str) -> DataFrame:
+    """Compressed texts and the list of their spans; compressed, as whole texts are shuffled here."""
+    listed = spans.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("data"))
+    return (texts.mapInArrow(_zipped, "doc_id long, data binary")
+            .join(listed, F.col("doc_id") == F.col("id"), how).select("doc_id", "data", "spans"))
+
+
+def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of the windows of each span, one excerpt for each cell of CELL window starts."""
+    for batch in batches:
+        rows = []
+        for doc_id, data, spans in zip(*(batch.column(c) for c in ("doc_id", "data", "spans")), strict=True):
+            text = zstandard.decompress(data.as_py())
+            for span in spans.as_py():
+                first, last = span["first"], min(span["last"], len(text) - WIDTH + 1)
+                cuts = [first, *range((first // CELL + 1) * CELL, last, CELL), last]
+                rows += [(doc_id.as_py(), a, text[a:b + WIDTH - 1]) for a, b in zip(cuts, cuts[1:], strict=False) if a < b]
+        yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in
+                                          enumerate((pa.int64(), pa.int64(), pa.binary()))], ["doc_id", "start", "data"])
+
+
+def _settle_blocks(texts: DataFrame, step: int | None) -> DataFrame:
+    shards = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = texts.mapInArrow(_deal_blocks(shards, step),
+                             "shard int, repeated boolean, " + ", ".join(f"{c} binary" for c in LISTS))
+    return saved(dealt.groupBy("shard").applyInPandas(_compare_blocks, SPANS), "block-spans")
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """Spans of window starts (doc_id, first, last; last excluded) whose windows all occur earlier."""
-    spark = docs.sparkSession
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    dealt = texts.mapInArrow(_deal_blocks(shards), "shard int, repeated boolean, " + ", ".join(f"{c} binary" for c in LISTS))
-    spans = saved(dealt.groupBy("shard").applyInPandas(_compare_blocks, SPANS), "block-spans")
-    unsure = spans.where("NOT repeated").groupBy(F.col("doc_id").alias("id")).agg(
-        F.collect_list(F.struct("first", "last")).alias("spans"))
-    drawn = texts.orderBy(F.xxhash64("doc_id")).limit(BORDER_TEXTS).toPandas()["text"]
-    sample = sorted({t.encode("utf-8", "surrogatepass")[k:k + WIDTH] for t in drawn for k in range(0, len(t) - WIDTH, 997)})
-    borders = sample[::max(1, len(sample) // shards)][1:]
-    runs = texts.join(unsure, F.col("doc_id") == F.col("id")).select("doc_id", "text", "spans").mapInArrow(
+    texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
+    large = _settle_blocks(texts.select(F.col("doc_id").cast("long"), F.lit(0).cast("long").alias("start"),
+                                        F.col("text").cast("binary").alias("data")), None)
+    excerpts = saved(_with_spans(texts, large.where("NOT repeated"), "inner").mapInArrow(_cut_out, EXCERPTS), "excerpts")
+    small = _settle_blocks(excerpts, STEP)
+    drawn = excerpts.orderBy(F.xxhash64("doc_id", "start")).limit(BORDER_EXCERPTS).toPandas()["data"]
+    sample = sorted({d[k:k + WIDTH] for d in drawn for k in range(0, len(d) - WIDTH + 1, 97)})
+    borders = sample[::max(1, len(sample) // int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))][1:]
+    cell = (F.col("first") / CELL).cast("long")
+    unsure = small.where("NOT repeated").select(F.col("doc_id").alias("id"), cell.alias("cell"), "first", "last")
+    inside = ((F.col("doc_id") == F.col("id")) & ((F.col("start") / CELL).cast("long") == F.col("cell"))
+              & (F.col("first") >= F.col("start")) & (F.col("last") <= F.col("start") + F.length("data") - WIDTH + 1))
+    runs = excerpts.join(unsure, inside).select("doc_id", "start", "data", "first", "last").mapInArrow(
         _sort_suffixes(borders), "part int, prefixes binary, tails binary, docs binary, starts binary")
     merged = runs.groupBy("part").applyInPandas(_merge_suffixes, SPANS)
-    return spans.where("repeated").union(merged).select("doc_id", "first", "last")
+    return (large.where("repeated").union(small.where("repeated")).union(merged)).select("doc_id", "first", "last")
 
 
 def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
-        for doc_id, text, spans in zip(*(batch.column(c) for c in ("doc_id", "text", "spans")), strict=True):
-            data, kept, at, count = (text.as_py() or "").encode("utf-8", "surrogatepass"), [], 0, 0
-            end = -1
+        for doc_id, zipped, spans in zip(*(batch.column(c) for c in ("doc_id", "data", "spans")), strict=True):
+            data, kept, at, count, end = zstandard.decompress(zipped.as_py()), [], 0, 0, -1
             for first, last in sorted((s["first"], s["last"] + WIDTH - 1) for s in spans.as_py() or ()):
                 if first > end:
                     count += 1
@@ -318,11 +364,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     compared with them; rows that repeat a doc_id and its text count as one document and are
     returned each. Further columns are ignored; an empty table gives no rows.
     """
-    spans = repeated_windows(docs).groupBy(F.col("doc_id").alias("id")).agg(
-        F.collect_list(F.struct("first", "last")).alias("spans"))
-    return (docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-            .join(spans, F.col("doc_id") == F.col("id"), "left").select("doc_id", "text", "spans")
-            .mapInArrow(_removed, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
+    return _with_spans(docs, repeated_windows(docs), "left").mapInArrow(
+        _removed, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def removal_report(docs: DataFrame) -> DataFrame:
