@@ -108,7 +108,7 @@ def _deal_blocks(shards: int, step: int | None):
             rows = [(int(shard[~repeated][a]), False, [b[~repeated][a:z] for b in blocks])
                     for a, z in _runs_of(shard[~repeated])]
             # Copies settled here need no partner, so any task can pass them on.
-            rows.append((int(blocks[0][0] % np.uint64(shards)), True, [b[repeated] for b in blocks]))
+            rows.append((int(blocks[2].sum() % shards), True, [b[repeated] for b in blocks]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows]),
                  *(pa.array([_packed(r[2][k]) for r in rows], pa.binary()) for k in range(5))],
@@ -297,14 +297,24 @@ def _with_spans(docs: DataFrame, spans: DataFrame, how: str) -> DataFrame:
             .join(listed, F.col("doc_id") == F.col("id"), how).select("doc_id", "data", "spans"))
 
 
+def _united(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans in order, with those that touch or overlap made one."""
+    united: list[tuple[int, int]] = []
+    for first, last in sorted(spans):
+        if united and first <= united[-1][1]:
+            united[-1] = united[-1][0], max(united[-1][1], last)
+        else:
+            united.append((first, last))
+    return united
+
+
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of the windows of each span, one excerpt for each cell of CELL window starts."""
     for batch in batches:
         rows = []
         for doc_id, data, spans in zip(*(batch.column(c) for c in ("doc_id", "data", "spans")), strict=True):
             text = zstandard.decompress(data.as_py())
-            for span in spans.as_py():
-                first, last = span["first"], min(span["last"], len(text) - WIDTH + 1)
+            for first, last in _united([(s["first"], min(s["last"], len(text) - WIDTH + 1)) for s in spans.as_py()]):
                 cuts = [first, *range((first // CELL + 1) * CELL, last, CELL), last]
                 rows += [(doc_id.as_py(), a, text[a:b + WIDTH - 1]) for a, b in zip(cuts, cuts[1:], strict=False) if a < b]
         yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in
@@ -342,14 +352,13 @@ def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
         for doc_id, zipped, spans in zip(*(batch.column(c) for c in ("doc_id", "data", "spans")), strict=True):
-            data, kept, at, count, end = zstandard.decompress(zipped.as_py()), [], 0, 0, -1
-            for first, last in sorted((s["first"], s["last"] + WIDTH - 1) for s in spans.as_py() or ()):
-                if first > end:
-                    count += 1
-                    kept.append(data[at:first])
-                at = end = max(end, min(last, len(data)))
+            data, kept, at = zstandard.decompress(zipped.as_py()), [], 0
+            runs = _united([(s["first"], min(s["last"] + WIDTH - 1, len(data))) for s in spans.as_py() or ()])
+            for first, last in runs:
+                kept.append(data[at:first])
+                at = last
             kept = b"".join([*kept, data[at:]])
-            out.append((doc_id.as_py(), len(data), len(data) - len(kept), count, kept))
+            out.append((doc_id.as_py(), len(data), len(data) - len(kept), len(runs), kept))
         yield pa.RecordBatch.from_arrays(
             [*(pa.array([r[k] for r in out], pa.int64()) for k in range(4)), pa.array([r[4] for r in out], pa.binary())],
             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
