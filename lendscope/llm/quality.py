@@ -116,4 +116,7 @@ def quality_report(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The rows of `docs`, with all their columns, that pass the base limits and every rule."""
-    return (_measured(docs).where(~F.expr(BASE_FAILED) & _verdict(rules)).select("document.*"))
+    # An exploded flag instead of a filter: a filter would be moved below the steps that
+    # count, with all of them written out anew for every use.
+    passed = F.when(~F.expr(BASE_FAILED) & _verdict(rules), F.array(F.lit(True))).otherwise(F.array())
+    return _measured(docs).select("document", F.explode(passed)).select("document.*")

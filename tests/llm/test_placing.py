@@ -61,7 +61,7 @@ def plain_targets(sizes: list[int]) -> list[float]:
 
 def test_mix(spark):
     draw = random.Random(2)
-    names = ["B", "a", "é", "z", "zz", None]
+    names = ["B", "a", "z", "zz", "é", None]
     rows = [(i, "word " * draw.randint(0, 40), names[min(5, int(draw.expovariate(0.7)))]) for i in range(1500)]
     found = mixing.mix_amounts(frame(spark, rows)).toPandas().merge(
         frame(spark, rows).select("doc_id", "source").toPandas()).fillna({"source": "~"})
