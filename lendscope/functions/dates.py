@@ -27,7 +27,7 @@ def month_key(c) -> Column:
 def parse_day_key(c) -> Column:
     """Eight-digit `yyyyMMdd` text as a date, NULL when it is not a real day."""
     t = _col(c)
-    return F.when(t.rlike(r"^[0-9]{8}$"), F.try_to_date(t, "yyyyMMdd"))
+    return F.when(t.rlike(r"^[0-9]{8}\z"), F.try_to_date(t, "yyyyMMdd"))
 
 
 def parse_month_text(c) -> Column:
@@ -40,7 +40,7 @@ def parse_month_text(c) -> Column:
     months = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
     idx = F.array_position(months, F.substring(t, 1, 3))
     return F.when(
-        t.rlike(r"^[A-Z][a-z]{2}-[0-9]{4}$") & (idx > 0)
+        t.rlike(r"^[A-Z][a-z]{2}-[0-9]{4}\z") & (idx > 0)
         & (F.substring(t, 5, 4).try_cast("int") > 0),
         F.try_to_date(
             F.concat(F.substring(t, 5, 4), F.lit("-"), F.lpad(idx.cast("string"), 2, "0"),

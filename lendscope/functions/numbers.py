@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # A number as floating-point text: decimal with an optional exponent.
-NUMERIC_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMERIC_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c) -> Column:
@@ -17,7 +17,7 @@ def _col(c) -> Column:
 
 def is_ascii_digits(c) -> Column:
     """True when the text is one or more ASCII digits and nothing else."""
-    return F.coalesce(_col(c).rlike(r"^[0-9]+$"), F.lit(False))
+    return F.coalesce(_col(c).rlike(r"^[0-9]+\z"), F.lit(False))
 
 
 def parse_decimal(c) -> Column:
@@ -44,7 +44,7 @@ def parse_percent(c) -> Column:
 def parse_int_strict(c) -> Column:
     """An optional minus sign and digits within int range as an int, else NULL."""
     t = _col(c)
-    return F.when(t.rlike(r"^-?[0-9]+$"), t.try_cast("int"))
+    return F.when(t.rlike(r"^-?[0-9]+\z"), t.try_cast("int"))
 
 
 def safe_divide(num, den) -> Column:

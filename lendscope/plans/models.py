@@ -33,7 +33,7 @@ from lendscope.operators.ml.trees import (
     variant_reports,
 )
 from lendscope.plans import tables as T
-from lendscope.session import ensure_checkpoint_dir
+from lendscope.session import ensure_checkpoint_dir, input_fingerprint
 from lendscope.functions.numbers import stable_round
 from lendscope.sources.stages import write_report
 
@@ -42,7 +42,7 @@ log = logging.getLogger(__name__)
 SEED = 42
 
 
-# Checkpointed model frames and designs of this session, by (folder, with tone).
+# Checkpointed model frames and designs of this session, by (files of the folder, with tone).
 _DESIGNS: dict[tuple, tuple[DataFrame, Design]] = {}
 
 
@@ -52,7 +52,7 @@ def _frame_and_design(spark: SparkSession, data_dir: str, with_tone: bool) -> tu
     Every model job of a session reads the same checkpointed rows, so the joins
     behind the frame run once and a lost executor recomputes nothing upstream.
     """
-    key = (spark.sparkContext.applicationId, data_dir, with_tone)
+    key = (spark.sparkContext.applicationId, input_fingerprint(spark, data_dir), with_tone)
     if key not in _DESIGNS:
         ensure_checkpoint_dir(spark)
         frame = (T.model_frame_with_tone if with_tone else T.model_frame)(spark, data_dir)
@@ -96,7 +96,7 @@ _FITS: dict[tuple, object] = {}
 def _fit(spark: SparkSession, data_dir: str, with_tone: bool):
     """The logit fit of a design, computed once per session and shared by its tables."""
     d = _design(spark, data_dir, with_tone)
-    key = (spark.sparkContext.applicationId, data_dir, with_tone)
+    key = (spark.sparkContext.applicationId, input_fingerprint(spark, data_dir), with_tone)
     if key not in _FITS:
         n_in, n_used, _ = _rows_report(spark, data_dir, with_tone)
         d.rows_in = n_in
@@ -272,6 +272,11 @@ def repeated_holdout_scores(spark: SparkSession, data_dir: str, reps: int = 5,
     return spark.createDataFrame(rows, "rep int, model string, auc double, runtime_s double")
 
 
+def repeated_holdout_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean AUC and total runtime of each breadth candidate over the repeated splits."""
+    return SEL.mean_scoreboard(repeated_holdout_scores(spark, data_dir))
+
+
 def search_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Winner of the breadth and depth searches by AUC, ties to grid order."""
     return SEL.winners_table(spark, {"breadth": breadth_search(spark, data_dir),

@@ -78,6 +78,9 @@ def _canonical(path: str) -> str:
     return path.rstrip("/") if "://" in path else os.path.abspath(path)
 
 
+#: Raise this when streams or incremental stores can't read what earlier code stored.
+STATE_VERSION = "1"
+
 _CODE_FINGERPRINT: str | None = None
 
 
@@ -99,14 +102,17 @@ def code_fingerprint() -> str:
 
 
 def input_fingerprint(spark: SparkSession, path: str) -> str:
-    """Path, names, sizes and modification times of the entries of an input folder."""
+    """Path, names, sizes and modification times of all files below an input folder."""
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
     parts = [_canonical(path)]
     if fs.exists(p):
-        for st in sorted(fs.listStatus(p), key=lambda st: str(st.getPath().getName())):
-            parts.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
+        files, found = fs.listFiles(p, True), []
+        while files.hasNext():
+            st = files.next()
+            found.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+        parts += sorted(found)
     return "|".join(parts)
 
 
@@ -116,10 +122,10 @@ def stage_path(spark: SparkSession, name: str, *source: str, by_content: bool =
     With `by_content` (batch stages), changing an input file (size or modification
     time) or the library gives a new folder, so a stage is only reused for the
     same inputs and code. Streams and incremental stores pass `by_content=False`:
-    they are keyed by the input path and the code only, so new input files are
+    they are keyed by the input path and STATE_VERSION only, so new input files are
     picked up by the same checkpoint and appended instead of starting over.
     """
-    h = hashlib.sha1(code_fingerprint().encode())
+    h = hashlib.sha1((code_fingerprint() if by_content else STATE_VERSION).encode())
     for s in source:
         h.update((input_fingerprint(spark, s) if by_content else _canonical(s)).encode())
     return f"{checkpoint_root(spark)}/lendscope-stages/{name}/{h.hexdigest()[:20]}"

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import io
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -37,7 +38,7 @@ def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                     yield pd.DataFrame(rows, columns=[
                                         "archive", "member", "line_no", "line", "error"])
                                     rows = []
-            except (zipfile.BadZipFile, OSError, EOFError, ValueError) as exc:
+            except (zipfile.BadZipFile, zlib.error, OSError, EOFError, ValueError) as exc:
                 rows.append((path, None, None, None, f"{type(exc).__name__}: {exc}"))
             if rows:
                 yield pd.DataFrame(rows, columns=["archive", "member", "line_no", "line", "error"])

@@ -33,7 +33,8 @@ def read_loan_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
 
     Each file's column names come from its line 2; files with the same header are
     read together as quoted multi-line CSV with every column as text, and groups
-    are stacked by column name (a column absent from a cohort is NULL there).
+    are stacked by column name (a column absent from a cohort is NULL there). Every
+    row gets a `loan_id` of its own for this read; save the rows to keep the ids.
     Non-listing rows (preamble, header, footers) remain and are quarantined by
     `typed_loans`. Only two lines per file are read on the driver.
     """
@@ -58,7 +59,7 @@ def read_loan_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
         frames.append(df)
     if not frames:
         raise ValueError("no readable cohort files")
-    return union_by_name(frames)
+    return union_by_name(frames).withColumn("loan_id", F.monotonically_increasing_id())
 
 
 def union_by_name(frames: list[DataFrame]) -> DataFrame:
@@ -94,7 +95,7 @@ def typed_loans(listings: DataFrame, strict: bool = False) -> DataFrame:
         F.col("loan_id").cast("bigint").alias("loan_id"),
         F.col("source_file"),
         F.col("id").try_cast("bigint").alias("id"),
-        F.when(F.trim("member_id").rlike(r"^[0-9]+$"),
+        F.when(F.trim("member_id").rlike(r"^[0-9]+\z"),
                F.trim("member_id").try_cast("bigint")).alias("member_id"),
     ]
     for c, rule in field_rules():

@@ -22,13 +22,14 @@ DAILY_FILE_PATTERN = r"^[0-9]{8}\.gkg\.csv$"
 
 
 def read_daily_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """Scan raw daily files from storage into `(file_name, line)` rows.
+    """Scan raw daily files from storage into `(file_name, line, line_id)` rows.
 
     One `read.text` over all paths: Spark splits the files across tasks, and the
     day comes from each file's name through the hidden `_metadata` column.
     """
     df = spark.read.text(paths)
-    return df.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+    return df.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"),
+                     F.monotonically_increasing_id().alias("line_id"))
 
 
 def read_daily_lines(spark: SparkSession, directory: str, start: dt.date,
@@ -37,7 +38,7 @@ def read_daily_lines(spark: SparkSession, directory: str, start: dt.date,
 
     One glob listing finds the files present; days without a file are skipped
     (report them with `news_missing_days`), so a missing day never fails the scan.
-    Returns (file_name, line) rows like `read_daily_files`.
+    Returns (file_name, line, line_id) rows like `read_daily_files`.
     """
     if start > stop:
         raise ValueError("start must not be after stop")
@@ -49,7 +50,7 @@ def read_daily_lines(spark: SparkSession, directory: str, start: dt.date,
     paths = [str(st.getPath().toString()) for st in found
              if lo <= str(st.getPath().getName())[:8] <= hi]
     if not paths:
-        return spark.createDataFrame([], "file_name string, line string")
+        return spark.createDataFrame([], "file_name string, line string, line_id long")
     return read_daily_files(spark, sorted(paths))
 
 

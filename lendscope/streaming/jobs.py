@@ -2,8 +2,8 @@
 
 Every function takes `(spark, data_dir)`. Streams read the table files of
 `data_dir` as they arrive; state, checkpoints and results live under the session's
-shared checkpoint folder, keyed by the job, its input folder and the library
-code, so rerunning a job resumes it (and picks up new input files) instead of
+shared checkpoint folder, keyed by the job, its input folder and the version of
+its state, so rerunning a job resumes it (and picks up new input files) instead of
 starting over.
 """
 
@@ -19,44 +19,52 @@ from lendscope.streaming.loans import ingest_listing_stream
 
 
 def _out(spark: SparkSession, name: str, data_dir: str) -> str:
-    """State and results of a stream or incremental store: keyed by path and code."""
+    """State and results of a stream or incremental store: keyed by path and state version."""
     return stage_path(spark, name, data_dir, by_content=False)
 
 
+def _files(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str]:
+    """Folder and name pattern of a table's files, whether it is one file or a folder of them."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(data_dir, f"{table}.parquet")
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return str(path.toString()), "*.parquet"
+    return data_dir, f"{table}*.parquet"
+
+
 def news_daily_tone_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily state tone maintained from the news-line stream."""
-    return SN.daily_tone_stream(spark, data_dir, "news_lines*.parquet",
+    return SN.daily_tone_stream(spark, *_files(spark, data_dir, "news_lines"),
                                 _out(spark, "stream_daily_tone", data_dir))
 
 
 def news_monthly_tone_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly state tone maintained from the news-line stream."""
-    return SN.monthly_tone_stream(spark, data_dir, "news_lines*.parquet",
+    return SN.monthly_tone_stream(spark, *_files(spark, data_dir, "news_lines"),
                                   _out(spark, "stream_monthly_tone", data_dir))
 
 
 def news_event_day_tone_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """State tone by each record's own DATE, records over three days late dropped."""
-    return SN.event_day_tone_stream(spark, data_dir, "news_lines*.parquet",
+    return SN.event_day_tone_stream(spark, *_files(spark, data_dir, "news_lines"),
                                     _out(spark, "stream_event_day_tone", data_dir))
 
 
 def state_news_sliding_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven-day sliding counts of news records per state."""
-    return SN.sliding_counts_stream(spark, data_dir, "news_lines*.parquet",
+    return SN.sliding_counts_stream(spark, *_files(spark, data_dir, "news_lines"),
                                     _out(spark, "stream_sliding_counts", data_dir))
 
 
 def news_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct news records, keeping the copy with the smallest line_id."""
-    return SN.dedup_stream(spark, data_dir, "news_lines*.parquet",
+    return SN.dedup_stream(spark, *_files(spark, data_dir, "news_lines"),
                            _out(spark, "stream_dedup", data_dir))
 
 
 def loan_records_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed loan listings ingested from the listing stream."""
     schema = read_table(spark, data_dir, "loan_listings").schema
-    return ingest_listing_stream(spark, data_dir, "loan_listings*.parquet", schema,
+    return ingest_listing_stream(spark, *_files(spark, data_dir, "loan_listings"), schema,
                                  _out(spark, "stream_loan_records", data_dir))
 
 
@@ -88,6 +96,4 @@ def series_revision_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     period = F.floor(F.year("realtime_start") / 5)
     periods = [r[0] for r in obs.select(period.alias("p")).distinct().orderBy("p").collect()]
     batches = [obs.where(period == F.lit(p)) for p in periods]
-    if R.latest_version(spark, root) is not None:
-        batches = []
-    return R.merge_observation_batches(spark, batches, root)
+    return R.merge_observation_batches(spark, batches, root, versions=[int(p) for p in periods])
