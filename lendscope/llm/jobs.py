@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lendscope.llm import licenses, mixing, ngrams, packing, pii, quality, sharding, simhash, suffixes, vectors
