@@ -25,7 +25,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.llm.common import saved, text_or_empty
+from lendscope.llm.common import saved, small_batches, text_or_empty
 
 WIDTH, GRAM = 100, 32
 #: Texts are cut into blocks this many bytes at a time; a position then fits in 20 bits.
@@ -33,7 +33,9 @@ SLICE = 1 << 20
 #: Windows of a small block, and of the longest excerpt.
 STEP, CELL = 8, 4096
 #: Suffixes in one sorted run, and excerpts that the borders between the merging tasks are drawn from.
-RUN_SUFFIXES, BORDER_EXCERPTS = 500_000, 5000
+RUN_SUFFIXES, BORDER_EXCERPTS = 200_000, 5000
+#: Blocks that a task deals at a time, and bytes of text per shard of blocks aimed at; both bound a task's memory.
+PORTION_BLOCKS, SHARD_BYTES = 100_000, 4 << 20
 
 Parts = list[np.ndarray]
 
@@ -95,18 +97,29 @@ def _settled(blocks: Parts) -> tuple[np.ndarray, Parts]:
 LISTS = {"grams": pa.uint64(), "hashes": pa.uint64(), "docs": pa.int64(), "starts": pa.int64(), "windows": pa.int64()}
 
 
+def _portions(batches: Iterator[pa.RecordBatch], step: int | None) -> Iterator[Parts]:
+    """The blocks of all texts, about PORTION_BLOCKS at a time."""
+    found, held = [], 0
+    for batch in batches:
+        for row in zip(*(batch.column(c) for c in ("doc_id", "start", "data")), strict=True):
+            for blocks in _blocks_of(*(x.as_py() for x in row), step):
+                found.append(blocks)
+                held += len(blocks[0])
+                if held >= PORTION_BLOCKS:
+                    yield _joined(found)
+                    found, held = [], 0
+    if found:
+        yield _joined(found)
+
+
 def _deal_blocks(shards: int, step: int | None):
-    """Send each distinct block of a batch to the task of its gram; settle its other copies here."""
+    """Send each distinct block of a portion to the task of its gram; settle its other copies here."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [b for row in zip(*(batch.column(c) for c in ("doc_id", "start", "data")), strict=True)
-                     for b in _blocks_of(*(x.as_py() for x in row), step)]
-            if not found:
-                continue
-            repeated, blocks = _settled(_joined(found))
+        for portion in _portions(batches, step):
+            repeated, blocks = _settled(portion)
             shard = (blocks[0] >> np.uint64(32)).astype(np.int64) * shards >> 32
-            rows = [(int(shard[~repeated][a]), False, [b[~repeated][a:z] for b in blocks])
-                    for a, z in _runs_of(shard[~repeated])]
+            open_shard, *open_blocks = (b[~repeated] for b in (shard, *blocks))
+            rows = [(int(open_shard[a]), False, [b[a:z] for b in open_blocks]) for a, z in _runs_of(open_shard)]
             # Copies settled here need no partner, so any task can pass them on.
             rows.append((int(blocks[2].sum() % shards), True, [b[repeated] for b in blocks]))
             yield pa.RecordBatch.from_arrays(
@@ -322,7 +335,8 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _settle_blocks(texts: DataFrame, step: int | None) -> DataFrame:
-    shards = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = texts.agg(F.sum(F.octet_length("data"))).first()[0] or 0
+    shards = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // SHARD_BYTES)
     dealt = texts.mapInArrow(_deal_blocks(shards, step),
                              "shard int, repeated boolean, " + ", ".join(f"{c} binary" for c in LISTS))
     return saved(dealt.groupBy("shard").applyInPandas(_compare_blocks, SPANS), "block-spans")
@@ -345,11 +359,12 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     runs = excerpts.join(unsure, inside).select("doc_id", "start", "data", "first", "last").mapInArrow(
         _sort_suffixes(borders), "part int, prefixes binary, tails binary, docs binary, starts binary")
     merged = runs.groupBy("part").applyInPandas(_merge_suffixes, SPANS)
-    return (large.where("repeated").union(small.where("repeated")).union(merged)).select("doc_id", "first", "last")
+    found = large.where("repeated").union(small.where("repeated")).union(merged)
+    return saved(found.select("doc_id", "first", "last"), "repeated-windows")
 
 
 def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (b.slice(k, 1000) for b in batches for k in range(0, b.num_rows, 1000)):
         out = []
         for doc_id, zipped, spans in zip(*(batch.column(c) for c in ("doc_id", "data", "spans")), strict=True):
             data, kept, at = zstandard.decompress(zipped.as_py()), [], 0
@@ -373,7 +388,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     compared with them; rows that repeat a doc_id and its text count as one document and are
     returned each. Further columns are ignored; an empty table gives no rows.
     """
-    return _with_spans(docs, repeated_windows(docs), "left").mapInArrow(
+    with small_batches(docs.sparkSession):
+        spans = repeated_windows(docs)
+    return _with_spans(docs, spans, "left").mapInArrow(
         _removed, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
