@@ -128,9 +128,12 @@ def loan_duplicates(listings: DataFrame) -> DataFrame:
     """Loan ids listed more than once, whether the copies agree, and their loan_ids.
 
     Agreement uses min == max of the row struct (null-safe), a bounded-state
-    aggregate; only the loan_id list grows with the number of copies.
+    aggregate; only the loan_id list grows with the number of copies. Ids are counted
+    first, so only repeated listings are compared.
     """
     rows = listing_rows(listings)
+    repeated = rows.groupBy("id").count().where("count > 1").select("id")
+    rows = rows.join(repeated, "id", "left_semi")
     other = [c for c in listings.columns if c not in ("loan_id", "line_no", "id")]
     s = F.struct(*[F.col(c) for c in other])
     return (rows.groupBy("id")

@@ -3,8 +3,8 @@
 A search draws one split, keeps train and test rows checkpointed for all
 candidates, and scores each candidate by fitting, predicting and scoring it under
 one wall-clock timer. Candidates that share work are fitted once: one neighbour
-search serves all five k, and one exact tree grown with the loosest limits serves
-every minimum split size or depth cap. Those candidates each report the shared
+search serves all five k, one forest serves every number of trees and depth, and one
+exact tree grown with the loosest limits serves every minimum split size or depth cap. Those candidates each report the shared
 time, flagged in `shared_time`.
 """
 
@@ -91,11 +91,11 @@ def score_breadth(spark: SparkSession, train: DataFrame, test: DataFrame,
                               hard_label_auc(knn_predictions(train, test), ["k"]).collect()})
     for k in KS:
         out[f"KNN{k}"] = Score(f"KNN{k}", by_k.get(k), t, True)
-    for n in FOREST_SIZES:
-        for d in FOREST_DEPTHS:
-            out[f"RF{n}_{d}"] = evaluate_model(
-                f"RF{n}_{d}", lambda a, b, n=n, d=d: forest_predictions(a, b, n, d, seed),
-                train, test)
+    by_forest, t = _timed(lambda: {
+        f"RF{r['n_trees']}_{r['max_depth']}": r["auc"] for r in hard_label_auc(
+            forest_predictions(train, test, FOREST_SIZES, FOREST_DEPTHS, seed), ["n_trees", "max_depth"]).collect()})
+    for name in (f"RF{n}_{d}" for n in FOREST_SIZES for d in FOREST_DEPTHS):
+        out[name] = Score(name, by_forest.get(name), t, True)
     variants = [Variant(m, m, None) for m in MIN_SPLITS]
 
     def trees():

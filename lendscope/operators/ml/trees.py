@@ -31,18 +31,19 @@ from __future__ import annotations
 
 import logging
 import math
+import uuid
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendscope.operators.ml.linear import predictor_vectors
 from lendscope.operators.ml.numerics import features_matrix
-from lendscope.session import ensure_checkpoint_dir
+from lendscope.session import checkpoint_root, ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
 
@@ -312,14 +313,6 @@ def variant_reports(tree: GrownTree, variants: list[Variant]) -> DataFrame:
         rows, "variant int, min_split int, max_depth int, depth_reached int, cap_reached boolean")
 
 
-def _variant_pred(path: list[tuple], v: Variant) -> int:
-    for depth, n, pos, split in path:
-        if (not split) or n < v.min_split or (v.max_depth is not None and depth >= v.max_depth):
-            return 1 if 2 * pos > n else 0
-    depth, n, pos, _ = path[-1]
-    return 1 if 2 * pos > n else 0
-
-
 def predict_variants(tree: GrownTree, test: DataFrame, variants: list[Variant],
                      broadcast_limit: int = BROADCAST_NODE_LIMIT) -> DataFrame:
     """(loan_id, variant, label, prediction) for every test row and variant.
@@ -332,38 +325,37 @@ def predict_variants(tree: GrownTree, test: DataFrame, variants: list[Variant],
     if n_nodes > broadcast_limit:
         return _predict_by_joins(tree, te, variants)
     nd = tree.nodes.toPandas()
-    index = {int(r.node): i for i, r in enumerate(nd.itertuples())}
-    feat = nd["feature"].to_numpy()
-    thr = nd["threshold"].to_numpy(dtype=np.float64)
-    left = nd["left"].fillna(-1).to_numpy(np.int64)
-    right = nd["right"].fillna(-1).to_numpy(np.int64)
-    depth, n, pos = nd["depth"].to_numpy(), nd["n"].to_numpy(), nd["pos"].to_numpy()
-    root = index[0]
+    place = pd.Series(np.arange(len(nd)), index=nd["node"].to_numpy())
+
+    def child(side: str) -> np.ndarray:
+        ids = nd[side].astype("float64").fillna(-1).astype("int64")
+        return place.reindex(ids).fillna(-1).to_numpy(np.int64)
+
     bc = test.sparkSession.sparkContext.broadcast(
-        (index, feat, thr, left, right, depth, n, pos, root))
+        (int(place[0]), nd["feature"].to_numpy(), nd["threshold"].to_numpy(dtype=np.float64),
+         child("left"), child("right"), nd["depth"].to_numpy(), nd["n"].to_numpy(),
+         (2 * nd["pos"] > nd["n"]).to_numpy()))
 
     def route(batches):
-        index_, feat_, thr_, left_, right_, depth_, n_, pos_, root_ = bc.value
+        root, feature, threshold, left, right, depth, n, majority = bc.value
         for pdf in batches:
             x = features_matrix(pdf["x"])
-            out_id, out_v, out_l, out_p = [], [], [], []
-            for r in range(len(pdf)):
-                i = root_
-                path = []
-                while True:
-                    split = feat_[i] >= 0
-                    path.append((depth_[i], n_[i], pos_[i], split))
-                    if not split:
-                        break
-                    nxt = left_[i] if x[r, feat_[i]] <= thr_[i] else right_[i]
-                    i = index_[int(nxt)]
-                for v in variants:
-                    out_id.append(pdf["loan_id"].iat[r])
-                    out_v.append(v.key)
-                    out_l.append(pdf["label"].iat[r])
-                    out_p.append(_variant_pred(path, v))
-            yield pd.DataFrame({"loan_id": out_id, "variant": out_v, "label": out_l,
-                                "prediction": out_p})
+            predicted = np.full((len(variants), len(x)), -1, dtype=np.int32)
+            rows, at = np.arange(len(x)), np.full(len(x), root)
+            while len(rows):
+                leaf = feature[at] < 0
+                for k, v in enumerate(variants):
+                    stop = leaf | (n[at] < v.min_split)
+                    if v.max_depth is not None:
+                        stop |= depth[at] >= v.max_depth
+                    stop &= predicted[k, rows] < 0
+                    predicted[k, rows[stop]] = majority[at[stop]]
+                rows, at = rows[~leaf], at[~leaf]
+                at = np.where(x[rows, feature[at]] <= threshold[at], left[at], right[at])
+            yield pd.DataFrame({"loan_id": np.tile(pdf["loan_id"], len(variants)),
+                                "variant": np.repeat([v.key for v in variants], len(x)),
+                                "label": np.tile(pdf["label"], len(variants)),
+                                "prediction": predicted.ravel()})
 
     return te.mapInPandas(route, "loan_id long, variant int, label int, prediction int")
 
@@ -402,18 +394,64 @@ def _predict_by_joins(tree: GrownTree, te: DataFrame, variants: list[Variant]) -
         F.col("e.prediction").alias("prediction"))
 
 
-def forest_predictions(train: DataFrame, test: DataFrame, n_trees: int, max_depth: int,
-                       seed: int = 42, max_bins: int = 32) -> DataFrame:
-    """MLlib random forest; (loan_id, label, prediction) of test rows."""
+def _forest_nodes(model) -> pd.DataFrame:
+    """The nodes of a fitted forest, read back from its saved form, in order of tree and node.
+
+    Children are positions in the table; a leaf is its own child. The table holds at most
+    2 ** (depth + 1) rows for each tree.
+    """
+    spark = SparkSession.getActiveSession()
+    path = f"{checkpoint_root(spark)}/lendscope-models/forest.{uuid.uuid4().hex}"
+    model.save(path)
+    saved = spark.read.parquet(f"{path}/data").select(
+        F.col("treeID").alias("tree"), "nodeData.id", "nodeData.leftChild", "nodeData.rightChild",
+        F.col("nodeData.split.featureIndex").alias("feature"),
+        F.get("nodeData.split.leftCategoriesOrThreshold", F.lit(0)).alias("threshold"),
+        (F.get("nodeData.impurityStats", F.lit(1))
+         / F.aggregate("nodeData.impurityStats", F.lit(0.0), lambda a, v: a + v)).alias("share"))
+    nodes = saved.toPandas().sort_values(["tree", "id"], ignore_index=True)
+    first = nodes.groupby("tree")["id"].transform("size").groupby(nodes["tree"]).first().cumsum().shift(fill_value=0)
+    start, leaf = nodes["tree"].map(first), nodes["leftChild"] < 0
+    for side in ("leftChild", "rightChild"):
+        nodes[side] = np.where(leaf, nodes.index, start + nodes[side])
+    nodes["feature"] = nodes["feature"].where(~leaf, 0)
+    return nodes
+
+
+def forest_predictions(train: DataFrame, test: DataFrame, sizes: tuple[int, ...],
+                       depths: tuple[int, ...], seed: int = 42, max_bins: int = 32) -> DataFrame:
+    """Forest votes: (loan_id, n_trees, max_depth, label, prediction) per test row, size and depth.
+
+    One MLlib forest of the largest size and depth is fitted. Its trees are grown
+    independently and from the top, so its first n trees, read down to depth d, are a
+    forest of n trees of depth d. The class with the larger mean share of the leaves wins.
+    """
     tr = predictor_vectors(train).withColumn("fv", array_to_vector("x"))
     p = len(tr.select("x").first()[0])
-    rf = RandomForestClassifier(featuresCol="fv", labelCol="label", numTrees=n_trees,
-                                maxDepth=max_depth, impurity="gini", bootstrap=True,
+    rf = RandomForestClassifier(featuresCol="fv", labelCol="label", numTrees=max(sizes),
+                                maxDepth=max(depths), impurity="gini", bootstrap=True,
                                 subsamplingRate=1.0, maxBins=max_bins,
                                 featureSubsetStrategy=str(max(1, math.isqrt(p))), seed=seed)
-    model = rf.fit(tr)
-    te = predictor_vectors(test).withColumn("fv", array_to_vector("x"))
-    prob = vector_to_array(F.col("probability"))
-    return model.transform(te).select(
-        "loan_id", F.col("label").cast("int").alias("label"),
-        (prob[1] > prob[0]).cast("int").alias("prediction"))
+    nodes = _forest_nodes(rf.fit(tr))
+    feature, threshold, share, left, right = (
+        nodes[c].to_numpy(kind) for c, kind in (("feature", np.int64), ("threshold", np.float64), ("share", np.float64),
+                                                ("leftChild", np.int64), ("rightChild", np.int64)))
+    roots = np.flatnonzero(nodes["id"] == 0)
+
+    def vote(batches):
+        for pdf in batches:
+            x = features_matrix(pdf["x"])
+            rows, total = np.arange(len(x)), {d: np.zeros(len(x)) for d in depths}
+            for trees, root in enumerate(roots, 1):
+                at = np.full(len(x), root)
+                for depth in range(max(depths) + 1):
+                    if depth in total:
+                        total[depth] += share[at]
+                    at = np.where(x[rows, feature[at]] <= threshold[at], left[at], right[at])
+                if trees in sizes:
+                    for d in depths:
+                        yield pd.DataFrame({"loan_id": pdf["loan_id"], "n_trees": trees, "max_depth": d,
+                                            "label": pdf["label"], "prediction": (2 * total[d] > trees).astype(int)})
+
+    te = predictor_vectors(test).select("loan_id", F.col("label").cast("int").alias("label"), "x")
+    return te.mapInPandas(vote, "loan_id long, n_trees int, max_depth int, label int, prediction int")

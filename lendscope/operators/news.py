@@ -202,7 +202,8 @@ def news_file_quality(news_lines: DataFrame) -> DataFrame:
     """Per daily file: header, blank, short and record lines; duplicate, late and US records.
 
     late_records: records whose DATE is a valid day before the file's day.
-    us_records: records with some country token exactly `US`.
+    us_records: records with some country token exactly `US`. Repeats are told by the hash
+    of the text, so no full record is shuffled.
     """
     from lendscope.functions.dates import parse_day_key
     from lendscope.functions.news import tab_field
@@ -218,7 +219,7 @@ def news_file_quality(news_lines: DataFrame) -> DataFrame:
         F.count(F.when(F.col("kind") == "blank", 1)).alias("blank_lines"),
         F.count(F.when(F.col("kind") == "short", 1)).alias("short_lines"),
         F.count(F.when(is_rec, 1)).alias("records"),
-        F.count_distinct(F.when(is_rec, F.col("text"))).alias("_distinct"),
+        F.count_distinct(F.when(is_rec, F.unhex(F.sha2("text", 256)))).alias("_distinct"),
         F.count(F.when(is_rec & (event_day < F.col("file_date")), 1)).alias("late_records"),
         F.count(F.when(is_rec & us, 1)).alias("us_records"),
     ).select("file_name", "file_date", "lines", "header_lines", "blank_lines", "short_lines",

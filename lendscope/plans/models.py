@@ -195,14 +195,7 @@ def approx_knn_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forests of 10, 30, 100 and 150 trees of depth 1 and 2 on the held-out loans."""
     train, test = _train_test(spark, data_dir)
-    out = None
-    for n in SEL.FOREST_SIZES:
-        for dpt in SEL.FOREST_DEPTHS:
-            p = forest_predictions(train, test, n, dpt, SEED).select(
-                "loan_id", F.lit(n).alias("n_trees"), F.lit(dpt).alias("max_depth"),
-                "label", "prediction")
-            out = p if out is None else out.unionByName(p)
-    return out
+    return forest_predictions(train, test, SEL.FOREST_SIZES, SEL.FOREST_DEPTHS, SEED)
 
 
 def tree_min_split_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from lendscope.operators.ml.numerics import chi2_sf, gram_statistics
 from lendscope.operators.ml.split import holdout_split
 from lendscope.operators.ml.trees import (
     Variant,
+    forest_predictions,
     grow_local,
     grow_tree,
     predict_variants,
@@ -191,6 +192,19 @@ def test_routing_by_joins_equals_shipped_tree(spark):
     assert shipped == joined and len(shipped) == 150
 
 
+def test_forests_of_every_size_and_depth(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(400, 2))
+    y = (x[:, 0] > 0).astype(int)
+    x[:, 1] = x[:, 0] + 5
+    train, test = design_df(spark, x[:300], y[:300]), design_df(spark, x[300:], y[300:], ids=range(300, 400))
+    rows = forest_predictions(train, test, (3, 10), (1, 2)).collect()
+    assert len({(r["loan_id"], r["n_trees"], r["max_depth"]) for r in rows}) == len(rows) == 400
+    for n, d in ((3, 1), (3, 2), (10, 1), (10, 2)):
+        hits = [r["label"] == r["prediction"] for r in rows if (r["n_trees"], r["max_depth"]) == (n, d)]
+        assert len(hits) == 100 and sum(hits) >= 95
+
+
 def test_hard_label_auc(spark):
     rows = [(1, 1)] * 8 + [(1, 0)] * 2 + [(0, 1)] * 3 + [(0, 0)] * 2
     df = spark.createDataFrame(rows, "label int, prediction int")
