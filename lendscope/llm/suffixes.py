@@ -74,7 +74,8 @@ def _blocks_of(doc_id: int, start: int, data: bytes, step: int | None) -> Iterat
         group = owner if step is None else owner - (owner - np.arange(len(owner))) // step * step
         first = np.flatnonzero(np.r_[True, (group[1:] != group[:-1]) | (owner[1:] != owner[:-1])])
         windows = np.diff(np.r_[first, len(owner)])
-        shared = grams[owner[first]] if step is None else _hashed(part, group[first], group[first] + WIDTH - step + 1)
+        # Smallest grams are small numbers; multiplied, they spread evenly over the shards.
+        shared = grams[owner[first]] * np.uint64(0x9E3779B97F4A7C15) if step is None else _hashed(part, group[first], group[first] + WIDTH - step + 1)
         yield [shared, _hashed(part, first, first + windows + WIDTH - 1),
                np.full(len(first), doc_id, dtype=np.int64), first + k + start, windows]
 
