@@ -24,6 +24,8 @@ STOP_WORDS = (
     "der", "die", "das", "und", "den", "von", "zu", "mit", "sich", "ein", "eine", "ist", "nicht", "auf", "dem",
     "el", "los", "las", "y", "del", "se", "por", "con", "una", "su", "para", "es", "al", "lo", "como",
 )
+#: Signs that may stand around a word without making it another one.
+PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»‹›„“”‟‚‘’‛–—―…·•。、，"
 WINDOW = 5
 
 
@@ -80,7 +82,8 @@ def _measured(docs: DataFrame) -> DataFrame:
             .withColumn("words", F.when(trimmed != "", F.split(trimmed, r"[\x20\x09-\x0D]+")).otherwise(F.array()))
             .withColumn("lines", F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(WHITE_SPACE)) != ""))
             .withColumn("n_words", F.size("words").cast("long"))
-            .withColumn("n_stop_words", F.size(F.filter("words", lambda w: w.isin(*STOP_WORDS))))
+            .withColumn("n_stop_words", F.size(F.filter(
+                "words", lambda w: F.btrim(F.lower(w), F.lit(PUNCTUATION)).isin(*STOP_WORDS))))
             .withColumn("word_chars", F.length(F.array_join("words", "")).cast("long"))
             .withColumn("n_symbols", F.regexp_count(text, F.lit(SYMBOLS)).cast("long"))
             .withColumn("n_calls", F.regexp_count(text, F.lit("[!?]")).cast("long"))

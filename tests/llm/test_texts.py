@@ -46,6 +46,17 @@ def test_quality_verdict(spark):
     assert [r.doc_id for r in quality.keep_good_documents(frame(spark, texts)).collect()] == [0]
 
 
+def test_stop_words_count_in_any_case_and_beside_punctuation(spark):
+    texts = {
+        0: "The boats left Harbour Street early, carrying salt, timber, wool, candles northwards.",
+        1: "THE RIVER RUNS THROUGH THE OLD TOWN AND TURNS TO THE SEA BEFORE NIGHT FALLS.",
+        2: "Boats carried salt, timber, wool, candles northwards (and, sometimes, heavier cargo).",
+        3: "Plusieurs bateaux transportaient sel, bois, laine, bougies, « des » étoffes rares, vin, blé.",
+        4: "Boats carried salt, timber, wool, candles northwards, sometimes heavier cargo, theatre andirons.",
+    }
+    assert {r.doc_id for r in quality.keep_good_documents(frame(spark, texts)).collect()} == {0, 1, 2, 3}
+
+
 def passes_luhn(digits: str) -> bool:
     doubled = [int(c) * (1 + i % 2) for i, c in enumerate(reversed(digits))]
     return sum(v - 9 * (v > 9) for v in doubled) % 10 == 0
