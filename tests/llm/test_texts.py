@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import textwrap
 from collections import Counter
+from pathlib import Path
 
 from lendscope.llm import licenses, pii, quality, suffixes
 
@@ -98,6 +100,29 @@ def test_license_names(spark):
     assert texts[3][found[3].start:found[3].end] == licenses.TEMPLATES[3][1]
 
 
+def test_wrapped_and_reworded_licenses():
+    # Made-up notices of people and tools that don't exist.
+    def commented(text: str) -> str:
+        return "x = 1\n" + "".join(f"# {line}\n" for line in textwrap.wrap(" ".join(text.split()), 50)) + "y = 2\n"
+
+    def named(text: str) -> list[str | None]:
+        return [license for _, _, license, *_ in licenses.find_notices(text)]
+
+    folder = Path(licenses.__file__).parent / "license_texts"
+    full = {name: (folder / f"{name}.txt").read_text() for name in licenses.FULL_TEXTS}
+    for name, text in full.items():
+        assert named(commented(text)) == [name]
+    gnu, apache, mozilla = licenses.HEADERS
+    assert named(commented(gnu)) == ["GPL-3.0-or-later"]
+    assert named(commented(gnu.replace("General", "Lesser General").replace("version 3", "version 2.1"))) == ["LGPL-2.1-or-later"]
+    assert named(commented(apache)) == ["Apache-2.0"] and named(commented(mozilla)) == ["MPL-2.0"]
+    untitled = full["MIT"].split("holders>")[1].replace("AUTHORS OR COPYRIGHT HOLDERS", "PEOPLE OF FOO")
+    assert named("Some words.\n" + untitled + "\n" + full["BSD-2-Clause"]) == ["MIT", "BSD-2-Clause"]
+    assert named("You may use it under the terms of the GNU\nGeneral Public License as published by\nFoo, version 2.") == ["GPL-2.0-only"]
+    assert named("// SPDX-License-Identifier: Apache-2.0 OR MIT\nint x;") == ["Apache-2.0 OR MIT"]
+    assert named("Foo is bar.\nAll rights\nreserved.\nReleased under the MIT License.\nGPLv3 licensed.") == [None, "MIT", "GPL-3.0-only"]
+
+
 def plain_removal(texts: dict[int, str]) -> dict[int, tuple]:
     seen, out = set(), {}
     for doc_id in sorted(texts):
