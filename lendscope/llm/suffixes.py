@@ -236,14 +236,27 @@ def merge_runs(runs: list[Iterator[tuple[int, bytes, tuple[int, int]]]]) -> Iter
 
 
 def _sort_suffixes(borders: list[bytes]):
-    """Sorted, front-coded runs of the suffixes in unsettled spans, cut at the borders."""
+    """Sorted, front-coded runs of the suffixes in unsettled spans, cut at the borders.
+
+    Of equal suffixes a run holds the earliest. The others are repeated for certain; their
+    places come without suffixes, under a negative part, as any task can pass them on.
+    """
     def coded(found: list[np.ndarray], docs: list[np.ndarray], starts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         suffixes, docs, starts = np.concatenate(found), np.concatenate(docs), np.concatenate(starts)
-        order = np.argsort(suffixes.view(f"V{WIDTH}").ravel(), kind="stable")
+        order = np.lexsort((starts, docs))
+        order = order[np.argsort(suffixes[order].view(f"V{WIDTH}").ravel(), kind="stable")]
         suffixes, docs, starts = suffixes[order], docs[order], starts[order]
+        new = np.r_[True, (suffixes[1:] != suffixes[:-1]).any(axis=1)]
+        first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+        later = (docs != docs[first]) | (starts != starts[first])
+        later_docs, later_starts = docs[later], starts[later]
+        suffixes, docs, starts = suffixes[new], docs[new], starts[new]
         cuts = [0, *(_position(suffixes, b) for b in borders), len(suffixes)]
         rows = [(k, *front_coded(suffixes[a:z]), _packed(docs[a:z]), _packed(starts[a:z]))
                 for k, (a, z) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < z]
+        if len(later_docs):
+            part = -1 - int(later_starts.sum() % (len(borders) + 1))
+            rows.append((part, b"", b"", _packed(later_docs), _packed(later_starts)))
         yield pa.RecordBatch.from_arrays(
             [pa.array([r[0] for r in rows], pa.int32()), *(pa.array([r[k] for r in rows], pa.binary()) for k in range(1, 5))],
             ["part", "prefixes", "tails", "docs", "starts"])
@@ -281,6 +294,9 @@ def _position(suffixes: np.ndarray, border: bytes) -> int:
 
 def _merge_suffixes(rows: pd.DataFrame) -> pd.DataFrame:
     """Windows with an equal one at an earlier place."""
+    if rows["part"].iloc[0] < 0:
+        docs, first = (np.concatenate([_unpacked(x) for x in rows[c]]).astype(np.int64) for c in ("docs", "starts"))
+        return pd.DataFrame({"doc_id": docs, "first": first, "last": first + 1, "repeated": True})
     runs = [read_run(*r) for r in rows[["prefixes", "tails", "docs", "starts"]].itertuples(index=False, name=None)]
     later, earliest = [], None
     for common, place in merge_runs(runs):

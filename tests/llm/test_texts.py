@@ -145,6 +145,19 @@ def test_repeated_passages(spark):
         assert {r.doc_id: tuple(r)[1:] for r in rows} == plain_removal(texts)
 
 
+def test_sorted_runs_hold_equal_suffixes_once():
+    import pyarrow as pa
+
+    data = bytes(range(100, 210))
+    excerpts = [{"doc_id": d, "start": 5, "data": data, "first": 5, "last": 16} for d in (9, 3, 7, 3)]
+    rows = pa.Table.from_batches(suffixes._sort_suffixes([])(iter([pa.RecordBatch.from_pylist(excerpts)]))).to_pandas()
+    sent, settled = rows[rows["part"] >= 0], rows[rows["part"] < 0]
+    places = [place for r in sent.itertuples() for *_, place in suffixes.read_run(*r[2:])]
+    assert places == [(3, k) for k in range(5, 16)]
+    found = suffixes._merge_suffixes(settled)
+    assert sorted(zip(found["doc_id"], found["first"], strict=True)) == [(d, k) for d in (7, 9) for k in range(5, 16)]
+
+
 def test_merge_of_front_coded_runs():
     import numpy as np
 
