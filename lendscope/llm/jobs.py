@@ -3,8 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from lendscope.llm import licenses, mixing, ngrams, packing, pii, quality, sharding, simhash, suffixes, vectors
+from pyspark.sql import functions as F
+
+from lendscope.llm import (
+    licenses,
+    mixing,
+    neighbours,
+    ngrams,
+    packing,
+    phrases,
+    pii,
+    quality,
+    ranking,
+    sharding,
+    simhash,
+    suffixes,
+    vectors,
+)
 from lendscope.session import read_table
 
 
@@ -60,3 +75,19 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 100 bytes or more that occur earlier."""
     return suffixes.removal_report(_documents(spark, data_dir))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best documents for each benchmark item, by its terms."""
+    return ranking.rank_documents(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"), top=10)
+
+
+def phrase_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 most closely bound phrases of each language."""
+    return phrases.find_phrases(_documents(spark, data_dir), top=2000)
+
+
+def neighbour_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document placed in training sequences of 2048 tokens, beside documents with the same rare words."""
+    pieces = neighbours.pack_with_neighbours(_documents(spark, data_dir), capacity=2048)
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
