@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,15 +30,27 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 
 
 @contextmanager
-def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
-    """Hand Python workers fewer rows at a time in the tables saved meanwhile, as whole texts are long."""
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, rows)
+def session_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Change a session setting for the tables saved meanwhile."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        spark.conf.set(name, before)
+
+
+def small_batches(spark: SparkSession, rows: int = 1000) -> AbstractContextManager[None]:
+    """Hand Python workers fewer rows at a time in the tables saved meanwhile, as whole texts are long."""
+    return session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+
+
+@contextmanager
+def little_disk(spark: SparkSession) -> Iterator[None]:
+    """Save tables in a denser format meanwhile, and delete the shuffle files of each once it's written."""
+    with (session_setting(spark, "spark.sql.parquet.compression.codec", "zstd"),
+          session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True)):
+        yield
 
 
 def text_or_empty(name: str = "text") -> Column:
