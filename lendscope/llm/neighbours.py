@@ -19,13 +19,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.llm.common import saved, small_batches
-from lendscope.llm.wordids import REMEMBERED, gather, word_ids
+from lendscope.llm.wordids import gather, word_ids
 
 CAPACITY = 2048
 END_ID = 1
 #: Documents in a shard, and the rarest words of a seed that are looked up.
-SHARD_DOCS, SEED_WORDS = 8192, 32
+SHARD_DOCS, SEED_WORDS = 4096, 32
 #: How soon repeats of a word stop counting, and how much long documents are held back.
 K1, B = 1.2, 0.75
 PIECE_SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -41,23 +40,25 @@ class LexicalIndex:
     def __init__(self, words: list[tuple[np.ndarray, np.ndarray]]):
         """`words` holds the distinct words of each document and how often they occur."""
         self.size = len(words)
-        doc = np.repeat(np.arange(self.size), [len(w) for w, _ in words])
-        _, word = np.unique(np.concatenate([w for w, _ in words]), return_inverse=True)
-        times = np.concatenate([n for _, n in words]).astype(np.float64)
-        held = np.bincount(word) if len(word) else np.zeros(0, dtype=np.int64)
-        rare = np.log1p((self.size - held + 0.5) / (held + 0.5))
+        doc = np.repeat(np.arange(self.size, dtype=np.int32), [len(w) for w, _ in words])
+        word = np.unique(np.concatenate([w for w, _ in words]), return_inverse=True)[1].astype(np.int32)
+        times = np.concatenate([n for _, n in words]).astype(np.float32)
+        self.held = np.bincount(word)
+        self.ends = np.cumsum(self.held)
+        rare = np.log1p((self.size - self.held + 0.5) / (self.held + 0.5)).astype(np.float32)
         length = np.bincount(doc, times, minlength=self.size)
-        spread = K1 * (1 - B + B * length / max(1.0, length.mean()))
-        weight = rare[word] * times * (K1 + 1) / (times + spread[doc])
+        spread = (K1 * (1 - B + B * length / max(1.0, length.mean()))).astype(np.float32)
         by_word = np.argsort(word, kind="stable")
-        self.docs, self.weights = doc[by_word], weight[by_word]
-        self.ends = np.cumsum(held)
-        self.held = held
+        self.docs = doc[by_word]
+        self.weights = (rare[word] * times * np.float32(K1 + 1) / (times + spread[doc]))[by_word]
         # The words each document is looked up by: its rarest ones that other documents hold too.
-        shared = np.flatnonzero(held[word] > 1)
-        shared = shared[np.lexsort((word[shared], held[word[shared]], doc[shared]))]
-        first = np.searchsorted(doc[shared], np.arange(self.size + 1))
-        self.queries = [word[shared[a:min(b, a + SEED_WORDS)]] for a, b in zip(first[:-1], first[1:], strict=True)]
+        by_rarity = np.argsort(self.held, kind="stable").astype(np.int32)
+        place = np.empty_like(by_rarity)
+        place[by_rarity] = np.arange(len(place))
+        self.queries = []
+        for found in np.split(place[word], np.cumsum([len(w) for w, _ in words])[:-1]):
+            found = by_rarity[np.sort(found)]
+            self.queries.append(found[self.held[found] > 1][:SEED_WORDS])
 
     def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
         """Unused documents that share words with the seed, best first; equal scores in order of the shard."""
@@ -71,6 +72,12 @@ class LexicalIndex:
         return found[np.argsort(-scores[found], kind="stable")]
 
 
+def _counted(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct words and how often each occurs."""
+    distinct, times = np.unique(words, return_counts=True)
+    return distinct, times.astype(np.int32)
+
+
 def neighbour_order(lengths: np.ndarray, index: LexicalIndex, capacity: int) -> list[int]:
     """The order in which documents follow each other, so that each sequence holds a seed and its neighbours."""
     unused = np.ones(len(lengths), dtype=bool)
@@ -141,14 +148,12 @@ def _packed(path: str, capacity: int, shard_docs: int):
                         yield _pieces([doc_id], np.array([0]), np.array([len(ids)]), [ids[:full]], ends, next_sequence)
                         next_sequence += len(ends)
                     if full < len(ids):
-                        shard.append((doc_id, full, len(ids), ids[full:], np.unique(terms, return_counts=True)))
+                        shard.append((doc_id, full, len(ids), ids[full:], _counted(terms)))
             if len(shard) >= shard_docs:
                 pieces = pack()
                 yield pieces
                 next_sequence = pieces.column("sequence_id")[-1].as_py() + 1
                 shard = []
-                if len(encoder.words) > REMEMBERED:
-                    encoder.forget()
         if shard:
             yield pack()
 
@@ -172,6 +177,4 @@ def pack_with_neighbours(docs: DataFrame, tokenizer: str | None = None, capacity
     if capacity & (capacity - 1):
         raise ValueError("capacity has to be a power of two")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.expr("CAST(COALESCE(text, '') AS BINARY)").alias("text"))
-    with small_batches(docs.sparkSession):
-        return saved(texts.mapInArrow(_packed(tokenizer or default_tokenizer(), capacity, shard_docs), PIECE_SCHEMA),
-                     "neighbour-sequences")
+    return texts.mapInArrow(_packed(tokenizer or default_tokenizer(), capacity, shard_docs), PIECE_SCHEMA)

@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 from functools import lru_cache
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 from tokenizers import Tokenizer
+from xxhash import xxh64_intdigest
 
 #: Words that a worker remembers; beyond it, it forgets all and starts again.
 REMEMBERED = 800_000
@@ -33,6 +34,24 @@ def gather(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarra
     return flat[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)]
 
 
+class Runs:
+    """Numbered runs of ids in one array."""
+
+    def __init__(self):
+        self.flat, self.sizes, self.starts = np.zeros(0, dtype="<u4"), *np.zeros((2, 0), dtype=np.int64)
+
+    def add(self, ids: np.ndarray, sizes: np.ndarray, order: np.ndarray | None = None) -> None:
+        """Add runs of these sizes that lie end to end in `ids`; `order` gives them other numbers than their order there."""
+        starts = np.cumsum(sizes) - sizes + len(self.flat)
+        if order is not None:
+            starts[order], sizes[order] = starts.copy(), sizes.copy()
+        self.flat = np.append(self.flat, ids)
+        self.sizes, self.starts = np.append(self.sizes, sizes), np.append(self.starts, starts)
+
+    def take(self, numbers: np.ndarray) -> np.ndarray:
+        return gather(self.flat, self.starts[numbers], self.sizes[numbers])
+
+
 class WordIds:
     """Ids of texts whose tokenizer starts anew at white space and marks the last token of a word by `</w>`.
 
@@ -50,51 +69,56 @@ class WordIds:
 
     def forget(self) -> None:
         self.words, self.stems = numbering(), numbering()
-        self.stem_ids: list[np.ndarray] = []
-        self.flat, self.sizes, self.term = (np.zeros(0, dtype=t) for t in ("<u4", np.int64, np.int64))
-
-    def _encode(self, stems: list[str]) -> list[np.ndarray]:
-        """Ids of each stem; stems of letters only are encoded together and cut apart at word ends."""
-        plain = [s for s in stems if s.isalpha()]
-        found = {}
-        for k in range(0, len(plain), 256):
-            block = plain[k:k + 256]
-            ids = np.array(self.tokenizer.encode(" ".join(block), add_special_tokens=False).ids, dtype="<u4")
-            cuts = np.flatnonzero(self.last[ids]) + 1
-            if len(cuts) == len(block):
-                found.update(zip(block, np.split(ids, cuts[:-1]), strict=True))
-        rest = [s for s in stems if s not in found]
-        for s, encoded in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
-            found[s] = np.array(encoded.ids, dtype="<u4")
-        return [found[s] for s in stems]
+        self.stem_ids, self.word_ids = Runs(), Runs()
+        self.terms, self.stem_of = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+
+    def _encode(self, stems: list[str]) -> None:
+        """Keep the ids of new stems; those of letters only are encoded together and cut apart at word ends."""
+        order, ids, sizes = [], [], []
+        rest = [k for k, s in enumerate(stems) if not s.isalpha()]
+        plain = [k for k, s in enumerate(stems) if s.isalpha()]
+        for a in range(0, len(plain), 256):
+            block = plain[a:a + 256]
+            joined = np.array(self.tokenizer.encode(" ".join([stems[k] for k in block]), add_special_tokens=False).ids, dtype="<u4")
+            ends = np.flatnonzero(self.last[joined]) + 1
+            if len(ends) == len(block):
+                order += block
+                ids.append(joined)
+                sizes.append(np.diff(ends, prepend=0))
+            else:
+                rest += block
+        order += rest
+        alone = [e.ids for e in self.tokenizer.encode_batch_fast([stems[k] for k in rest], add_special_tokens=False)]
+        ids.append(np.array(list(chain.from_iterable(alone)), dtype="<u4"))
+        sizes.append(np.fromiter(map(len, alone), dtype=np.int64, count=len(alone)))
+        self.stem_ids.add(np.concatenate(ids), np.concatenate(sizes), np.array(order, dtype=np.int64))
 
     def _learn(self, words: list[bytes]) -> None:
-        known, parts = len(self.stems), []
+        known = len(self.stems)
+        self.stems[b""]
+        parts = []
         for word in words:
             stem = word.rstrip(MARKS)
             if not stem[-1:].isalnum() or b"<|" in word:  # the marks belong to a longer token, or it may be a special one
                 stem = word
-            parts.append((self.stems[stem if b"<|" in word else stem.lower()],
-                          self.stems[word[len(stem):]] if len(stem) < len(word) else -1))
-        self.stem_ids += self._encode([s.decode("utf-8", "replace") for s in newest(self.stems, len(self.stems) - known)])
-        nothing = np.zeros(0, dtype="<u4")
-        ids = [part for stem, marks in parts
-               for part in (self.stem_ids[stem], self.stem_ids[marks] if marks >= 0 else nothing)]
-        sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)).reshape(-1, 2).sum(axis=1)
-        self.flat = np.concatenate([self.flat, *ids])
-        self.sizes = np.concatenate([self.sizes, sizes])
-        self.term = np.concatenate([self.term, np.array([stem for stem, _ in parts], dtype=np.int64)])
-        self.starts = np.cumsum(self.sizes) - self.sizes
+            parts += (self.stems[stem if b"<|" in word else stem.lower()], self.stems[word[len(stem):]])
+        new = newest(self.stems, len(self.stems) - known)
+        self._encode([s.decode("utf-8", "replace") for s in new])
+        self.terms = np.append(self.terms, np.fromiter(map(xxh64_intdigest, new), dtype=np.uint64, count=len(new)))
+        parts = np.array(parts, dtype=np.int64)
+        self.word_ids.add(self.stem_ids.take(parts), self.stem_ids.sizes[parts].reshape(-1, 2).sum(axis=1))
+        self.stem_of = np.append(self.stem_of, parts[::2])
 
     def encode(self, texts: list[bytes]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """Ids and term numbers of each text. Term numbers hold until `forget` is called."""
+        """Ids of each text, and a number for the stem of each of its words."""
+        if len(self.words) > REMEMBERED:
+            self.forget()
         known = len(self.words)
         numbers = [np.fromiter(map(self.words.__getitem__, t.split()), dtype=np.int64) for t in texts]
         if len(self.words) > known:
             self._learn(newest(self.words, len(self.words) - known))
-        if not len(self.words):
-            return [np.zeros(0, dtype="<u4") for _ in texts], numbers
-        return [gather(self.flat, self.starts[n], self.sizes[n]) for n in numbers], [self.term[n] for n in numbers]
+        return ([self.word_ids.take(n) for n in numbers],
+                [self.terms[self.stem_of[n]] if len(n) else np.zeros(0, dtype=np.uint64) for n in numbers])
 
 
 @lru_cache(maxsize=1)
