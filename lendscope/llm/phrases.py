@@ -22,10 +22,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendscope.llm.common import rank_in_groups, saved, small_batches
+from lendscope.llm.common import little_disk, rank_in_groups, saved, small_batches
 
 #: Words in a block; a longer document makes a longer block.
-BLOCK_WORDS = 500_000
+BLOCK_WORDS = 1_000_000
 #: Numbers on each side of a tile, and how many tiles on each side can be dense.
 TILE, HEAD_TILES = 256, 16
 #: A tile is dense when a block holds more pairs of it than this part of its cells.
@@ -166,13 +166,13 @@ def _numbered(blocks: DataFrame, keys: list[str], least: int, name: str) -> Data
     return ranked.select(*keys, "f", (F.col("rank") + shift).cast("long").alias("id"))
 
 
-def _paired(blocks: DataFrame, numbered: DataFrame, keys: list[str], name: str) -> DataFrame:
+def _paired(blocks: DataFrame, numbered: DataFrame, keys: list[str]) -> DataFrame:
     """The next blocks: neighbours among the numbered symbols, as symbols of their own."""
     known = (blocks.where("codes IS NULL").join(numbered, keys)
              .select("block", "symbol", "id", F.lit(None).cast("binary").alias("codes")))
     sequences = blocks.where("codes IS NOT NULL").select("block", "symbol", F.lit(None).cast("long").alias("id"), "codes")
     together = known.union(sequences).repartition("block").sortWithinPartitions("block", F.col("codes").isNotNull())
-    return saved(together.mapInArrow(_pair_blocks, BLOCK_SCHEMA.format(keys="left long, right long")), name)
+    return together.mapInArrow(_pair_blocks, BLOCK_SCHEMA.format(keys="left long, right long"))
 
 
 def _cut(first: str, rest: str, place: int):
@@ -194,14 +194,19 @@ def find_phrases(docs: DataFrame, top: int = 2000, least: int = 10, absorbed: in
     Null texts are empty, and a null lang is `und`. Repeated documents count each time.
     Further columns are ignored; an empty table gives no rows.
     """
+    with little_disk(docs.sparkSession):
+        return _top_phrases(docs, top, least, absorbed)
+
+
+def _top_phrases(docs: DataFrame, top: int, least: int, absorbed: int) -> DataFrame:
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"),
                         F.expr("CAST(COALESCE(text, '') AS BINARY)").alias("text"))
     with small_batches(docs.sparkSession):
         blocks = saved(texts.mapInArrow(_word_blocks, BLOCK_SCHEMA.format(keys="lang string, word string")), "word-blocks")
     words = _numbered(blocks, ["lang", "word"], least, "words")
-    pair_blocks = _paired(blocks, words, ["lang", "word"], "pair-blocks")
+    pair_blocks = saved(_paired(blocks, words, ["lang", "word"]), "pair-blocks")
     pairs = _numbered(pair_blocks, ["left", "right"], least, "pairs")
-    triples = saved(_paired(pair_blocks, pairs, ["left", "right"], "triple-blocks").where("codes IS NULL")
+    triples = saved(_paired(pair_blocks, pairs, ["left", "right"]).where("codes IS NULL")
                     .groupBy("left", "right").agg(F.sum("n").alias("a")).where(F.col("a") >= least), "triples")
 
     def word(name: str) -> DataFrame:
@@ -224,6 +229,7 @@ def find_phrases(docs: DataFrame, top: int = 2000, least: int = 10, absorbed: in
                       F.least(_cut("left_f", "right_a", 1), _cut("left_a", "right_f", 2)).alias("cut")))
     sizes = blocks.where("codes IS NULL").groupBy("lang").agg(F.sum("n").alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    return (twos.union(threes).withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
-            .join(sizes, "lang")
-            .select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", F.col("cut.score").cast("long").alias("score")))
+    ranked = (twos.union(threes).withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
+              .join(sizes, "lang")
+              .select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", F.col("cut.score").cast("long").alias("score")))
+    return saved(ranked, "phrases")
