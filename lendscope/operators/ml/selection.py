@@ -17,13 +17,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendscope.operators.ml.forests import forest_predictions
 from lendscope.operators.ml.linear import logistic_predictions, svc_predictions
 from lendscope.operators.ml.metrics import hard_label_auc
 from lendscope.operators.ml.neighbors import KS, knn_predictions
 from lendscope.operators.ml.split import holdout_split
 from lendscope.operators.ml.trees import (
     Variant,
-    forest_predictions,
     grow_tree,
     predict_variants,
     variant_reports,

@@ -1,7 +1,5 @@
-"""Exact Gini classification trees of any depth, and random forests.
+"""Exact Gini classification trees of any depth.
 
-Trees
------
 MLlib's trees bin thresholds and stop at depth 30, and have no minimum split
 size, so exact trees are grown here:
 
@@ -22,28 +20,21 @@ split at all does. So one tree grown with the loosest limits serves every
 candidate: the tree for minimum size m (or depth cap d) is the grown tree with
 every node below m rows (or at depth d) turned into a leaf. Test rows are routed
 once and every candidate's prediction is read off the same path.
-
-Forests use MLlib's `RandomForestClassifier` (bootstrap, Gini, a random subset of
-floor(sqrt(p)) features per split, mean of per-tree class shares).
 """
 
 from __future__ import annotations
 
 import logging
-import math
-import uuid
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendscope.operators.ml.linear import predictor_vectors
 from lendscope.operators.ml.numerics import features_matrix
-from lendscope.session import checkpoint_root, ensure_checkpoint_dir
+from lendscope.session import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
 
@@ -392,66 +383,3 @@ def _predict_by_joins(tree: GrownTree, te: DataFrame, variants: list[Variant]) -
     return paths.select("loan_id", "label", F.explode(F.array(*preds)).alias("e")).select(
         "loan_id", F.col("e.variant").alias("variant"), "label",
         F.col("e.prediction").alias("prediction"))
-
-
-def _forest_nodes(model) -> pd.DataFrame:
-    """The nodes of a fitted forest, read back from its saved form, in order of tree and node.
-
-    Children are positions in the table; a leaf is its own child. The table holds at most
-    2 ** (depth + 1) rows for each tree.
-    """
-    spark = SparkSession.getActiveSession()
-    path = f"{checkpoint_root(spark)}/lendscope-models/forest.{uuid.uuid4().hex}"
-    model.save(path)
-    saved = spark.read.parquet(f"{path}/data").select(
-        F.col("treeID").alias("tree"), "nodeData.id", "nodeData.leftChild", "nodeData.rightChild",
-        F.col("nodeData.split.featureIndex").alias("feature"),
-        F.get("nodeData.split.leftCategoriesOrThreshold", F.lit(0)).alias("threshold"),
-        (F.get("nodeData.impurityStats", F.lit(1))
-         / F.aggregate("nodeData.impurityStats", F.lit(0.0), lambda a, v: a + v)).alias("share"))
-    nodes = saved.toPandas().sort_values(["tree", "id"], ignore_index=True)
-    first = nodes.groupby("tree")["id"].transform("size").groupby(nodes["tree"]).first().cumsum().shift(fill_value=0)
-    start, leaf = nodes["tree"].map(first), nodes["leftChild"] < 0
-    for side in ("leftChild", "rightChild"):
-        nodes[side] = np.where(leaf, nodes.index, start + nodes[side])
-    nodes["feature"] = nodes["feature"].where(~leaf, 0)
-    return nodes
-
-
-def forest_predictions(train: DataFrame, test: DataFrame, sizes: tuple[int, ...],
-                       depths: tuple[int, ...], seed: int = 42, max_bins: int = 32) -> DataFrame:
-    """Forest votes: (loan_id, n_trees, max_depth, label, prediction) per test row, size and depth.
-
-    One MLlib forest of the largest size and depth is fitted. Its trees are grown
-    independently and from the top, so its first n trees, read down to depth d, are a
-    forest of n trees of depth d. The class with the larger mean share of the leaves wins.
-    """
-    tr = predictor_vectors(train).withColumn("fv", array_to_vector("x"))
-    p = len(tr.select("x").first()[0])
-    rf = RandomForestClassifier(featuresCol="fv", labelCol="label", numTrees=max(sizes),
-                                maxDepth=max(depths), impurity="gini", bootstrap=True,
-                                subsamplingRate=1.0, maxBins=max_bins,
-                                featureSubsetStrategy=str(max(1, math.isqrt(p))), seed=seed)
-    nodes = _forest_nodes(rf.fit(tr))
-    feature, threshold, share, left, right = (
-        nodes[c].to_numpy(kind) for c, kind in (("feature", np.int64), ("threshold", np.float64), ("share", np.float64),
-                                                ("leftChild", np.int64), ("rightChild", np.int64)))
-    roots = np.flatnonzero(nodes["id"] == 0)
-
-    def vote(batches):
-        for pdf in batches:
-            x = features_matrix(pdf["x"])
-            rows, total = np.arange(len(x)), {d: np.zeros(len(x)) for d in depths}
-            for trees, root in enumerate(roots, 1):
-                at = np.full(len(x), root)
-                for depth in range(max(depths) + 1):
-                    if depth in total:
-                        total[depth] += share[at]
-                    at = np.where(x[rows, feature[at]] <= threshold[at], left[at], right[at])
-                if trees in sizes:
-                    for d in depths:
-                        yield pd.DataFrame({"loan_id": pdf["loan_id"], "n_trees": trees, "max_depth": d,
-                                            "label": pdf["label"], "prediction": (2 * total[d] > trees).astype(int)})
-
-    te = predictor_vectors(test).select("loan_id", F.col("label").cast("int").alias("label"), "x")
-    return te.mapInPandas(vote, "loan_id long, n_trees int, max_depth int, label int, prediction int")

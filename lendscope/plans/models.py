@@ -22,12 +22,12 @@ from lendscope.operators.ml.inference import (
     fit_logit,
     fit_stats_table,
 )
+from lendscope.operators.ml.forests import forest_predictions
 from lendscope.operators.ml.linear import logistic_predictions, svc_predictions
 from lendscope.operators.ml.neighbors import approx_knn_predictions, knn_predictions
 from lendscope.operators.ml.split import holdout_split as draw_split
 from lendscope.operators.ml.trees import (
     Variant,
-    forest_predictions,
     grow_tree,
     predict_variants,
     variant_reports,

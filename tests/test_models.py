@@ -7,15 +7,16 @@ import pytest
 
 from lendscope.operators.ml import selection as SEL
 from lendscope.operators.ml.design import Design, degenerate_columns
+from lendscope.operators.ml.forests import forest_predictions, grow_forest, times_drawn
 from lendscope.operators.ml.inference import fit_logit
 from lendscope.operators.ml.linear import fit_linear
 from lendscope.operators.ml.metrics import hard_label_auc
+from lendscope.operators.ml import neighbors
 from lendscope.operators.ml.neighbors import approx_knn_predictions, knn_predictions
 from lendscope.operators.ml.numerics import chi2_sf, gram_statistics
 from lendscope.operators.ml.split import holdout_split
 from lendscope.operators.ml.trees import (
     Variant,
-    forest_predictions,
     grow_local,
     grow_tree,
     predict_variants,
@@ -205,6 +206,50 @@ def test_forests_of_every_size_and_depth(spark):
         assert len(hits) == 100 and sum(hits) >= 95
 
 
+def test_leaves_with_the_same_majority_stay_apart(spark):
+    x = np.array([[i % 2] for i in range(2000)], dtype=float)
+    y = np.array([i // 2 % 10 < (9 if i % 2 else 6) for i in range(2000)], dtype=int)  # repaid: 90% and 60%
+    rows = design_df(spark, x, y).selectExpr("loan_id", "label", "slice(features, 2, 1) AS x")
+    forest = grow_forest(rows, trees=8, depth=1)
+    assert len(forest.share) == 24
+    assert forest.share[forest.left[:8]] == pytest.approx(0.6, abs=0.06)
+    assert forest.share[forest.right[:8]] == pytest.approx(0.9, abs=0.06)
+
+
+def test_bootstrap_draws(spark):
+    ids = np.arange(100_000)
+    times = times_drawn(ids, 3, 42)
+    assert times.mean() == pytest.approx(1, abs=0.02) and (times == 0).mean() == pytest.approx(np.exp(-1), abs=0.01)
+    assert (times == times_drawn(ids, 3, 42)).all() and (times != times_drawn(ids, 4, 42)).mean() > 0.5
+
+
+def test_exact_neighbours_visit_few_blocks(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    x = np.round(np.column_stack([rng.lognormal(9, 1, 4000), rng.normal(0, 2000, 4000), rng.integers(0, 2, 4000)]), -1)
+    x[:1300] = x[0]  # a third of all rows are equal
+    y = rng.integers(0, 2, 4000)
+    train, test = design_df(spark, x[:3800], y[:3800]), design_df(spark, x[3800:], y[3800:], ids=range(3800, 4000))
+    monkeypatch.setattr(neighbors, "BLOCK_ROWS", 100)
+    got = {(r["loan_id"], r["k"]): r["prediction"] for r in knn_predictions(train, test, (1, 5, 20), block_rows=60).collect()}
+    want = _brute_knn(x[:3800], y[:3800], np.arange(3800), x[3800:], (1, 5, 20))
+    assert got == {(i + 3800, k): p for (i, k), p in want.items()}
+    _, reached = neighbors.reached_blocks(neighbors._rows(train), neighbors._rows(test), 20, 60)
+    assert reached.count() < 200 * 15  # of 64 blocks
+
+
+def test_approximate_neighbours_over_many_blocks(spark):
+    rng = np.random.default_rng(9)
+    x = np.column_stack([rng.lognormal(9, 1, 7000), rng.normal(0, 2000, 7000), rng.normal(size=(7000, 5))])
+    y = (np.sin(np.log(x[:, 0]) * 3) + x[:, 1] / 2000 > 0).astype(int)
+    train, test = design_df(spark, x[:6600], y[:6600]), design_df(spark, x[6600:], y[6600:], ids=range(6600, 7000))
+    exact, near = ({(r["loan_id"], r["k"]): r["prediction"] for r in search(train, test, block_rows=130).collect()}
+                   for search in (knn_predictions, approx_knn_predictions))
+    assert exact.keys() == near.keys()
+    for k in neighbors.KS:
+        same = [exact[key] == near[key] for key in exact if key[1] == k]
+        assert len(same) == 400 and np.mean(same) >= 0.95
+
+
 def test_hard_label_auc(spark):
     rows = [(1, 1)] * 8 + [(1, 0)] * 2 + [(0, 1)] * 3 + [(0, 0)] * 2
     df = spark.createDataFrame(rows, "label int, prediction int")
