@@ -28,6 +28,7 @@ PANEL_STOP = _dt.date(2016, 5, 1)
 # Loan statuses of finished loans; the first is the repaid (positive) class.
 PAID_STATUS = "Fully Paid"
 FINISHED_STATUSES = ("Fully Paid", "Charged Off")
+OPEN_STATUSES = ("Current", "In Grace Period", "Late (16-30 days)", "Late (31-120 days)", "Default")
 
 # Text that marks a header line of a daily news file, wherever it appears.
 NEWS_HEADER_MARKER = "DATE\tNUMARTS\t"

@@ -48,7 +48,11 @@ def loan_features(typed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     len_cr_history: days of credit history at issue; lfrac_inc and ifrac_inc:
     loan and instalment over annual income, NULL when income is NULL or 0.
     """
-    f = finished_loans(typed)
+    return borrower_features(finished_loans(typed), extra)
+
+
+def borrower_features(typed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The columns of `loan_features` for loans of any status."""
     derived = {
         "paid": paid_label("loan_status"),
         "len_title": F.length("title").cast("int"),
@@ -57,7 +61,7 @@ def loan_features(typed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
         "ifrac_inc": safe_divide("installment", "annual_inc"),
     }
     cols = [derived[c].alias(c) if c in derived else F.col(c) for c in CLEAN_LOAN_COLUMNS]
-    return f.select(*extra, *cols)
+    return typed.select(*extra, *cols)
 
 
 def checked_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

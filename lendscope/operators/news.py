@@ -74,16 +74,18 @@ def day_state_grid(days: DataFrame, states=STATES) -> DataFrame:
 
 
 def daily_state_tone(news_lines: DataFrame, states=STATES, start: dt.date = NEWS_START,
-                     stop: dt.date = NEWS_STOP, paired: bool = False) -> DataFrame:
+                     stop: dt.date = NEWS_STOP, paired: bool = False, files: DataFrame | None = None) -> DataFrame:
     """Mean tone per (file day, state), every state listed for every day with a file.
 
+    `files` names the files if some may have no lines; by default they come from the lines.
+
     Records are reduced to one row per (day, state) before the join, so both join
     sides are bounded by days x states of the study range and the join runs as a
     broadcast hash join; no record is shuffled for it.
     """
     assigned = assign_states(study_records(news_lines, start, stop), states, paired)
     tone = assigned.groupBy("date", "state").agg(stable_round(F.avg("tone")).alias("tone"))
-    grid = day_state_grid(news_file_days(news_lines, start, stop), states)
+    grid = day_state_grid(news_file_days(news_lines if files is None else files, start, stop), states)
     return grid.join(tone, ["date", "state"], "left").select("date", "state", "tone")
 
 

@@ -10,14 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendscope.config import NEWS_START, NEWS_STOP
 from lendscope.operators import loans as L
 from lendscope.operators import news as N
 from lendscope.operators import timeseries as TS
+from lendscope.operators.survival import charge_off_shares
 from lendscope.session import read_table, stage_path
 from lendscope.sources import econ as E
-from lendscope.sources.loans import TYPED_LOAN_COLUMNS, typed_loans
-from lendscope.sources.news import news_quarantine, news_records
-from lendscope.sources.stages import materialize_stage
+from lendscope.sources.loans import TYPED_LOAN_COLUMNS, read_loan_csv, typed_loans
+from lendscope.sources.news import daily_files, news_quarantine, news_records, read_daily_lines
+from lendscope.sources.stages import materialize_stage, write_report
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -59,6 +61,18 @@ def news_daily_tone(spark: SparkSession, data_dir: str, refresh: bool = False) -
         "date", "state", "tone")
 
 
+def news_tone_from_files(spark: SparkSession, files_dir: str) -> DataFrame:
+    """Mean tone per (file day, state) straight from a folder of daily news files.
+
+    Days of the study range without a file have no rows; they are saved as a report.
+    """
+    files = daily_files(spark, files_dir)
+    missing = N.missing_news_days(spark, files).select("day_key").orderBy("day_key").collect()  # days of the range at most
+    write_report(spark, "news_days_without_file", [tuple(r) for r in missing], "day_key string")
+    lines = read_daily_lines(spark, files_dir, NEWS_START, NEWS_STOP)
+    return N.daily_state_tone(lines, files=files)
+
+
 def news_daily_tone_map(spark: SparkSession, data_dir: str, refresh: bool = False) -> DataFrame:
     """Daily tone in the saved-stage map form, one row per day, saved as a stage."""
     path = stage_path(spark, "daily_tone_map", data_dir)
@@ -215,6 +229,17 @@ def tone_outcome_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.tone_outcome_correlation(state_month_loan_outcomes(spark, data_dir))
 
 
+def clean_loans_from_files(spark: SparkSession, files_dir: str) -> DataFrame:
+    """Clean finished loans straight from a folder of cohort CSV files."""
+    listings = read_loan_csv(spark, files_dir)
+    return L.loan_features(typed_loans(listings), extra=("source_file",)).drop("loan_id")
+
+
+def charge_off_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of loans charged off and repaid by each month after issue, per term and grade."""
+    return charge_off_shares(_typed(spark, data_dir))
+
+
 # --- economic series ---------------------------------------------------------------
 
 def macro_panel(spark: SparkSession, data_dir: str) -> DataFrame:

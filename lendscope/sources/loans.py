@@ -22,44 +22,44 @@ from lendscope.config import (
 from lendscope.functions.dates import parse_month_text
 from lendscope.functions.numbers import is_ascii_digits, parse_decimal, parse_percent
 
+#: Columns that a cohort file may have.
+MAX_COLUMNS = 255
+
 TYPED_LOAN_COLUMNS = (
     ("loan_id", "source_file", "id", "member_id")
     + LOAN_NUMBER_COLUMNS + LOAN_PERCENT_COLUMNS + LOAN_MONTH_COLUMNS + LOAN_TEXT_COLUMNS
 )
 
 
-def read_loan_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Read raw cohort CSV files whose header sits on line 2, after a preamble.
+def read_loan_csv(spark: SparkSession, paths: list[str] | str, max_columns: int = MAX_COLUMNS) -> DataFrame:
+    """Read raw cohort CSV files, or a folder of them, whose header follows a preamble.
+
+    All files are read as one table of quoted multi-line CSV. The first record of a file
+    that names both `id` and `loan_status` is its header, and tells where each column is in
+    that file, so files may order their columns differently or lack some, which are
+    NULL there. Values stay text as given; empty fields, quoted or not, are NULL. Every row
+    gets a `loan_id` of its own for this read; save the rows to keep the ids. Preamble and
+    footer rows remain and are quarantined by `typed_loans`.
 
-    Each file's column names come from its line 2; files with the same header are
-    read together as quoted multi-line CSV with every column as text, and groups
-    are stacked by column name (a column absent from a cohort is NULL there). Every
-    row gets a `loan_id` of its own for this read; save the rows to keep the ids.
-    Non-listing rows (preamble, header, footers) remain and are quarantined by
-    `typed_loans`. Only two lines per file are read on the driver.
+    Only column names reach the driver. A file wider than `max_columns` fails the read.
     """
-    by_header: dict[tuple[str, ...], list[str]] = {}
-    for p in paths:
-        head = spark.read.text(p).limit(2).collect()
-        if len(head) < 2:
-            continue
-        header = next(iter(
-            spark.read.csv(spark.sparkContext.parallelize([head[1][0]]), header=False)
-            .collect()))
-        names = tuple(str(h) for h in header)
-        by_header.setdefault(names, []).append(p)
-    frames = []
-    for names, files in by_header.items():
-        schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-        df = (spark.read.schema(schema)
-              .option("multiLine", "true").option("escape", '"').option("quote", '"')
-              .option("mode", "PERMISSIVE").csv(files)
-              .withColumn("source_file", F.col("_metadata.file_name")))
-        df = df.where(~((F.col(names[0]) == names[0]) & (F.col(names[-1]) == names[-1])))
-        frames.append(df)
-    if not frames:
+    schema = T.StructType([T.StructField(f"c{k}", T.StringType()) for k in range(max_columns + 1)])
+    raw = (spark.read.schema(schema).option("multiLine", "true").option("escape", '"').option("quote", '"').csv(paths)
+           .select(F.array(*schema.names).alias("fields"), F.col("_metadata.file_path").alias("file"),
+                   F.col("_metadata.file_name").alias("source_file"), F.monotonically_increasing_id().alias("loan_id")))
+    is_header = F.array_contains("fields", "id") & F.array_contains("fields", "loan_status")
+    headers = raw.where(is_header).groupBy("file").agg(F.min_by("fields", "loan_id").alias("header")).persist()
+    found = headers.select("file", F.explode("header").alias("name"), F.col("header")[max_columns].alias("beyond")).where(
+        "name IS NOT NULL").groupBy("name").agg(F.max("beyond").alias("beyond")).collect()
+    if not found:
         raise ValueError("no readable cohort files")
-    return union_by_name(frames).withColumn("loan_id", F.monotonically_increasing_id())
+    if any(r["beyond"] is not None for r in found):
+        raise ValueError(f"a cohort file has more than {max_columns} columns")
+    value = "nullif(get(fields, CAST(array_position(header, {0}) AS INT) - 1), '')"
+    names = sorted(r["name"] for r in found)
+    quoted = ["'" + n.replace("\\", "\\\\").replace("'", "\\'") + "'" for n in names]
+    rows = raw.where(~F.coalesce(is_header, F.lit(False))).join(headers, "file")
+    return rows.select("loan_id", "source_file", *[F.expr(value.format(q)).alias(n) for q, n in zip(quoted, names, strict=True)])
 
 
 def union_by_name(frames: list[DataFrame]) -> DataFrame:
@@ -90,7 +90,10 @@ def typed_loans(listings: DataFrame, strict: bool = False) -> DataFrame:
     first `%`. Months: `Mon-yyyy` as the month's first day. Other text passes
     through exactly. Listings written twice stay twice. With `strict=True` a
     non-NULL value that does not parse fails the job instead of becoming NULL.
+    Columns that the listings lack are NULL.
     """
+    absent = [c for c in ("member_id", *[c for c, _ in field_rules()], *LOAN_TEXT_COLUMNS) if c not in listings.columns]
+    listings = listings.withColumns({c: F.lit(None).cast("string") for c in absent})
     cols = [
         F.col("loan_id").cast("bigint").alias("loan_id"),
         F.col("source_file"),

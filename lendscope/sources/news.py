@@ -27,11 +27,17 @@ def read_daily_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     One `read.text` over all paths: Spark splits the files across tasks, and the
     day comes from each file's name through the hidden `_metadata` column.
     """
-    df = spark.read.text(paths)
+    df = spark.read.text(paths, lineSep="\n")  # a lone carriage return is part of a line
     return df.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"),
                      F.monotonically_increasing_id().alias("line_id"))
 
 
+def daily_files(spark: SparkSession, directory: str) -> DataFrame:
+    """Names of the daily files of a folder, empty ones included; no content is read."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gkg.csv").load(directory)
+    return files.select(F.element_at(F.split("path", "/"), -1).alias("file_name"), F.lit("").alias("line"))
+
+
 def read_daily_lines(spark: SparkSession, directory: str, start: dt.date,
                      stop: dt.date) -> DataFrame:
     """Lines of the daily files of `directory` for an inclusive day range.
