@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.config import FINISHED_STATUSES, PAID_STATUS, STATES
+from lendscope.config import FINISHED_STATUSES, OPEN_STATUSES, PAID_STATUS, STATES
 from lendscope.functions.dates import month_key
 from lendscope.functions.numbers import is_ascii_digits, safe_divide, stable_round
 from lendscope.operators.timeseries import PANEL_COLUMNS
@@ -92,17 +92,23 @@ def join_tone_full(loans: DataFrame, monthly_tone: DataFrame) -> DataFrame:
     return matched.select(*cols).unionByName(unmatched, allowMissingColumns=True).select(*cols)
 
 
-def join_macro(loans: DataFrame, panel: DataFrame) -> DataFrame:
-    """Inner join to the macro panel on issue month and state, plus `ratio`.
+def join_macro(loans: DataFrame, panel: DataFrame, how: str = "inner") -> DataFrame:
+    """Join to the macro panel on issue month and state, plus `ratio`.
 
     ratio = annual_inc / inc_L2, NULL when either is NULL or inc_L2 is 0.
     """
     p = checked_broadcast(panel.withColumnRenamed("state", "addr_state")
                           .withColumnRenamed("date", "issue_d"))
-    j = loans.join(p, ["issue_d", "addr_state"], "inner")
+    j = loans.join(p, ["issue_d", "addr_state"], how)
     return j.withColumn("ratio", safe_divide("annual_inc", "inc_L2"))
 
 
+def open_loans(typed: DataFrame, panel: DataFrame) -> DataFrame:
+    """Loans in progress with the columns of the model frame; those without a panel row keep NULLs there."""
+    loans = borrower_features(typed.where(F.col("loan_status").isin(*OPEN_STATUSES)), extra=("loan_status",)).drop("paid")
+    return join_macro(loans, panel, "left")
+
+
 def model_frame(clean: DataFrame, panel: DataFrame) -> DataFrame:
     return join_macro(clean, panel).select(*MODEL_FRAME_COLUMNS)
 

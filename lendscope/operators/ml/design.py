@@ -11,10 +11,12 @@ scan; only the distinct levels of the two categorical columns reach the driver.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.config import CATEGORICAL_PREDICTORS, FORMULA_PREDICTORS, LABEL, TONE_PREDICTOR
@@ -30,6 +32,7 @@ class Design:
     frame: DataFrame
     names: list[str]
     rows_in: int | None = None
+    levels: dict[str, list[str]] = field(default_factory=dict)
 
     @property
     def width(self) -> int:
@@ -61,21 +64,24 @@ def build_design(frame: DataFrame, preds: list[str], id_col: str = "loan_id",
                  label: str = LABEL) -> Design:
     """Design rows (id, label double, features array<double>) and column names."""
     rows = complete_rows(frame, preds, label)
-    cats = [c for c in preds if c in CATEGORICAL_PREDICTORS]
-    nums = [c for c in preds if c not in CATEGORICAL_PREDICTORS]
-    names = ["Intercept"]
-    exprs = [F.lit(1.0)]
-    for c in sorted(cats, key=lambda c: CATEGORICAL_PREDICTORS.index(c)):
-        for lvl in category_levels(rows, c)[1:]:
-            names.append(f"{c}[T.{lvl}]")
-            exprs.append(F.when(F.col(c) == lvl, 1.0).otherwise(0.0))
-    for c in nums:
-        names.append(c)
-        exprs.append(F.col(c).cast("double"))
-    out = rows.select(F.col(id_col).cast("bigint").alias(id_col),
-                      F.col(label).cast("double").alias("label"),
-                      F.array(*exprs).alias("features"))
-    return Design(out, names)
+    levels = {c: category_levels(rows, c) for c in CATEGORICAL_PREDICTORS if c in preds}
+    names = ["Intercept", *(f"{c}[T.{lvl}]" for c, known in levels.items() for lvl in known[1:]),
+             *(c for c in preds if c not in levels)]
+    out = rows.select(F.col(id_col).cast("bigint").alias(id_col), F.col(label).cast("double").alias("label"),
+                      coded(preds, levels).alias("features"))
+    return Design(out, names, levels=levels)
+
+
+def coded(preds: list[str], levels: dict[str, list[str]]) -> Column:
+    """The design row of a loan under given category levels."""
+    dummies = [F.when(F.col(c) == lvl, 1.0).otherwise(0.0) for c, known in levels.items() for lvl in known[1:]]
+    return F.array(F.lit(1.0), *dummies, *(F.col(c).cast("double") for c in preds if c not in levels))
+
+
+def fits_design(preds: list[str], levels: dict[str, list[str]]) -> Column:
+    """Whether a loan has all predictors, and only category levels that the design knows."""
+    known = [F.col(c).isin(found) for c, found in levels.items()]
+    return F.coalesce(reduce(and_, [*known, *(F.col(c).isNotNull() for c in preds if c not in levels)]), F.lit(False))
 
 
 def degenerate_columns(gram: np.ndarray, sums: np.ndarray, n: float, names: list[str],

@@ -21,7 +21,7 @@ import logging
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.operators.ml.numerics import features_matrix, sum_partition_stats
@@ -123,12 +123,15 @@ def fit_linear(train: DataFrame, loss: str, C: float = 1.0, max_iter: int = 100,
     return w, float(theta[p])
 
 
+def margin_of(w: np.ndarray, b: float) -> Column:
+    """w.x + b of a row with predictors `x`."""
+    products = F.zip_with("x", F.array(*[F.lit(float(v)) for v in w]), lambda a, c: a * c)
+    return F.aggregate(products, F.lit(0.0), lambda total, v: total + v) + F.lit(b)
+
+
 def linear_predictions(train: DataFrame, test: DataFrame, loss: str, C: float = 1.0) -> DataFrame:
     """(loan_id, label, prediction) of test rows; prediction 1 when w.x + b > 0."""
-    w, b = fit_linear(train, loss, C)
-    wl = F.array(*[F.lit(float(v)) for v in w])
-    margin = F.aggregate(F.zip_with(F.col("x"), wl, lambda a, c: a * c), F.lit(0.0),
-                         lambda acc, v: acc + v) + F.lit(b)
+    margin = margin_of(*fit_linear(train, loss, C))
     return predictor_vectors(test).select(
         "loan_id", F.col("label").cast("int").alias("label"),
         (margin > 0).cast("int").alias("prediction"))

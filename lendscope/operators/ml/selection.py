@@ -52,6 +52,7 @@ class Score:
     auc: float | None
     runtime_s: float
     shared_time: bool = False
+    predictions: DataFrame | None = None
 
 
 def split_design(design: DataFrame, seed: int, rep: int, frac: float = 0.9) -> tuple[DataFrame, DataFrame]:
@@ -77,36 +78,39 @@ def evaluate_model(name: str, fit_predict, train: DataFrame, test: DataFrame) ->
     `fit_predict(train, test)` returns (loan_id, label, prediction) rows; the AUC
     action runs inside the timer, so the time covers the whole fit and scoring.
     """
-    auc, t = _timed(lambda: _auc(fit_predict(train, test)))
-    return Score(name, auc, t)
+    start = time.perf_counter()
+    predictions = fit_predict(train, test)
+    auc = _auc(predictions)
+    return Score(name, auc, time.perf_counter() - start, predictions=predictions)
+
+
+def evaluate_family(names: dict[tuple, str], keys: list[str], fit_predict, train: DataFrame, test: DataFrame) -> list[Score]:
+    """Scores of candidates that one fit serves, told apart by the values of `keys`; all report its time."""
+    start = time.perf_counter()
+    predictions = fit_predict(train, test)
+    found = {tuple(r[k] for k in keys): r["auc"] for r in hard_label_auc(predictions, keys).collect()}
+    spent = time.perf_counter() - start
+    return [Score(name, found.get(key), spent, True,
+                  predictions.where(" AND ".join(f"{k} = {v}" for k, v in zip(keys, key, strict=True))))
+            for key, name in names.items()]
 
 
 def score_breadth(spark: SparkSession, train: DataFrame, test: DataFrame,
                   seed: int = 42) -> list[Score]:
     """Scores of the 21 breadth candidates on one split, in grid order."""
-    out: dict[str, Score] = {}
-    out["Logit"] = evaluate_model("Logit", logistic_predictions, train, test)
-    out["LinearSVC"] = evaluate_model("LinearSVC", svc_predictions, train, test)
-    by_k, t = _timed(lambda: {r["k"]: r["auc"] for r in
-                              hard_label_auc(knn_predictions(train, test), ["k"]).collect()})
-    for k in KS:
-        out[f"KNN{k}"] = Score(f"KNN{k}", by_k.get(k), t, True)
-    by_forest, t = _timed(lambda: {
-        f"RF{r['n_trees']}_{r['max_depth']}": r["auc"] for r in hard_label_auc(
-            forest_predictions(train, test, FOREST_SIZES, FOREST_DEPTHS, seed), ["n_trees", "max_depth"]).collect()})
-    for name in (f"RF{n}_{d}" for n in FOREST_SIZES for d in FOREST_DEPTHS):
-        out[name] = Score(name, by_forest.get(name), t, True)
-    variants = [Variant(m, m, None) for m in MIN_SPLITS]
+    def forests(tr: DataFrame, te: DataFrame) -> DataFrame:
+        return forest_predictions(tr, te, FOREST_SIZES, FOREST_DEPTHS, seed)
 
-    def trees():
-        tree = grow_tree(spark, train, min(MIN_SPLITS))
-        return {r["variant"]: r["auc"] for r in
-                hard_label_auc(predict_variants(tree, test, variants), ["variant"]).collect()}
+    def trees(tr: DataFrame, te: DataFrame) -> DataFrame:
+        return predict_variants(grow_tree(spark, tr, min(MIN_SPLITS)), te, [Variant(m, m, None) for m in MIN_SPLITS])
 
-    by_m, t = _timed(trees)
-    for m in MIN_SPLITS:
-        out[f"DT{m}"] = Score(f"DT{m}", by_m.get(m), t, True)
-    return [out[name] for name in BREADTH_GRID]
+    scores = [evaluate_model("Logit", logistic_predictions, train, test),
+              evaluate_model("LinearSVC", svc_predictions, train, test),
+              *evaluate_family({(k,): f"KNN{k}" for k in KS}, ["k"], knn_predictions, train, test),
+              *evaluate_family({(n, d): f"RF{n}_{d}" for n in FOREST_SIZES for d in FOREST_DEPTHS},
+                               ["n_trees", "max_depth"], forests, train, test),
+              *evaluate_family({(m,): f"DT{m}" for m in MIN_SPLITS}, ["variant"], trees, train, test)]
+    return sorted(scores, key=lambda s: BREADTH_GRID.index(s.model))
 
 
 def score_depth(spark: SparkSession, train: DataFrame, test: DataFrame) -> list[Score]:
@@ -158,6 +162,19 @@ def winners_table(spark: SparkSession, boards: dict[str, DataFrame]) -> DataFram
     return spark.createDataFrame(out, "search string, model string, auc double")
 
 
+def scores_by_group(winner: Score, groups: DataFrame, by: str) -> DataFrame:
+    """Held-out hits and hard-label AUC of a scored candidate per group of loans (loan_id, `by`).
+
+    The counts are those of the run that chose it: summed over the groups, they give its score there.
+    """
+    repaid, hit = F.col("label") == 1, F.col("label") == F.col("prediction")
+    counts = winner.predictions.join(groups, "loan_id").groupBy(by).agg(
+        F.count(F.lit(1)).alias("loans"), F.count_if(repaid).alias("repaid"),
+        F.count_if(repaid & hit).alias("repaid_hits"), F.count_if(~repaid & hit).alias("unpaid_hits"))
+    auc = (F.try_divide("repaid_hits", "repaid") + F.try_divide("unpaid_hits", F.col("loans") - F.col("repaid"))) / 2
+    return counts.select(by, F.lit(winner.model).alias("model"), "loans", "repaid", "repaid_hits", "unpaid_hits", auc.alias("auc"))
+
+
 def mean_scoreboard(runs: DataFrame) -> DataFrame:
     """Per model: mean AUC rounded once to 5 decimals and summed runtime."""
     return runs.groupBy("model").agg(F.round(F.avg("auc"), 5).alias("auc"),

@@ -10,20 +10,23 @@ repetition 0; the searches use the with-tone design as the study does.
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.operators.ml import selection as SEL
-from lendscope.operators.ml.design import Design, build_design, complete_rows, predictors
+from lendscope.operators import loans as L
+from lendscope.operators.ml.design import Design, build_design, coded, complete_rows, fits_design, predictors
 from lendscope.operators.ml.inference import (
     coefficient_table,
     degenerate_table,
     fit_logit,
     fit_stats_table,
+    predictor_tests,
 )
 from lendscope.operators.ml.forests import forest_predictions
-from lendscope.operators.ml.linear import logistic_predictions, svc_predictions
+from lendscope.operators.ml.linear import fit_linear, logistic_predictions, margin_of, predictor_vectors, svc_predictions
 from lendscope.operators.ml.neighbors import approx_knn_predictions, knn_predictions
 from lendscope.operators.ml.split import holdout_split as draw_split
 from lendscope.operators.ml.trees import (
@@ -270,6 +273,40 @@ def repeated_holdout_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame
     return SEL.mean_scoreboard(repeated_holdout_scores(spark, data_dir))
 
 
+def model_scores_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits and AUC of the breadth winner per issue year of the held-out loans."""
+    frame, _ = _frame_and_design(spark, data_dir, True)
+    scores = SEL.score_breadth(spark, *_train_test(spark, data_dir, True, 0), SEED)
+    winner = SEL.pick_winner([replace(s, auc=None if s.auc is None else round(s.auc, 5)) for s in scores])
+    if winner is None:
+        return spark.createDataFrame([], "issue_year int, model string, loans bigint, repaid bigint, repaid_hits bigint, "
+                                         "unpaid_hits bigint, auc double")
+    return SEL.scores_by_group(winner, frame.select("loan_id", F.year("issue_d").alias("issue_year")), "issue_year")
+
+
+def open_loan_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repayment probability of every loan in progress, by the logistic model of all finished loans.
+
+    Loans that lack a predictor or a row of the state economy, or have a category level that no
+    finished loan had, get no probability but stay in the table.
+    """
+    d = _design(spark, data_dir, False)
+    loans = L.open_loans(T.loan_records_ingest(spark, data_dir), T.macro_panel(spark, data_dir))
+    probability = F.lit(None).cast("double")
+    if d.frame.select("label").distinct().count() == 2:
+        preds = predictors(False)
+        loans = loans.withColumn("features", F.when(fits_design(preds, d.levels), coded(preds, d.levels)))
+        loans = predictor_vectors(loans)
+        probability = 1 / (1 + F.exp(-margin_of(*fit_linear(d.frame, "logistic"))))
+    return loans.select("loan_id", "loan_status", probability.alias("repaid_probability"))
+
+
+def predictor_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likelihood-ratio test of each of the 20 predictors, a categorical one with all its levels at once."""
+    tests = predictor_tests(_design(spark, data_dir, True), predictors(True))
+    return spark.createDataFrame(tests, "predictor string, lr_stat double, df int, p_value double")
+
+
 def search_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Winner of the breadth and depth searches by AUC, ties to grid order."""
     return SEL.winners_table(spark, {"breadth": breadth_search(spark, data_dir),

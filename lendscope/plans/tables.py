@@ -66,7 +66,7 @@ def news_tone_from_files(spark: SparkSession, files_dir: str) -> DataFrame:
 
     Days of the study range without a file have no rows; they are saved as a report.
     """
-    files = daily_files(spark, files_dir)
+    files = daily_files(spark, files_dir, NEWS_START, NEWS_STOP)
     missing = N.missing_news_days(spark, files).select("day_key").orderBy("day_key").collect()  # days of the range at most
     write_report(spark, "news_days_without_file", [tuple(r) for r in missing], "day_key string")
     lines = read_daily_lines(spark, files_dir, NEWS_START, NEWS_STOP)

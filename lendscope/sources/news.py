@@ -32,10 +32,20 @@ def read_daily_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
                      F.monotonically_increasing_id().alias("line_id"))
 
 
-def daily_files(spark: SparkSession, directory: str) -> DataFrame:
-    """Names of the daily files of a folder, empty ones included; no content is read."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gkg.csv").load(directory)
-    return files.select(F.element_at(F.split("path", "/"), -1).alias("file_name"), F.lit("").alias("line"))
+def _daily_paths(spark: SparkSession, directory: str, start: dt.date, stop: dt.date) -> list[str]:
+    """Paths of the daily files of a folder for an inclusive day range, from one listing."""
+    if start > stop:
+        raise ValueError("start must not be after stop")
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(directory.rstrip("/") + "/*.gkg.csv")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    lo, hi = start.strftime("%Y%m%d"), stop.strftime("%Y%m%d")
+    return sorted(str(st.getPath().toString()) for st in found if lo <= str(st.getPath().getName())[:8] <= hi)
+
+
+def daily_files(spark: SparkSession, directory: str, start: dt.date, stop: dt.date) -> DataFrame:
+    """Names of the daily files of a folder, those without any line included."""
+    names = [(path.rsplit("/", 1)[-1], "") for path in _daily_paths(spark, directory, start, stop)]
+    return spark.createDataFrame(names, "file_name string, line string")
 
 
 def read_daily_lines(spark: SparkSession, directory: str, start: dt.date,
@@ -46,18 +56,10 @@ def read_daily_lines(spark: SparkSession, directory: str, start: dt.date,
     (report them with `news_missing_days`), so a missing day never fails the scan.
     Returns (file_name, line, line_id) rows like `read_daily_files`.
     """
-    if start > stop:
-        raise ValueError("start must not be after stop")
-    jvm = spark._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(directory.rstrip("/") + "/*.gkg.csv")
-    fs = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
-    lo, hi = start.strftime("%Y%m%d"), stop.strftime("%Y%m%d")
-    found = fs.globStatus(pattern) or []
-    paths = [str(st.getPath().toString()) for st in found
-             if lo <= str(st.getPath().getName())[:8] <= hi]
+    paths = _daily_paths(spark, directory, start, stop)
     if not paths:
         return spark.createDataFrame([], "file_name string, line string, line_id long")
-    return read_daily_files(spark, sorted(paths))
+    return read_daily_files(spark, paths)
 
 
 def daily_paths(directory: str, start: dt.date, stop: dt.date) -> list[str]:

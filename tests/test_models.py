@@ -8,7 +8,7 @@ import pytest
 from lendscope.operators.ml import selection as SEL
 from lendscope.operators.ml.design import Design, degenerate_columns
 from lendscope.operators.ml.forests import forest_predictions, grow_forest, times_drawn
-from lendscope.operators.ml.inference import fit_logit
+from lendscope.operators.ml.inference import fit_logit, likelihood_bounds, predictor_tests
 from lendscope.operators.ml.linear import fit_linear
 from lendscope.operators.ml.metrics import hard_label_auc
 from lendscope.operators.ml import neighbors
@@ -292,3 +292,28 @@ def test_mean_scoreboard(spark):
     runs = spark.createDataFrame([("m", 0.6, 1.0), ("m", 0.7, 2.0)], "model string, auc double, runtime_s double")
     r = SEL.mean_scoreboard(runs).first()
     assert r["auc"] == pytest.approx(0.65) and r["runtime_s"] == pytest.approx(3.0)
+
+
+def test_likelihood_bounds_with_a_level_of_one_outcome(spark):
+    # Column 2 marks ten rows that are all repaid: its coefficient has no end, and these rows cost no likelihood.
+    rng = np.random.default_rng(12)
+    x = np.column_stack([np.ones(300), rng.normal(size=300) * 1000, np.arange(300) < 10])
+    y = (x[:, 1] / 1000 + rng.normal(size=300) * 2 > 0).astype(int)
+    y[:10] = 1
+    design = Design(design_df(spark, x[:, 1:], y).cache(), ["Intercept", "money", "grade[T.B]"])
+    rest = Design(design_df(spark, x[10:, 1:2], y[10:]), ["Intercept", "money"])
+    full, only_money, nothing = likelihood_bounds(design, [[0, 1, 2], [0, 1], [0]])
+    assert full == pytest.approx(fit_logit(spark, rest).stats[3], abs=1e-5)
+    assert only_money == pytest.approx(fit_logit(spark, Design(design_df(spark, x[:, 1:2], y), ["Intercept", "money"])).stats[3], abs=1e-5)
+    share = y.mean()
+    assert nothing == pytest.approx(300 * (share * np.log(share) + (1 - share) * np.log(1 - share)), abs=1e-5)
+    tests = {name: (lr, df) for name, lr, df, _ in predictor_tests(design, ["money", "grade"])}
+    assert tests["grade"] == (pytest.approx(2 * (full - only_money), abs=1e-5), 1) and tests["money"][1] == 1
+
+
+def test_hits_per_cohort_add_up(spark):
+    rows = [(1, 1, 1), (2, 1, 0), (3, 0, 0), (4, 0, 1), (5, 1, 1), (6, 1, 1)]
+    winner = SEL.Score("DT5", 0.625, 1.0, predictions=spark.createDataFrame(rows, "loan_id long, label int, prediction int"))
+    years = spark.createDataFrame([(i, 2011 if i < 5 else 2012) for i in range(1, 7)], "loan_id long, issue_year int")
+    assert sorted(map(tuple, SEL.scores_by_group(winner, years, "issue_year").collect())) == [
+        (2011, "DT5", 4, 2, 1, 1, 0.5), (2012, "DT5", 2, 2, 2, 0, None)]
