@@ -99,11 +99,15 @@ def mix_amounts(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
 
 def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
                   max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """The mixed corpus: the columns of `docs`, each row as often as the mix takes it."""
+    """The mixed corpus: the columns of `docs`, each row as often as the mix takes it.
+
+    Null and empty texts are repeated or left out at their source's rate, though they add
+    no words. A source without any words is left out. An empty table stays empty.
+    """
     sized = saved(docs.select("doc_id", "source", word_count().alias("size")), "document-words")
     plan = mixing_plan(sized, weights, max_repeats)
     taken = copies(F.col("mix.rate"), F.col("docs.doc_id"), F.col("mix.seed"))
     return (docs.alias("docs")
             .join(plan.alias("mix"), F.col("docs.source").eqNullSafe(F.col("mix.mix_source")))
-            .withColumn("mix_copy", F.explode(F.array_repeat(F.lit(1), taken.cast("int"))))
-            .select("docs.*"))
+            .select(F.struct("docs.*").alias("document"), F.explode(F.array_repeat(F.lit(1), taken.cast("int"))))
+            .select("document.*"))

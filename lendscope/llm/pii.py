@@ -26,6 +26,7 @@ ACCOUNT_CUES = ("iban", "IBAN", "Iban", "SSN", "ssn")
 LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+RUN = re.compile(r"[0-9]+")
 DIGITS = re.compile(r"[0-9]+(?:[ -][0-9]+)*")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: A user name and password in front of a host.
@@ -64,7 +65,8 @@ def find_spans(text: str) -> list[Span]:
     whole: no shorter part of it is tried.
     """
     spans: list[Span] = []
-    ends = dict.fromkeys((*KINDS, "run"), 0)
+    ends = dict.fromkeys(KINDS, 0)
+    run_end = 0  # no number starts before the end of the plain run of digits read last
 
     def add(kind: str, start: int, end: int, valid: bool = True) -> None:
         ends[kind] = end
@@ -73,17 +75,16 @@ def find_spans(text: str) -> list[Span]:
 
     for last, anchor in _anchors().iter(text):
         if anchor == "digit":
-            if last < ends["run"]:
+            if last < run_end:
                 continue
-            start = last
-            run = DIGITS.match(text, start)
-            # Up to the end of the first plain run of digits no other number can start.
-            ends["run"] = start + len(run[0].replace("-", " ").split(" ", 1)[0])
-            if start >= ends["ip"] and (m := IP.match(text, start)):
-                add("ip", start, m.end(), all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split(".")))
-            if start >= ends["card"] and run.end() - start > 1:
-                digits = run[0].replace(" ", "").replace("-", "")
-                add("card", start, run.end(), 13 <= len(digits) <= 19 and passes_luhn(digits))
+            run_end = RUN.match(text, last).end()
+            if last >= ends["ip"] and (m := IP.match(text, last)):
+                parts = [p.lstrip("0") for p in m[0].split(".")]
+                add("ip", last, m.end(), all(len(p) < 4 and int(p or "0") <= 255 for p in parts))
+            if last >= ends["card"]:  # a chain of runs is read once, from its first digit
+                chain = DIGITS.match(text, last)
+                digits = chain[0].replace(" ", "").replace("-", "")
+                add("card", last, chain.end(), 13 <= len(digits) <= 19 and passes_luhn(digits))
         elif anchor == "at":
             start = last
             while start > ends["email"] and LOCAL.match(text, start - 1):

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from lendscope.llm.common import WHITE_SPACE
 
 SYMBOLS = "[#*$%&|<>]"
+#: Languages whose function words are listed; texts marked as another one aren't judged by them.
+STOP_WORD_LANGUAGES = ("en", "fr", "de", "es")
 #: Frequent function words of English, French, German and Spanish.
 STOP_WORDS = (
     "the", "of", "and", "to", "in", "is", "that", "for", "it", "on", "with", "as", "by", "this", "be", "are",
@@ -77,13 +79,15 @@ def _with_repeats(rows: DataFrame) -> DataFrame:
 def _measured(docs: DataFrame) -> DataFrame:
     """The rows of `docs` in the struct `document`, beside the counts that the rules use."""
     text = F.coalesce(F.col("document.text"), F.lit(""))
+    language = F.col("document.lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
+    unlisted = ~F.substring_index(F.lower(language), "-", 1).isin(*STOP_WORD_LANGUAGES)
     trimmed = F.btrim(text, F.lit(WHITE_SPACE))
     rows = (docs.select(F.struct("*").alias("document"))
             .withColumn("words", F.when(trimmed != "", F.split(trimmed, r"[\x20\x09-\x0D]+")).otherwise(F.array()))
             .withColumn("lines", F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(WHITE_SPACE)) != ""))
             .withColumn("n_words", F.size("words").cast("long"))
-            .withColumn("n_stop_words", F.size(F.filter(
-                "words", lambda w: F.btrim(F.lower(w), F.lit(PUNCTUATION)).isin(*STOP_WORDS))))
+            .withColumn("n_stop_words", F.when(unlisted, F.size("words")).otherwise(F.size(F.filter(
+                "words", lambda w: F.btrim(F.lower(w), F.lit(PUNCTUATION)).isin(*STOP_WORDS)))))
             .withColumn("word_chars", F.length(F.array_join("words", "")).cast("long"))
             .withColumn("n_symbols", F.regexp_count(text, F.lit(SYMBOLS)).cast("long"))
             .withColumn("n_calls", F.regexp_count(text, F.lit("[!?]")).cast("long"))
@@ -107,18 +111,23 @@ def quality_report(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed, kept and failed_rules. A null or empty text has no words and isn't kept.
-    Repeated rows get equal reports; further columns of `docs` are ignored; an empty
-    table gives no rows.
+    Where a column `lang` names a language without listed stop words, the rule on them
+    doesn't apply. Repeated rows get equal reports; further columns of `docs` are ignored;
+    an empty table gives no rows.
     """
     names = F.filter(F.array(*[F.when(~_verdict([r]), F.lit(r.name)) for r in rules]), lambda x: x.isNotNull())
-    return _measured(docs.select("doc_id", "text")).select(
+    return _measured(docs.select("doc_id", "text", *[c for c in docs.columns if c == "lang"])).select(
         "document.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         F.expr(BASE_FAILED).alias("base_failed"),
         (~F.expr(BASE_FAILED) & _verdict(rules)).alias("kept"), names.alias("failed_rules"))
 
 
 def keep_good_documents(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """The rows of `docs`, with all their columns, that pass the base limits and every rule."""
+    """The rows of `docs`, with all their columns, that pass the base limits and every rule.
+
+    Null and empty texts go, as they have fewer than ten words. Repeated rows stay or go
+    together; an empty table stays empty.
+    """
     # An exploded flag instead of a filter: a filter would be moved below the steps that
     # count, with all of them written out anew for every use.
     passed = F.when(~F.expr(BASE_FAILED) & _verdict(rules), F.array(F.lit(True))).otherwise(F.array())

@@ -163,6 +163,11 @@ def fingerprint_report(docs: DataFrame) -> DataFrame:
 
 
 def first_of_each_group(docs: DataFrame) -> DataFrame:
-    """The rows of `docs` that name their group of near duplicates; rows without an id stay."""
-    repeats = near_duplicates(docs).where("doc_id != component_id").select(F.col("doc_id").alias("repeat_id")).distinct()
-    return docs.join(repeats, F.col("doc_id") == F.col("repeat_id"), "left_anti")
+    """The rows of `docs`, with all their columns, that name their group of near duplicates.
+
+    Null, empty and blank texts are near duplicates of each other. Rows without a doc_id
+    stay, and so does every row of a doc_id that is repeated and names its group. An empty
+    table stays empty.
+    """
+    repeats = near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
+    return docs.alias("docs").join(repeats.alias("repeats"), F.col("docs.doc_id") == F.col("repeats.doc_id"), "left_anti")

@@ -105,6 +105,18 @@ OPERATORS = {
 }
 
 
+STAGES = {"good documents": quality.keep_good_documents, "first of each group": simhash.first_of_each_group,
+          "mixed documents": mixing.mix_documents}
+
+
+@pytest.mark.parametrize("name", STAGES)
+def test_stages_keep_every_column(spark, name):
+    docs = spark.createDataFrame(ROWS, "doc_id long, text string, source string, repeat_id string, mix_copy int")
+    kept = STAGES[name](docs)
+    assert kept.schema.names == docs.schema.names and set(kept.collect()) <= set(docs.collect())
+    assert STAGES[name](docs.limit(0)).collect() == []
+
+
 @pytest.mark.parametrize("name", OPERATORS)
 def test_odd_rows(spark, name):
     """Nulls, empty and long texts, repeated rows and columns with the names that operators use."""

@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 import textwrap
+import time
 from collections import Counter
 from pathlib import Path
 
@@ -59,6 +60,13 @@ def test_stop_words_count_in_any_case_and_beside_punctuation(spark):
     assert {r.doc_id for r in quality.keep_good_documents(frame(spark, texts)).collect()} == {0, 1, 2, 3}
 
 
+def test_stop_words_bind_only_their_languages(spark):
+    text = "Старый город стоит на берегу широкой реки, и каждое утро лодки выходят в море."
+    rows = spark.createDataFrame([(1, text, "ru"), (2, text, "en-GB"), (3, text, None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in quality.keep_good_documents(rows).collect()] == [1]
+    assert {r.doc_id: r.kept for r in quality.quality_report(rows).collect()} == {1: True, 2: False, 3: False}
+
+
 def passes_luhn(digits: str) -> bool:
     doubled = [int(c) * (1 + i % 2) for i, c in enumerate(reversed(digits))]
     return sum(v - 9 * (v > 9) for v in doubled) % 10 == 0
@@ -84,6 +92,16 @@ def test_spans_match_patterns():
         assert [s for s in pii.find_spans(text) if s[0] in pii.BASE_KINDS] == plain_spans(text)
 
 
+def test_long_number_tables_take_linear_time():
+    def seconds(numbers: int) -> float:
+        start = time.perf_counter()
+        assert pii.find_spans("1 " * numbers) == []
+        return time.perf_counter() - start
+
+    assert seconds(400_000) < 40 * seconds(40_000) + 0.5
+    assert pii.find_spans("0" * 5000 + ".1.1.1") == [("ip", 0, 5006)]
+
+
 def test_masking():
     # Made-up addresses and numbers: reserved domains and the usual test numbers.
     text = "é Ask ann@mail.example.org, +1 (201) 555-0123 or IBAN GB82 WEST 1234 5698 7654 32. See http://me:pw@host.example/x"
