@@ -42,8 +42,8 @@ def sum_partition_stats(df: DataFrame, stat: Callable[[pd.DataFrame], np.ndarray
 
     parts = df.mapInPandas(run, "pos long, v double")
     out = np.zeros(length)
-    for r in parts.groupBy("pos").agg(F.sum("v").alias("v")).collect():
-        out[r["pos"]] = r["v"]
+    sums = parts.groupBy("pos").agg(F.sum("v").alias("v")).toArrow()
+    out[sums["pos"].to_numpy()] = sums["v"].to_numpy()
     return out
 
 

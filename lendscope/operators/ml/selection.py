@@ -13,12 +13,13 @@ from __future__ import annotations
 import logging
 import time
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.operators.ml.forests import forest_predictions
-from lendscope.operators.ml.linear import logistic_predictions, svc_predictions
+from lendscope.operators.ml.forests import forest_predictions, repeated_forest_predictions
+from lendscope.operators.ml.linear import logistic_predictions, repeated_linear_predictions, svc_predictions
 from lendscope.operators.ml.metrics import hard_label_auc
 from lendscope.operators.ml.neighbors import KS, knn_predictions
 from lendscope.operators.ml.split import holdout_split
@@ -113,6 +114,42 @@ def score_breadth(spark: SparkSession, train: DataFrame, test: DataFrame,
     return sorted(scores, key=lambda s: BREADTH_GRID.index(s.model))
 
 
+def score_repetitions(spark: SparkSession, rows: DataFrame, reps: int, seed: int = 42) -> list[tuple[int, str, float | None, float]]:
+    """The 21 breadth candidates over the splits in `trains_in`: (rep, model, auc, runtime_s).
+
+    Splits share their passes: gradients, class counts and trees are kept per repetition, and
+    every family's scores take one job. A repetition reports an equal share of the family's time,
+    so that times add up over the repetitions.
+    """
+    def part(used: bool) -> DataFrame:
+        return rows.select("*", F.posexplode("trains_in").alias("root", "used")).where(F.col("used") == used)
+
+    def neighbours() -> DataFrame:
+        return reduce(DataFrame.unionByName, [
+            knn_predictions(rows.where(F.col("trains_in")[r]), rows.where(~F.col("trains_in")[r])).withColumn("rep", F.lit(r))
+            for r in range(reps)])
+
+    def trees() -> DataFrame:
+        tree = grow_tree(spark, part(True), min(MIN_SPLITS), roots=reps)
+        return predict_variants(tree, part(False), [Variant(m, m, None) for m in MIN_SPLITS]).withColumnRenamed("root", "rep")
+
+    families = [
+        ({(): "Logit"}, [], lambda: repeated_linear_predictions(rows, "logistic")),
+        ({(): "LinearSVC"}, [], lambda: repeated_linear_predictions(rows, "squared_hinge")),
+        ({(k,): f"KNN{k}" for k in KS}, ["k"], neighbours),
+        ({(n, d): f"RF{n}_{d}" for n in FOREST_SIZES for d in FOREST_DEPTHS}, ["n_trees", "max_depth"],
+         lambda: repeated_forest_predictions(rows, FOREST_SIZES, FOREST_DEPTHS, seed)),
+        ({(m,): f"DT{m}" for m in MIN_SPLITS}, ["variant"], trees),
+    ]
+    scores = []
+    for names, keys, predict in families:
+        start = time.perf_counter()
+        found = {(r["rep"], *(r[k] for k in keys)): r["auc"] for r in hard_label_auc(predict(), ["rep", *keys]).collect()}
+        spent = (time.perf_counter() - start) / reps
+        scores += [(rep, name, found.get((rep, *key)), spent) for rep in range(reps) for key, name in names.items()]
+    return sorted(scores, key=lambda s: (s[0], BREADTH_GRID.index(s[1])))
+
+
 def score_depth(spark: SparkSession, train: DataFrame, test: DataFrame) -> list[Score]:
     """Scores of the 15 depth caps of the minimum-split-50 tree, in grid order."""
     variants = [Variant(d, DEPTH_MIN_SPLIT, d) for d in DEPTH_CAPS]

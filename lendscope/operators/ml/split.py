@@ -1,15 +1,19 @@
-"""Exact, repeatable hold-out split without a global sort.
+"""Exact, repeatable hold-out splits without a global sort.
 
 Each row gets a key from a seeded hash of (seed, repetition, id). Exactly
 floor(frac * n) rows with the smallest (key, id) are training rows. To find the
 cut without ranking all rows in one partition, rows are counted per key bucket
-(top 16 bits, at most 65,536 small rows reach the driver), the bucket holding the
-cut is located, and only that bucket's rows are ordered to find the exact cut.
+(top 16 bits, at most 65,536 small rows a repetition reach the driver), the bucket
+holding the cut is located, and only that bucket's rows are ordered to find the exact
+cut. The cuts of all repetitions are found in the same two passes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections import defaultdict
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET_BITS = 16
@@ -21,6 +25,34 @@ def split_key(id_col: str, seed: int, rep: int):
     return F.shiftrightunsigned(h, 1)
 
 
+def _training_flags(df: DataFrame, id_col: str, frac: float, seed: int, reps: Sequence[int]) -> list[Column]:
+    """Per repetition, whether a row of `df` is a training row."""
+    keys = df.select(F.col(id_col).cast("bigint").alias("id"),
+                     F.posexplode(F.array(*[split_key(id_col, seed, r) for r in reps])).alias("draw", "key"))
+    keys = keys.withColumn("bucket", F.shiftright("key", 63 - BUCKET_BITS))
+    counts = defaultdict(list)
+    for r in keys.groupBy("draw", "bucket").count().orderBy("draw", "bucket").collect():
+        counts[r["draw"]].append((r["bucket"], r["count"]))
+    wanted = []  # per repetition: the bucket of its last training row, and that row's place there
+    for draw, buckets in counts.items():
+        place = int(frac * sum(n for _, n in buckets))
+        for bucket, n in buckets:
+            if 0 < place <= n:
+                wanted.append((draw, bucket, place))
+            place -= n
+    in_order = Window.partitionBy("draw").orderBy("key", "id")
+    places = F.broadcast(df.sparkSession.createDataFrame(wanted, "draw int, bucket long, place long"))
+    last = {r["draw"]: (r["key"], r["id"]) for r in
+            keys.join(places, ["draw", "bucket"]).withColumn("at", F.row_number().over(in_order))
+            .where("at = place").select("draw", "key", "id").collect()}
+    flags = []
+    for draw, rep in enumerate(reps):
+        key, row_id = last.get(draw, (-1, 0))
+        own = split_key(id_col, seed, rep)
+        flags.append((own < key) | ((own == key) & (F.col(id_col).cast("bigint") <= row_id)))
+    return flags
+
+
 def holdout_split(df: DataFrame, id_col: str = "loan_id", frac: float = 0.9,
                   seed: int = 42, rep: int = 0) -> DataFrame:
     """Add `is_train`: exactly floor(frac * n) rows true, drawn without strata.
@@ -28,27 +60,9 @@ def holdout_split(df: DataFrame, id_col: str = "loan_id", frac: float = 0.9,
     Requires a unique id. The same (seed, rep) gives the same split on the same
     rows; another rep draws anew.
     """
-    keyed = df.withColumn("_key", split_key(id_col, seed, rep)).withColumn(
-        "_bucket", F.shiftright(F.col("_key"), 63 - BUCKET_BITS))
-    counts = sorted((r["_bucket"], r["n"]) for r in
-                    keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n")).collect())
-    n = sum(c for _, c in counts)
-    k = int(frac * n)
-    if k <= 0:
-        return keyed.withColumn("is_train", F.lit(False)).drop("_key", "_bucket")
-    if k >= n:
-        return keyed.withColumn("is_train", F.lit(True)).drop("_key", "_bucket")
-    before = 0
-    cut_bucket, need = None, 0
-    for b, c in counts:
-        if before + c >= k:
-            cut_bucket, need = b, k - before
-            break
-        before += c
-    cut = (keyed.where(F.col("_bucket") == cut_bucket)
-           .select("_key", F.col(id_col).cast("bigint").alias("_id"))
-           .orderBy("_key", "_id").offset(need - 1).limit(1).collect()[0])
-    key_cut, id_cut = cut["_key"], cut["_id"]
-    is_train = (F.col("_key") < key_cut) | (
-        (F.col("_key") == key_cut) & (F.col(id_col).cast("bigint") <= id_cut))
-    return keyed.withColumn("is_train", is_train).drop("_key", "_bucket")
+    return df.withColumn("is_train", _training_flags(df, id_col, frac, seed, [rep])[0])
+
+
+def repeated_splits(df: DataFrame, reps: int, id_col: str = "loan_id", frac: float = 0.9, seed: int = 42) -> DataFrame:
+    """Add `trains_in`: for each of `reps` repetitions, the row's `is_train` of that hold-out split."""
+    return df.withColumn("trains_in", F.array(*_training_flags(df, id_col, frac, seed, range(reps))))

@@ -29,7 +29,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendscope.operators.ml.linear import predictor_vectors
@@ -199,23 +199,31 @@ def _distributed_splits(rows: DataFrame, node_stats: DataFrame) -> dict[int, tup
     return out
 
 
+def _root(rows: DataFrame) -> Column:
+    return (F.col("root") if "root" in rows.columns else F.lit(0)).cast("long")
+
+
 @dataclass
 class GrownTree:
     nodes: DataFrame
     min_split: int
     max_depth: int | None
+    roots: int = 1
 
 
 def grow_tree(spark: SparkSession, train: DataFrame, min_split: int,
-              max_depth: int | None = None, local_limit: int = LOCAL_LIMIT) -> GrownTree:
-    """Grow the exact tree of `train` (loan_id, label, features) as a node table."""
+              max_depth: int | None = None, local_limit: int = LOCAL_LIMIT, roots: int = 1) -> GrownTree:
+    """Grow the exact tree of `train` (loan_id, label, features) as a node table.
+
+    With a column `root`, rows of each of its values 0 to `roots` - 1 grow a tree of their own.
+    """
     ensure_checkpoint_dir(spark)
     rows = predictor_vectors(train).select(F.col("label").cast("int").alias("label"), "x",
-                                           F.lit(0).cast("long").alias("node"),
+                                           _root(train).alias("node"),
                                            F.lit(0).alias("depth"))
     dist_nodes: list[tuple] = []
     small_parts: list[DataFrame] = []
-    next_id = 1
+    next_id = roots
     active = rows
     while True:
         stats = active.groupBy("node", "depth").agg(F.count(F.lit(1)).alias("n"),
@@ -270,7 +278,7 @@ def grow_tree(spark: SparkSession, train: DataFrame, min_split: int,
         small = small.unionByName(part)
     local_nodes = small.groupBy("node").applyInPandas(local, NODE_SCHEMA)
     nodes = spark.createDataFrame(dist_nodes, NODE_SCHEMA).unionByName(local_nodes)
-    return GrownTree(nodes.checkpoint(), min_split, max_depth)
+    return GrownTree(nodes.checkpoint(), min_split, max_depth, roots)
 
 
 @dataclass(frozen=True)
@@ -306,13 +314,15 @@ def variant_reports(tree: GrownTree, variants: list[Variant]) -> DataFrame:
 
 def predict_variants(tree: GrownTree, test: DataFrame, variants: list[Variant],
                      broadcast_limit: int = BROADCAST_NODE_LIMIT) -> DataFrame:
-    """(loan_id, variant, label, prediction) for every test row and variant.
+    """(loan_id, variant, label, prediction, root) for every test row and variant.
 
+    A test row starts at its `root`, or at the only tree where it has no such column.
     The node table is shipped to tasks when its size is checked to be below
     BROADCAST_NODE_LIMIT; larger trees are routed level by level with joins.
     """
     n_nodes = tree.nodes.count()
-    te = predictor_vectors(test).select("loan_id", F.col("label").cast("int").alias("label"), "x")
+    te = predictor_vectors(test).select("loan_id", F.col("label").cast("int").alias("label"), "x",
+                                        _root(test).alias("root"))
     if n_nodes > broadcast_limit:
         return _predict_by_joins(tree, te, variants)
     nd = tree.nodes.toPandas()
@@ -323,16 +333,16 @@ def predict_variants(tree: GrownTree, test: DataFrame, variants: list[Variant],
         return place.reindex(ids).fillna(-1).to_numpy(np.int64)
 
     bc = test.sparkSession.sparkContext.broadcast(
-        (int(place[0]), nd["feature"].to_numpy(), nd["threshold"].to_numpy(dtype=np.float64),
+        (place.reindex(range(tree.roots)).fillna(-1).to_numpy(np.int64), nd["feature"].to_numpy(), nd["threshold"].to_numpy(dtype=np.float64),
          child("left"), child("right"), nd["depth"].to_numpy(), nd["n"].to_numpy(),
          (2 * nd["pos"] > nd["n"]).to_numpy()))
 
     def route(batches):
-        root, feature, threshold, left, right, depth, n, majority = bc.value
+        roots, feature, threshold, left, right, depth, n, majority = bc.value
         for pdf in batches:
             x = features_matrix(pdf["x"])
             predicted = np.full((len(variants), len(x)), -1, dtype=np.int32)
-            rows, at = np.arange(len(x)), np.full(len(x), root)
+            rows, at = np.arange(len(x)), roots[pdf["root"].to_numpy()]
             while len(rows):
                 leaf = feature[at] < 0
                 for k, v in enumerate(variants):
@@ -346,16 +356,17 @@ def predict_variants(tree: GrownTree, test: DataFrame, variants: list[Variant],
             yield pd.DataFrame({"loan_id": np.tile(pdf["loan_id"], len(variants)),
                                 "variant": np.repeat([v.key for v in variants], len(x)),
                                 "label": np.tile(pdf["label"], len(variants)),
-                                "prediction": predicted.ravel()})
+                                "prediction": predicted.ravel(),
+                                "root": np.tile(pdf["root"], len(variants))})
 
-    return te.mapInPandas(route, "loan_id long, variant int, label int, prediction int")
+    return te.mapInPandas(route, "loan_id long, variant int, label int, prediction int, root long")
 
 
 def _predict_by_joins(tree: GrownTree, te: DataFrame, variants: list[Variant]) -> DataFrame:
     """Route test rows one level per join; used for trees too large to ship."""
     nodes = tree.nodes
     max_depth = nodes.agg(F.max("depth")).first()[0] or 0
-    cur = te.withColumn("node", F.lit(0).cast("long")).withColumn(
+    cur = te.withColumn("node", F.col("root")).withColumn(
         "path", F.array().cast("array<struct<depth:int,n:long,pos:long,split:boolean>>"))
     done = []
     for level in range(max_depth + 1):
@@ -363,10 +374,10 @@ def _predict_by_joins(tree: GrownTree, te: DataFrame, variants: list[Variant]) -
         step = F.struct(F.col("depth"), F.col("n"), F.col("pos"),
                         (F.col("feature") >= 0).alias("split"))
         j = j.withColumn("path", F.concat("path", F.array(step)))
-        done.append(j.where(F.col("feature") < 0).select("loan_id", "label", "path"))
+        done.append(j.where(F.col("feature") < 0).select("loan_id", "label", "path", "root"))
         go_left = F.element_at("x", F.col("feature") + 1) <= F.col("threshold")
         cur = j.where(F.col("feature") >= 0).select(
-            "loan_id", "label", "x", "path",
+            "loan_id", "label", "x", "path", "root",
             F.when(go_left, F.col("left")).otherwise(F.col("right")).alias("node"))
         if level % 8 == 7:
             cur = cur.checkpoint()
@@ -380,6 +391,6 @@ def _predict_by_joins(tree: GrownTree, te: DataFrame, variants: list[Variant]) -
                         | (e["depth"] >= cap))[0]
         preds.append(F.struct(F.lit(v.key).alias("variant"),
                               (2 * stop["pos"] > stop["n"]).cast("int").alias("prediction")))
-    return paths.select("loan_id", "label", F.explode(F.array(*preds)).alias("e")).select(
+    return paths.select("loan_id", "label", "root", F.explode(F.array(*preds)).alias("e")).select(
         "loan_id", F.col("e.variant").alias("variant"), "label",
-        F.col("e.prediction").alias("prediction"))
+        F.col("e.prediction").alias("prediction"), "root")

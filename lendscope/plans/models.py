@@ -29,6 +29,7 @@ from lendscope.operators.ml.forests import forest_predictions
 from lendscope.operators.ml.linear import fit_linear, logistic_predictions, margin_of, predictor_vectors, svc_predictions
 from lendscope.operators.ml.neighbors import approx_knn_predictions, knn_predictions
 from lendscope.operators.ml.split import holdout_split as draw_split
+from lendscope.operators.ml.split import repeated_splits
 from lendscope.operators.ml.trees import (
     Variant,
     grow_tree,
@@ -246,26 +247,12 @@ def depth_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return _board(spark, SEL.score_depth(spark, train, test))
 
 
-def repeated_holdout_scores(spark: SparkSession, data_dir: str, reps: int = 5,
-                            concurrent: int = 5) -> DataFrame:
-    """The 21 breadth candidates over `reps` fresh splits: (rep, model, auc, runtime_s).
-
-    Repetitions are independent, so up to `concurrent` of them are submitted from
-    separate threads and Spark schedules their jobs side by side; within a
-    repetition the candidates run in grid order, each under its own timer.
-    """
-    from concurrent.futures import ThreadPoolExecutor
-
-    d = _design(spark, data_dir, True)
-
-    def one(rep: int) -> list[tuple]:
-        train, test = SEL.split_design(d.frame, SEED, rep)
-        return [(rep, s.model, s.auc, float(s.runtime_s))
-                for s in SEL.score_breadth(spark, train, test, SEED)]
-
-    with ThreadPoolExecutor(max_workers=max(1, min(concurrent, reps))) as pool:
-        rows = [r for part in pool.map(one, range(reps)) for r in part]
-    return spark.createDataFrame(rows, "rep int, model string, auc double, runtime_s double")
+def repeated_holdout_scores(spark: SparkSession, data_dir: str, reps: int = 5) -> DataFrame:
+    """The 21 breadth candidates over `reps` fresh splits: (rep, model, auc, runtime_s)."""
+    ensure_checkpoint_dir(spark)
+    rows = repeated_splits(_design(spark, data_dir, True).frame, reps, seed=SEED).checkpoint()
+    return spark.createDataFrame(SEL.score_repetitions(spark, rows, reps, SEED),
+                                 "rep int, model string, auc double, runtime_s double")
 
 
 def repeated_holdout_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:

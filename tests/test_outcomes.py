@@ -8,6 +8,7 @@ import os
 
 import pytest
 
+from lendscope.operators.ml import selection
 from lendscope.operators.ml.design import coded, fits_design
 from lendscope.operators.survival import charge_off_shares
 from lendscope.plans import models, tables
@@ -75,6 +76,10 @@ def test_tone_of_text_files(spark, scratch):
     assert len(tone) == 100 and tone[2, "NY"] == -2.5 and tone[3, "NY"] is None
 
 
-def test_repetitions_side_by_side(spark, data_root):
-    runs = models.repeated_holdout_scores(spark, os.path.join(data_root, "sf0.001"), reps=2, concurrent=2).toPandas()
-    assert len(runs) == 42 and runs["model"].nunique() == 21
+def test_repetitions_score_like_separate_fits(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    runs = models.repeated_holdout_scores(spark, folder, reps=2).collect()
+    design = models._design(spark, folder, True).frame
+    for rep in range(2):
+        alone = {s.model: s.auc for s in selection.score_breadth(spark, *selection.split_design(design, models.SEED, rep), models.SEED)}
+        assert {r.model: r.auc for r in runs if r.rep == rep} == pytest.approx(alone, abs=1e-12)
