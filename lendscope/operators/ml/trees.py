@@ -7,13 +7,14 @@ size, so exact trees are grown here:
   labels, is above the depth cap, and some feature has two distinct values. The
   split is the feature and midpoint threshold with the largest Gini decrease,
   both children non-empty; leaves predict their majority label, a tie giving 0.
-* Nodes with more than `local_limit` rows are split by Spark: rows are exploded
-  to (node, feature, value), class counts are aggregated, range-partitioned and
-  prefix-summed, and every threshold is scored. Only one small row per node
-  reaches the driver.
+* Nodes with more than `local_limit` rows are split by Spark, one job a level: rows
+  are exploded to (node, feature, value), class counts are aggregated and summed up in
+  the order of the values, and every threshold is scored. Only one small row per
+  node reaches the driver, and no rows are rewritten: a row's node follows from the
+  splits so far.
 * A node with at most `local_limit` rows is finished in one task: its rows are
   grouped by node id and `applyInPandas` grows the whole subtree in NumPy. Every
-  such group is bounded by `local_limit` rows.
+  such group is bounded by `local_limit` rows, by default at most half of a tree.
 
 The split chosen at a node does not depend on the limits, only whether it is
 split at all does. So one tree grown with the loosest limits serves every
@@ -29,7 +30,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendscope.operators.ml.linear import predictor_vectors
@@ -41,6 +42,8 @@ log = logging.getLogger(__name__)
 NODE_SCHEMA = ("node long, depth int, n long, pos long, feature int, threshold double, "
                "left long, right long")
 LOCAL_LIMIT = 200_000
+#: Rows for each range of a feature's values, and the most ranges.
+RANGE_ROWS, MAX_RANGES = 1_000_000, 10_000
 # Nodes of a subtree grown in one task get ids above this base.
 LOCAL_ID_SHIFT = 24
 # A grown tree is shipped to tasks for routing only below this many nodes.
@@ -124,79 +127,86 @@ def grow_local(x: np.ndarray, y: np.ndarray, root: int, root_depth: int, min_spl
     return rows
 
 
-def _prefix_sums(batches):
-    """Running class counts per (node, feature) over a range-sorted partition.
-
-    Batches of one partition arrive in (node, j, v) order; the running sums carry
-    from batch to batch, and each row gets the counts at or below its value within
-    this partition.
-    """
-    key, cum_c, cum_s = None, 0, 0
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        nodes, js = pdf["node"].to_numpy(), pdf["j"].to_numpy()
-        c, s = pdf["c"].to_numpy(np.int64), pdf["s"].to_numpy(np.int64)
-        nl = np.empty(len(pdf), dtype=np.int64)
-        pl = np.empty(len(pdf), dtype=np.int64)
-        start = 0
-        change = np.nonzero((nodes[1:] != nodes[:-1]) | (js[1:] != js[:-1]))[0] + 1
-        for stop in list(change) + [len(pdf)]:
-            k = (nodes[start], js[start])
-            if k != key:
-                key, cum_c, cum_s = k, 0, 0
-            nl[start:stop] = cum_c + np.cumsum(c[start:stop])
-            pl[start:stop] = cum_s + np.cumsum(s[start:stop])
-            cum_c, cum_s = int(nl[stop - 1]), int(pl[stop - 1])
-            start = stop
-        yield pd.DataFrame({"pid": pdf["pid"].to_numpy(), "node": nodes, "j": js,
-                            "v": pdf["v"].to_numpy(), "nl": nl, "pl": pl})
-
-
-def _distributed_splits(rows: DataFrame, node_stats: DataFrame) -> dict[int, tuple[int, float]]:
-    """Best (feature, threshold) per node by aggregated class counts.
-
-    Distinct (node, feature, value) counts are range-partitioned and sorted, each
-    partition computes running sums, and a small table of partition totals turns
-    them into exact cumulative counts: no task holds more than its range of values,
-    however many distinct values one node and feature have.
+@dataclass
+class _Top:
+    """The part of the tree that Spark grows, by node id; a node without a split is its own child."""
+
+    feature: list[int]
+    threshold: list[float]
+    left: list[int]
+    right: list[int]
+    depth: list[int]
+    size: list[tuple[int, int]]
+
+    def add(self, depth: int, n: int, pos: int) -> int:
+        node = len(self.feature)
+        for values, value in zip((self.feature, self.threshold, self.left, self.right, self.depth, self.size),
+                                 (0, 0.0, node, node, depth, (n, pos)), strict=True):
+            values.append(value)
+        return node
+
+    def rows_at(self, rows: DataFrame, nodes: list[int], bounds: list[np.ndarray]) -> DataFrame:
+        """Rows (label, x, node, part) that have reached one of `nodes`; `part` has the range that each value lies in."""
+        wanted = np.zeros(len(self.feature), dtype=bool)
+        wanted[nodes] = True
+        feature, threshold, left, right = map(np.array, (self.feature, self.threshold, self.left, self.right))
+        levels = max(self.depth)
+
+        def place(batches):
+            for pdf in batches:
+                x, at = features_matrix(pdf["x"]), pdf["node"].to_numpy()
+                for _ in range(levels if len(x) else 0):
+                    at = np.where(x[np.arange(len(x)), feature[at]] <= threshold[at], left[at], right[at])
+                part = np.stack([np.searchsorted(b, x[:, j]) for j, b in enumerate(bounds)], axis=1) if len(x) else x
+                yield pdf.assign(node=at, part=list(part))[wanted[at]]
+
+        return rows.mapInPandas(place, "label int, x array<double>, node long, part array<int>")
+
+
+def _range_bounds(rows: DataFrame, width: int, parts: int) -> list[np.ndarray]:
+    """Per feature, values that cut it into up to `parts` ranges with about as many rows each."""
+    if parts < 2:
+        return [np.zeros(0)] * width
+    shares = [k / parts for k in range(1, parts)]
+    found = rows.agg(*[F.percentile_approx(F.col("x")[j], shares, 10 * parts).alias(f"q{j}") for j in range(width)]).first()
+    return [np.unique(q) for q in found]
+
+
+def _distributed_splits(rows: DataFrame, sizes: dict[int, tuple[int, int]], ranged: bool) -> list[Row]:
+    """Best split per node: node, feature, threshold, and rows and repaid rows on its left.
+
+    Class counts per distinct value are summed up within ranges of values, and the ranges'
+    totals are put in front, so no task needs all values of a feature.
     """
-    ex = rows.select("node", "label", F.posexplode("x").alias("j", "v"))
-    cnt = ex.groupBy("node", "j", "v").agg(F.count(F.lit(1)).alias("c"),
-                                           F.sum("label").alias("s")).persist()
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (cnt.repartitionByRange(parts, "node", "j", "v")
-              .sortWithinPartitions("node", "j", "v")
-              .withColumn("pid", F.spark_partition_id()))
-    local = ranged.mapInPandas(_prefix_sums, "pid int, node long, j int, v double, "
-                                             "nl long, pl long")
-    totals = ranged.groupBy("pid", "node", "j").agg(F.sum("c").alias("tc"), F.sum("s").alias("ts"))
-    before = Window.partitionBy("node", "j").orderBy("pid").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = totals.select("pid", "node", "j",
-                            F.coalesce(F.sum("tc").over(before), F.lit(0)).alias("oc"),
-                            F.coalesce(F.sum("ts").over(before), F.lit(0)).alias("os"))
-    cum = (local.join(F.broadcast(offsets), ["pid", "node", "j"])
-           .join(F.broadcast(node_stats.select("node", "n", "pos")), "node"))
-    nl = (F.col("nl") + F.col("oc")).cast("double")
-    pl = (F.col("pl") + F.col("os")).cast("double")
-    n, pos = F.col("n").cast("double"), F.col("pos").cast("double")
-    nr, pr = n - nl, pos - pl
-    score = (pl ** 2 + (nl - pl) ** 2) / nl + (pr ** 2 + (nr - pr) ** 2) / nr
-    cand = cum.where(nl < n).select("node", "j", "v", score.alias("score"))
-    best = (cand.groupBy("node")
-            .agg(F.max(F.struct("score", (-F.col("j")).alias("nj"), (-F.col("v")).alias("nv")))
-                 .alias("b"))
-            .select("node", (-F.col("b.nj")).cast("int").alias("j"), (-F.col("b.nv")).alias("v")))
-    nxt = (cnt.join(F.broadcast(best.withColumnRenamed("v", "bv")), ["node", "j"])
-           .where(F.col("v") > F.col("bv")).groupBy("node", "j", "bv")
-           .agg(F.min("v").alias("nv")))
-    mid = (F.col("bv") + F.col("nv")) / 2.0
-    thr = F.when(mid >= F.col("nv"), F.col("bv")).otherwise(mid)
-    out = {r["node"]: (r["feature"], r["threshold"]) for r in
-           nxt.select("node", F.col("j").alias("feature"), thr.alias("threshold")).collect()}
-    cnt.unpersist()
-    return out
+    values = (rows.select("node", "label", F.posexplode(F.arrays_zip("x", "part")).alias("j", "e"))
+              .groupBy("node", "j", F.col("e.part").alias("part"), F.col("e.x").alias("v"))
+              .agg(F.count(F.lit(1)).alias("c"), F.sum("label").alias("s")))
+    ranges = Window.partitionBy("node", "j").orderBy("part")
+    before = ranges.rowsBetween(Window.unboundedPreceding, -1)
+    totals = (values.groupBy("node", "j", "part").agg(F.sum("c").alias("c"), F.sum("s").alias("s"), F.min("v").alias("v"))
+              .select("node", "j", "part", F.coalesce(F.sum("c").over(before), F.lit(0)).alias("c_before"),
+                      F.coalesce(F.sum("s").over(before), F.lit(0)).alias("s_before"),
+                      F.lead("v").over(ranges).alias("next_range")))
+    within = Window.partitionBy("node", "j", "part").orderBy("v")
+    so_far = within.rowsBetween(Window.unboundedPreceding, 0)
+    known = rows.sparkSession.createDataFrame([(k, *map(float, v)) for k, v in sizes.items()], "node long, n double, pos double")
+    nl, pl = F.col("nl").cast("double"), F.col("pl").cast("double")
+    nr, pr = F.col("n") - nl, F.col("pos") - pl
+    score = (pl * pl + (nl - pl) * (nl - pl)) / nl + (pr * pr + (nr - pr) * (nr - pr)) / nr
+    middle = (F.col("v") + F.col("next")) / 2.0
+    sums = values.select("node", "j", "part", "v", F.sum("c").over(so_far).alias("nl"), F.sum("s").over(so_far).alias("pl"),
+                         F.lead("v").over(within).alias("next"))
+    if ranged:
+        sums = sums.join(totals, ["node", "j", "part"]).select(
+            "node", "j", "v", (F.col("nl") + F.col("c_before")).alias("nl"), (F.col("pl") + F.col("s_before")).alias("pl"),
+            F.coalesce("next", "next_range").alias("next"))
+    return (sums.join(F.broadcast(known), "node")
+            .where("next IS NOT NULL")
+            .groupBy("node").agg(F.max(F.struct(
+                score.alias("score"), (-F.col("j")).alias("first_feature"), (-F.col("v")).alias("first_value"),
+                F.col("j").alias("feature"), F.when(middle >= F.col("next"), F.col("v")).otherwise(middle).alias("threshold"),
+                "nl", "pl")).alias("best"))
+            .select("node", "best.feature", "best.threshold", "best.nl", "best.pl").collect())
 
 
 def _root(rows: DataFrame) -> Column:
@@ -211,73 +221,56 @@ class GrownTree:
     roots: int = 1
 
 
-def grow_tree(spark: SparkSession, train: DataFrame, min_split: int,
-              max_depth: int | None = None, local_limit: int = LOCAL_LIMIT, roots: int = 1) -> GrownTree:
+def grow_tree(spark: SparkSession, train: DataFrame, min_split: int, max_depth: int | None = None,
+              local_limit: int | None = None, roots: int = 1, range_rows: int = RANGE_ROWS) -> GrownTree:
     """Grow the exact tree of `train` (loan_id, label, features) as a node table.
 
     With a column `root`, rows of each of its values 0 to `roots` - 1 grow a tree of their own.
+    The tree is the same for every `local_limit` (rows that one task may get) and `range_rows`
+    (values of a feature that are summed up in one task).
     """
     ensure_checkpoint_dir(spark)
-    rows = predictor_vectors(train).select(F.col("label").cast("int").alias("label"), "x",
-                                           _root(train).alias("node"),
-                                           F.lit(0).alias("depth"))
-    dist_nodes: list[tuple] = []
-    small_parts: list[DataFrame] = []
-    next_id = roots
-    active = rows
-    while True:
-        stats = active.groupBy("node", "depth").agg(F.count(F.lit(1)).alias("n"),
-                                                    F.sum("label").alias("pos"))
-        stats = stats.persist()
-        small_parts.append(active.join(stats.where(F.col("n") <= local_limit).select("node"),
-                                       "node", "left_semi"))
-        big = stats.where(F.col("n") > local_limit).collect()
-        stats.unpersist()
-        if not big:
-            break
-        eligible = [r for r in big if r["n"] >= min_split and 0 < r["pos"] < r["n"]
-                    and (max_depth is None or r["depth"] < max_depth)]
-        splits = {}
-        if eligible:
-            ids = spark.createDataFrame([(r["node"], r["n"], r["pos"]) for r in eligible],
-                                        "node long, n long, pos long")
-            big_rows = active.join(F.broadcast(ids.select("node")), "node", "left_semi")
-            splits = _distributed_splits(big_rows, ids)
-        child_rows = []
-        for r in big:
-            if r["node"] in splits:
-                j, t = splits[r["node"]]
-                left, right = next_id, next_id + 1
-                next_id += 2
-                dist_nodes.append((r["node"], r["depth"], r["n"], r["pos"], j, t, left, right))
-                child_rows.append((r["node"], j, t, left, right))
-            else:
-                dist_nodes.append((r["node"], r["depth"], r["n"], r["pos"], -1, None, None, None))
-        if not child_rows:
-            break
-        if next_id >= (1 << LOCAL_ID_SHIFT):
+    rows = predictor_vectors(train).select(F.col("label").cast("int").alias("label"), "x", _root(train).alias("node")).checkpoint()
+    found = {r["node"]: r for r in rows.groupBy("node").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("label").alias("pos"), F.max(F.size("x")).alias("width")).collect()}
+    top = _Top([], [], [], [], [], [])
+    for root in range(roots):
+        top.add(0, *((found[root]["n"], found[root]["pos"]) if root in found else (0, 0)))
+    largest = max(n for n, _ in top.size)
+    limit = local_limit or min(LOCAL_LIMIT, max(1, largest // 2))
+    bounds = _range_bounds(rows, max((r["width"] for r in found.values()), default=0), min(MAX_RANGES, largest // range_rows))
+
+    def may_split(node: int) -> bool:
+        n, pos = top.size[node]
+        return n >= min_split and 0 < pos < n and (max_depth is None or top.depth[node] < max_depth)
+
+    level, small = list(found), []
+    while level:
+        small += [k for k in level if top.size[k][0] <= limit]
+        large = [k for k in level if top.size[k][0] > limit and may_split(k)]
+        level = []
+        for r in _distributed_splits(top.rows_at(rows, large, bounds), {k: top.size[k] for k in large},
+                                     any(map(len, bounds))) if large else []:
+            node, (n, pos) = r["node"], top.size[r["node"]]
+            top.feature[node], top.threshold[node] = r["feature"], r["threshold"]
+            top.left[node] = top.add(top.depth[node] + 1, r["nl"], r["pl"])
+            top.right[node] = top.add(top.depth[node] + 1, n - r["nl"], pos - r["pl"])
+            level += [top.left[node], top.right[node]]
+        if len(top.feature) >= (1 << LOCAL_ID_SHIFT):
             raise ValueError("too many distributed nodes; raise local_limit")
-        kids = spark.createDataFrame(child_rows, "node long, feature int, threshold double, "
-                                                 "left long, right long")
-        moved = active.join(F.broadcast(kids), "node", "inner")
-        go_left = F.element_at("x", F.col("feature") + 1) <= F.col("threshold")
-        active = moved.select("label", "x",
-                              F.when(go_left, F.col("left")).otherwise(F.col("right")).alias("node"),
-                              (F.col("depth") + 1).alias("depth")).checkpoint()
+    done = [(k, top.depth[k], *top.size[k], *((top.feature[k], top.threshold[k], top.left[k], top.right[k])
+                                              if top.left[k] != k else (-1, None, None, None)))
+            for k in sorted(set(range(len(top.feature))) - set(small)) if top.size[k][0]]
+    depth = top.depth
 
     def local(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = features_matrix(pdf["x"])
-        y = pdf["label"].to_numpy().astype(np.int64)
-        out = grow_local(x, y, int(pdf["node"].iloc[0]), int(pdf["depth"].iloc[0]),
+        node = int(pdf["node"].iloc[0])
+        out = grow_local(features_matrix(pdf["x"]), pdf["label"].to_numpy().astype(np.int64), node, depth[node],
                          min_split, max_depth)
-        return pd.DataFrame(out, columns=["node", "depth", "n", "pos", "feature", "threshold",
-                                          "left", "right"])
-
-    small = small_parts[0]
-    for part in small_parts[1:]:
-        small = small.unionByName(part)
-    local_nodes = small.groupBy("node").applyInPandas(local, NODE_SCHEMA)
-    nodes = spark.createDataFrame(dist_nodes, NODE_SCHEMA).unionByName(local_nodes)
+        return pd.DataFrame(out, columns=["node", "depth", "n", "pos", "feature", "threshold", "left", "right"])
+
+    local_nodes = top.rows_at(rows, small, bounds).drop("part").groupBy("node").applyInPandas(local, NODE_SCHEMA)
+    nodes = spark.createDataFrame(done, NODE_SCHEMA).unionByName(local_nodes)
     return GrownTree(nodes.checkpoint(), min_split, max_depth, roots)
 
 

@@ -160,9 +160,10 @@ def _nodes_key(rows):
 def test_distributed_growth_equals_local(spark):
     x, y = _tree_data(np.random.default_rng(11))
     train = design_df(spark, x, y)
-    dist = grow_tree(spark, train, 5, local_limit=100).nodes.collect()
     local = grow_local(x, y.astype(np.int64), 0, 0, 5)
-    assert _nodes_key([tuple(r) for r in dist]) == _nodes_key(local)
+    for limits in ({}, {"local_limit": 100}, {"local_limit": 60, "range_rows": 50}):
+        grown = grow_tree(spark, train, 5, **limits).nodes.collect()
+        assert _nodes_key([tuple(r) for r in grown]) == _nodes_key(local)
 
 
 def test_tree_variants_respect_limits(spark):
