@@ -236,3 +236,27 @@ def tone_outcome_correlation(outcomes: DataFrame, min_months: int = 3) -> DataFr
     ok = (F.col("months") >= min_months) & (F.col("sd") > 0)
     return g.select("state", "months", "loans",
                     F.when(ok, stable_round(F.col("cov") / F.col("sd"))).alias("tone_paid_corr"))
+
+
+def tone_lead_lag(clean: DataFrame, monthly_tone: DataFrame, states=STATES, lags=range(-3, 4),
+                  min_months: int = 3) -> DataFrame:
+    """Per state and lag: correlation of a month's tone with the repaid share of loans issued `lag` months later.
+
+    A month pairs only with the calendar month that the lag names; if either has no value, the
+    pair is left out. The correlation is NULL below `min_months` pairs or when either side
+    is constant.
+    """
+    shares = clean.groupBy(F.col("addr_state").alias("state"), month_key("issue_d").alias("ym")).agg(
+        F.avg("paid").alias("share"))
+    shifts = F.explode(F.array(*map(F.lit, lags)))
+    later = month_key(F.add_months(F.to_date("ym", "yyyy-MM"), F.col("lag")))
+    pairs = (monthly_tone.where("TONE IS NOT NULL").select("state", "ym", "TONE", shifts.alias("lag"))
+             .withColumn("ym", later).join(shares, ["state", "ym"]))
+    varied = (F.min("TONE") < F.max("TONE")) & (F.min("share") < F.max("share"))
+    corr = F.try_divide(F.covar_pop("TONE", "share"), F.stddev_pop("TONE") * F.stddev_pop("share"))
+    found = pairs.groupBy("state", "lag").agg(
+        F.count(F.lit(1)).alias("months"),
+        F.when((F.count(F.lit(1)) >= min_months) & varied,
+               stable_round(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), corr)))).alias("correlation"))
+    grid = clean.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, states))).alias("state")).select("state", shifts.alias("lag"))
+    return grid.join(found, ["state", "lag"], "left").fillna(0, ["months"])

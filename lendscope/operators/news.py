@@ -129,6 +129,20 @@ def state_news_counts(news_lines: DataFrame, states=STATES, start: dt.date = NEW
         F.count(F.lit(1)).alias("records"), F.count("tone").alias("toned"))
 
 
+def theme_tone(news_lines: DataFrame, states=STATES, start: dt.date = NEWS_START,
+               stop: dt.date = NEWS_STOP) -> DataFrame:
+    """Counting records and their mean tone per (state, theme), each record once per pair.
+
+    Themes are the non-empty `;`-separated entries of THEMES, compared exactly.
+    """
+    themes = F.array_distinct(F.filter(F.split("themes", ";", -1), lambda t: t != ""))
+    named = (study_records(news_lines, start, stop, ("locations", "tone", "themes"))
+             .select(F.explode(counted_states(F.col("locations"), states)).alias("state"),
+                     themes.alias("themes"), tone_score("tone").alias("tone")))
+    return (named.select("state", F.explode("themes").alias("theme"), "tone").groupBy("state", "theme")
+            .agg(F.count(F.lit(1)).alias("records"), stable_round(F.avg("tone")).alias("tone")))
+
+
 def approx_daily_median(news_lines: DataFrame, states=STATES, start: dt.date = NEWS_START,
                         stop: dt.date = NEWS_STOP, accuracy: int = 10000) -> DataFrame:
     """Approximate median tone per (day, state) over present tones, with exact count.

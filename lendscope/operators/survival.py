@@ -16,6 +16,11 @@ def loan_age():
     return F.greatest(F.coalesce(months("last_pymnt_d") - months("issue_d"), F.lit(0)), F.lit(0))
 
 
+def followed_loans(typed: DataFrame) -> DataFrame:
+    """Finished loans and loans in progress whose term, grade and issue month are known."""
+    return typed.where(F.col("loan_status").isin(*FINISHED_STATUSES, *OPEN_STATUSES)).dropna(subset=["term", "grade", "issue_d"])
+
+
 def charge_off_shares(typed: DataFrame) -> DataFrame:
     """Shares of loans charged off and repaid by each month after issue, per term and grade.
 
@@ -29,8 +34,7 @@ def charge_off_shares(typed: DataFrame) -> DataFrame:
     each month of a group, however many loans there are.
     """
     keys = ["term", "grade"]
-    known = typed.where(F.col("loan_status").isin(*FINISHED_STATUSES, *OPEN_STATUSES)).dropna(subset=[*keys, "issue_d"])
-    counts = known.groupBy(*keys, loan_age().alias("month")).agg(
+    counts = followed_loans(typed).groupBy(*keys, loan_age().alias("month")).agg(
         F.count(F.lit(1)).alias("leaving"), F.count_if(F.col("loan_status") == PAID_STATUS).alias("repaid"),
         F.count_if(F.col("loan_status") == "Charged Off").alias("charged_off"))
     months = counts.groupBy(*keys).agg(F.explode(F.sequence(F.lit(0), F.max("month"))).alias("month"))

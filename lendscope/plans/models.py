@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lendscope.operators.ml import selection as SEL
 from lendscope.operators import loans as L
+from lendscope.operators.ml.backtest import yearly_backtest
 from lendscope.operators.ml.design import Design, build_design, coded, complete_rows, fits_design, predictors
 from lendscope.operators.ml.inference import (
     coefficient_table,
@@ -24,6 +25,7 @@ from lendscope.operators.ml.inference import (
     fit_logit,
     fit_stats_table,
     predictor_tests,
+    select_predictors,
 )
 from lendscope.operators.ml.forests import forest_predictions
 from lendscope.operators.ml.linear import fit_linear, logistic_predictions, margin_of, predictor_vectors, svc_predictions
@@ -294,6 +296,20 @@ def predictor_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(tests, "predictor string, lr_stat double, df int, p_value double")
 
 
+def predictor_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 predictors after backward elimination: the step that removed each, and its last test."""
+    found = select_predictors(_design(spark, data_dir, True), predictors(True))
+    return spark.createDataFrame(found, "predictor string, removed_in_step int, lr_stat double, df int, p_value double")
+
+
+def repayment_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each issue year's loans, scored by a logistic model of the outcomes known before that year."""
+    frame, d = _frame_and_design(spark, data_dir, False)
+    preds = predictors(False)
+    return yearly_backtest(complete_rows(frame, preds).select(
+        "issue_d", "last_pymnt_d", F.col("paid").cast("double").alias("label"), coded(preds, d.levels).alias("features")))
+
+
 def search_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Winner of the breadth and depth searches by AUC, ties to grid order."""
     return SEL.winners_table(spark, {"breadth": breadth_search(spark, data_dir),

@@ -464,6 +464,75 @@ SELECT state, count(*) AS months, CAST(sum(loans) AS BIGINT) AS loans,
 FROM cells WHERE tone IS NOT NULL AND paid_share IS NOT NULL GROUP BY 1"""
 
 # Job name -> reference SQL.
+NEWS_THEME_TONE_SQL = "WITH " + NEWS_ASSIGNED_CTE + """,
+themes AS (
+  SELECT line_id, UNNEST(list_distinct(list_filter(string_split(f[4], ';'), lambda x: x <> ''))) AS theme
+  FROM study
+)
+SELECT state, theme, count(*) AS records, """ + _grid("avg(tone)") + """ AS tone
+FROM assigned JOIN themes USING (line_id) GROUP BY 1, 2"""
+
+TONE_LEAD_LAG_BY_STATE_SQL = "WITH " + TYPED_LOANS_CTE + "," + _TONE_FOR_LOANS + f""",
+shares AS (
+  SELECT addr_state AS state, issue_d, avg(paid) AS share FROM clean WHERE issue_d IS NOT NULL GROUP BY 1, 2
+),
+lags AS (SELECT CAST(UNNEST(range(-3, 4)) AS INTEGER) AS lag),
+pairs AS (
+  SELECT m.state, lag, m."TONE" AS tone, share
+  FROM monthly m CROSS JOIN lags
+  JOIN shares s ON s.state = m.state AND s.issue_d = CAST(m.ym || '-01' AS DATE) + to_months(lag)
+  WHERE m."TONE" IS NOT NULL
+)
+SELECT state, lag, count(tone) AS months,
+       CASE WHEN count(tone) >= 3 AND min(tone) < max(tone) AND min(share) < max(share)
+            THEN {_grid("corr(tone, share)")} END AS correlation
+FROM (SELECT UNNEST({STATE_LIST}) AS state) CROSS JOIN lags LEFT JOIN pairs USING (state, lag)
+GROUP BY 1, 2"""
+
+_NUMBERS = [c for c in _PREDICTORS if c not in ("term", "sub_grade")]
+_SHARE_GAP = "abs(finished / nullif(sum(finished) OVER whole, 0) - open / nullif(sum(open) OVER whole, 0))"
+
+PREDICTOR_DRIFT_SQL = "WITH " + FRAME_CTE + f""",
+followed AS (
+  SELECT loan_status IN ('Fully Paid', 'Charged Off') AS done, t.*, p.* EXCLUDE (state, date),
+         length(title) AS len_title, issue_d - earliest_cr_line AS len_cr_history,
+         loan_amnt / nullif(annual_inc, 0) AS lfrac_inc, installment / nullif(annual_inc, 0) AS ifrac_inc,
+         annual_inc / nullif(p.inc_L2, 0) AS ratio
+  FROM typed t LEFT JOIN panel p ON t.issue_d = p.date AND t.addr_state = p.state
+  WHERE loan_status IN ('Fully Paid', 'Charged Off', 'Current', 'In Grace Period', 'Late (16-30 days)',
+                        'Late (31-120 days)', 'Default')
+),
+numbers AS (
+  {" UNION ALL ".join(f"SELECT '{c}' AS predictor, done, CAST({c} AS DOUBLE) AS value FROM followed" for c in _NUMBERS)}
+),
+levels AS (
+  SELECT 'term' AS predictor, done, term AS value FROM followed
+  UNION ALL SELECT 'sub_grade', done, sub_grade FROM followed
+),
+number_counts AS (
+  SELECT predictor, value, count(*) FILTER (WHERE done) AS finished, count(*) FILTER (WHERE NOT done) AS open
+  FROM numbers WHERE value IS NOT NULL GROUP BY 1, 2
+),
+level_counts AS (
+  SELECT predictor, value, count(*) FILTER (WHERE done) AS finished, count(*) FILTER (WHERE NOT done) AS open
+  FROM levels WHERE value IS NOT NULL GROUP BY 1, 2
+),
+gaps AS (
+  SELECT predictor, finished, open,
+         abs(sum(finished) OVER so_far / nullif(sum(finished) OVER whole, 0)
+             - sum(open) OVER so_far / nullif(sum(open) OVER whole, 0)) AS gap
+  FROM number_counts
+  WINDOW so_far AS (PARTITION BY predictor ORDER BY value), whole AS (PARTITION BY predictor)
+),
+found AS (
+  SELECT predictor, sum(finished) AS finished, sum(open) AS open, max(gap) AS distance FROM gaps GROUP BY 1
+  UNION ALL
+  SELECT predictor, sum(finished), sum(open), {_grid("sum(gap) / 2")}
+  FROM (SELECT *, {_SHARE_GAP} AS gap FROM level_counts WINDOW whole AS (PARTITION BY predictor)) GROUP BY 1
+)
+SELECT predictor, CAST(coalesce(finished, 0) AS BIGINT) AS finished, CAST(coalesce(open, 0) AS BIGINT) AS open, distance
+FROM (SELECT UNNEST({list(_PREDICTORS)}) AS predictor) LEFT JOIN found USING (predictor)"""
+
 ORACLES = {
     "news_records_ingest": NEWS_RECORDS_INGEST_SQL,
     "news_daily_tone": NEWS_DAILY_TONE_SQL,
@@ -502,4 +571,7 @@ ORACLES = {
     "complete_cases_report": COMPLETE_CASES_REPORT_SQL,
     "repaid_share_by_grade_term": REPAID_SHARE_BY_GRADE_TERM_SQL,
     "tone_outcome_correlation": TONE_OUTCOME_CORRELATION_SQL,
+    "news_theme_tone": NEWS_THEME_TONE_SQL,
+    "tone_lead_lag_by_state": TONE_LEAD_LAG_BY_STATE_SQL,
+    "predictor_drift": PREDICTOR_DRIFT_SQL,
 }

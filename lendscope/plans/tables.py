@@ -14,6 +14,8 @@ from lendscope.config import NEWS_START, NEWS_STOP
 from lendscope.operators import loans as L
 from lendscope.operators import news as N
 from lendscope.operators import timeseries as TS
+from lendscope.operators.drift import predictor_distances
+from lendscope.operators.returns import returns_by_grade
 from lendscope.operators.survival import charge_off_shares
 from lendscope.session import read_table, stage_path
 from lendscope.sources import econ as E
@@ -111,6 +113,11 @@ def state_news_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.state_news_counts(_t(spark, data_dir, "news_lines"))
 
 
+def news_theme_tone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume and mean tone of each news theme per state."""
+    return N.theme_tone(_t(spark, data_dir, "news_lines"))
+
+
 def approx_daily_tone_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median tone per (day, state)."""
     return N.approx_daily_median(_t(spark, data_dir, "news_lines"))
@@ -229,6 +236,11 @@ def tone_outcome_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.tone_outcome_correlation(state_month_loan_outcomes(spark, data_dir))
 
 
+def tone_lead_lag_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state, correlation of monthly tone with the repaid share of loans issued up to three months apart."""
+    return L.tone_lead_lag(_clean(spark, data_dir), _monthly_tone(spark, data_dir))
+
+
 def clean_loans_from_files(spark: SparkSession, files_dir: str) -> DataFrame:
     """Clean finished loans straight from a folder of cohort CSV files."""
     listings = read_loan_csv(spark, files_dir)
@@ -240,6 +252,18 @@ def charge_off_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return charge_off_shares(_typed(spark, data_dir))
 
 
+def investor_return_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annual return of lenders per term and grade, with charge-offs counted."""
+    return returns_by_grade(_typed(spark, data_dir))
+
+
+def predictor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance between finished loans and loans in progress in each of the 19 predictors."""
+    panel = _panel(spark, data_dir)
+    return predictor_distances(L.join_macro(_clean(spark, data_dir), panel, "left"),
+                               L.open_loans(_typed(spark, data_dir), panel))
+
+
 # --- economic series ---------------------------------------------------------------
 
 def macro_panel(spark: SparkSession, data_dir: str) -> DataFrame:
