@@ -2,8 +2,9 @@
 
 Full license texts and usual file headers are found by the runs of three words that they
 share with a text, however its lines are wrapped or commented. In the rest, sentences that
-speak of rights are candidates. Short notices are compared by their naming words; the notice with
-most of them wins, and among equals the one that saves most bytes as a compression dictionary.
+speak of rights are candidates. Each is compressed with every short notice as its dictionary. The
+notices are ranked by the bytes that they save, and the differences in wording confirm or reject them
+in this order.
 """
 
 from __future__ import annotations
@@ -82,6 +83,8 @@ program public redistribution released subject terms the this to under use versi
 OPEN, GOING_ON = frozenset("a an and by its of or the this to under".split()), frozenset("and by of or to under".split())
 #: Share of a text's runs of words that must be there, and words that may stand between two of them.
 COVERED, GAP = 0.6, 25
+#: Words after a "not" that it may deny.
+DENIED = 8
 
 
 @cache
@@ -114,24 +117,43 @@ def name_license(notice: str) -> tuple[str | None, int, list[str]]:
     """License that a short notice names, the bytes its template saves and the words that differ.
 
     Differing words are marked - if only the template has them and + if only the notice has.
-    An SPDX tag names its license itself. The license is None when no template's naming
-    words all stand in the notice.
+    An SPDX tag names its license itself. A template is confirmed when all its naming words stand in the
+    notice, none of them denied. Several licenses are joined by AND, or by OR where the notice leaves a
+    choice; bytes and differences are those of the one that saves most. None if none is confirmed.
     """
     if tag := TAG.search(notice):
         return " ".join(tag[1].rstrip(".").split()), 0, []
     plain, templates = _compressors()
     data, words = notice.encode("utf-8", "replace"), _wording(notice)
-    there = set(words)
+    there, alone = set(words), len(plain.compress(data))
+    ranked = sorted(((alone - len(c.compress(data)), name, wording) for name, wording, c in templates),
+                    key=lambda x: (-x[0], x[1]))
     # A single naming word, such as MIT, may be a word of another language.
     licensed = any(w.startswith("licens") for w in there)
-    fitting = [(len(naming), c, name, wording) for name, wording, c in templates
+    fitting = [(saved, name, wording, naming) for saved, name, wording in ranked
                if (naming := set(wording) - COMMON) <= there and (len(naming) > 1 or licensed)]
-    if not fitting:
+    denied, won, used = _denied(words), [], set()
+    for saved, name, wording, naming in fitting:
+        names = {w for w in naming if w[0].isalpha()} - {"or", "later"}
+        # Words that this template lacks may name a narrower license, and a better one may have won these names.
+        if not (names & (denied | used) or name in [w[2] for w in won] or any(naming < other for *_, other in fitting)):
+            won.append((min(words.index(w) for w in names), saved, name, wording))
+            used |= names
+    if not won:
         return None, 0, []
-    most, alone = max(f[0] for f in fitting), len(plain.compress(data))
-    saved, name, wording = min(((alone - len(c.compress(data)), name, wording) for n, c, name, wording in fitting if n == most),
-                               key=lambda x: (-x[0], x[1]))
-    return name, saved, _differences(wording, words)
+    _, saved, _, wording = won[0]
+    choice = any(w == "or" and after not in ("later", "at", "any") for w, after in zip(words, words[1:], strict=False))
+    return (" OR " if choice else " AND ").join(name for _, _, name, _ in sorted(won)), saved, _differences(wording, words)
+
+
+def _denied(words: list[str]) -> set[str]:
+    """Words that a "not" before them denies, as in "not under the MIT License"."""
+    found: set[str] = set()
+    for i, word in enumerate(words):
+        if word in ("not", "never") and words[i + 1:i + 2] != ["only"]:
+            reach = words[i + 1:i + 1 + DENIED]
+            found.update(reach[:reach.index("but")] if "but" in reach else reach)
+    return found
 
 
 @cache

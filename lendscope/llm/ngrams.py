@@ -250,6 +250,8 @@ def _met(counts: np.ndarray) -> list[int]:
 
 def count_pairs(docs: DataFrame, words: Words) -> Pairs:
     """Count neighbouring words, and in how many different pairs each word comes second."""
+    if words.distinct + 2 > 1 << 32:
+        raise ValueError(f"{words.distinct} distinct words: a pair of word numbers fits into 64 bits only up to 4 billion")
     spark = docs.sparkSession
     folder = shared_folder(spark, "pairs")
     shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), words.total // SHARD_PAIRS)

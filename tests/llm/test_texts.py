@@ -10,6 +10,8 @@ import time
 from collections import Counter
 from pathlib import Path
 
+import zstandard
+
 from lendscope.llm import licenses, pii, quality, suffixes
 
 
@@ -141,6 +143,35 @@ def test_wrapped_and_reworded_licenses():
     assert named("Foo is bar.\nAll rights\nreserved.\nReleased under the MIT License.\nGPLv3 licensed.") == [None, "MIT", "GPL-3.0-only"]
 
 
+def test_denied_and_double_licenses():
+    # Made-up notices.
+    def named(text: str) -> str | None:
+        return licenses.name_license(text)[0]
+
+    assert named("This file is not under the MIT License.") is None
+    assert named("This file is not under the MIT License but under the Apache License, Version 2.0.") == "Apache-2.0"
+    assert named("Licensed under either the MIT License or the Apache License, Version 2.0.") == "MIT OR Apache-2.0"
+    assert named("Parts are under the GPL, version 2 or later, others under the MIT License.") == "GPL-2.0-or-later AND MIT"
+    assert named("Licensed under the GNU Lesser General Public License (LGPL), version 3.") == "LGPL-3.0-only"
+
+
+def test_license_saves_more_than_all_other_fitting_templates():
+    draw = random.Random(4)
+    for name, text in licenses.TEMPLATES:
+        words = text.rstrip(".").split()
+        for _ in range(5):
+            at = draw.randint(0, len(words))
+            notice = " ".join(["Foo", "tools:", *words[:at], *draw.sample(["hereby", "always", "worldwide"], 2), *words[at:]])
+            found, saved, _ = licenses.name_license(notice)
+            data = notice.encode()
+            gains = {}
+            for other, template in licenses.TEMPLATES:
+                raw = zstandard.ZstdCompressionDict(template.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+                gain = len(zstandard.ZstdCompressor().compress(data)) - len(zstandard.ZstdCompressor(dict_data=raw).compress(data))
+                gains[other] = max(gain, gains.get(other, gain))
+            assert found == name and saved == gains[name]
+
+
 def plain_removal(texts: dict[int, str]) -> dict[int, tuple]:
     seen, out = set(), {}
     for doc_id in sorted(texts):
