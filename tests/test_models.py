@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -166,6 +168,16 @@ def test_distributed_growth_equals_local(spark):
         assert _nodes_key([tuple(r) for r in grown]) == _nodes_key(local)
 
 
+def test_a_subtree_takes_little_memory():
+    rng = np.random.default_rng(14)
+    x = np.asfortranarray(rng.normal(size=(50_000, 60)))
+    tracemalloc.start()
+    grow_local(x, rng.integers(0, 2, len(x)), 0, 0, 5, max_depth=1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3 * x.nbytes
+
+
 def test_tree_variants_respect_limits(spark):
     x, y = _tree_data(np.random.default_rng(12))
     train = design_df(spark, x[:500], y[:500])
