@@ -199,10 +199,19 @@ def _rows(design: DataFrame) -> DataFrame:
     return predictor_vectors(design).select("loan_id", F.col("label").cast("int").alias("label"), "x")
 
 
+def _lowest(rows: DataFrame, count: int, wanted: int) -> DataFrame:
+    """Of `count` rows, little more than the `wanted` ones with the smallest hashes.
+
+    Sorting all rows for them would make every partition send `wanted` rows to be merged.
+    """
+    share = (wanted + 10 * math.sqrt(wanted)) / max(1, count)
+    return rows if share >= 1 else rows.where(F.xxhash64("loan_id") <= int(share * 2**64) - 2**63)
+
+
 def _sampled(rows: DataFrame, block_rows: int) -> tuple[np.ndarray, int]:
     """A bounded sample of the rows, and how many blocks all of them need."""
     count = rows.count()
-    drawn = rows.orderBy(F.xxhash64("loan_id")).limit(SAMPLE_ROWS).select("x").toPandas()["x"]
+    drawn = _lowest(rows, count, SAMPLE_ROWS).orderBy(F.xxhash64("loan_id")).limit(SAMPLE_ROWS).select("x").toPandas()["x"]
     return features_matrix(drawn), min(MAX_BLOCKS, math.ceil(count / block_rows))
 
 

@@ -6,6 +6,7 @@ import tracemalloc
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lendscope.operators.ml import selection as SEL
 from lendscope.operators.ml.design import Design, degenerate_columns
@@ -139,6 +140,14 @@ def test_knn_matches_brute_force_with_ties(spark):
     assert len(approx) == len(got)
 
 
+def test_sample_of_blocks_sends_few_rows(spark):
+    rows = spark.range(20_000, numPartitions=20).withColumnRenamed("id", "loan_id")
+    by_hash = F.xxhash64("loan_id")
+    kept = [r[0] for r in neighbors._lowest(rows, 20_000, 400).orderBy(by_hash).collect()]
+    assert 400 <= len(kept) < 800
+    assert kept[:400] == [r[0] for r in rows.orderBy(by_hash).limit(400).collect()]
+
+
 def test_tree_example(spark):
     train = design_df(spark, [[1.0], [2.0], [3.0], [4.0]], [1, 0, 0, 0])
     t5 = grow_tree(spark, train, 5)
