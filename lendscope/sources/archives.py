@@ -12,20 +12,29 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 ZIP_LINES_SCHEMA = "archive string, member string, line_no bigint, line string, error string"
 
-_BATCH = 8192
+_COLUMNS = pa.schema([("archive", pa.string()), ("member", pa.string()), ("line_no", pa.int64()), ("line", pa.string()),
+                      ("error", pa.string())])
+#: Lines, and characters in them, after which a batch is handed on.
+_BATCH, _BATCH_CHARS = 8192, 1 << 24
 
 
-def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        for path, content in zip(pdf["path"], pdf["content"]):
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), _COLUMNS, strict=True)], schema=_COLUMNS)
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
             rows: list[tuple] = []
+            chars = 0
             try:
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                # Read in place: a copy of the archive would double the memory that it takes.
+                with zipfile.ZipFile(pa.BufferReader(content.as_buffer())) as zf:
                     for member in zf.namelist():
                         if member.endswith("/"):
                             continue
@@ -34,14 +43,14 @@ def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                                        errors="replace", newline="\n")
                             for no, line in enumerate(wrapper, start=1):
                                 rows.append((path, member, no, line.rstrip("\n"), None))
-                                if len(rows) >= _BATCH:
-                                    yield pd.DataFrame(rows, columns=[
-                                        "archive", "member", "line_no", "line", "error"])
-                                    rows = []
+                                chars += len(line)
+                                if len(rows) >= _BATCH or chars >= _BATCH_CHARS:
+                                    yield _batch(rows)
+                                    rows, chars = [], 0
             except (zipfile.BadZipFile, zlib.error, OSError, EOFError, ValueError) as exc:
                 rows.append((path, None, None, None, f"{type(exc).__name__}: {exc}"))
             if rows:
-                yield pd.DataFrame(rows, columns=["archive", "member", "line_no", "line", "error"])
+                yield _batch(rows)
 
 
 def read_zip_members(spark: SparkSession, path_glob: str) -> DataFrame:
@@ -52,4 +61,4 @@ def read_zip_members(spark: SparkSession, path_glob: str) -> DataFrame:
     text and the other columns NULL, and the job carries on.
     """
     files = spark.read.format("binaryFile").load(path_glob).select("path", "content")
-    return files.mapInPandas(_unpack, ZIP_LINES_SCHEMA)
+    return files.mapInArrow(_unpack, ZIP_LINES_SCHEMA)
