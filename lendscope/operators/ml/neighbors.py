@@ -28,7 +28,8 @@ from lendscope.operators.ml.numerics import features_matrix
 from lendscope.session import ensure_checkpoint_dir
 
 KS = (1, 5, 10, 20, 50)
-BLOCK_ROWS = 2048
+#: Rows of a part of a block on either side, and test rows that are compared with such a part at a time.
+BLOCK_ROWS, SLAB_ROWS = 2048, 16
 #: Training rows that the cuts are fitted on, and the most blocks, whose boxes all tasks know.
 SAMPLE_ROWS, MAX_BLOCKS = 50_000, 4096
 #: Trees of the approximate search.
@@ -43,7 +44,8 @@ def _nearest(test: pd.DataFrame, train: pd.DataFrame, k: int) -> pd.DataFrame:
     training row within a rounding-error margin of a test row's k-th screened
     distance is kept, and only those candidates get their exact distance, summed
     from squared differences, for the final order. The result equals a brute-force
-    search with exact distances.
+    search with exact distances. Where many training rows are equal, all of them can be
+    candidates, so only SLAB_ROWS test rows are settled at a time.
     """
     cols = ["loan_id", "label", "train_id", "train_label", "d2"]
     if len(test) == 0 or len(train) == 0:
@@ -52,25 +54,29 @@ def _nearest(test: pd.DataFrame, train: pd.DataFrame, k: int) -> pd.DataFrame:
     rid = train["rid"].to_numpy(np.int64)
     rlab = train["rlabel"].to_numpy().astype(np.int32)
     kk = min(k, len(train))
-    nt, nr = np.einsum("ij,ij->i", xt, xt), np.einsum("ij,ij->i", xr, xr)
-    approx = nt[:, None] + nr[None, :] - 2.0 * (xt @ xr.T)
-    # A generous bound on the rounding error of any screened distance in a row. Every
-    # true k nearest row lies within twice this bound of the k-th screened value.
-    margin = 1e-9 * (nt + nr.max()) + 1e-300
-    if kk < len(train):
-        kth = np.partition(approx, kk - 1, axis=1)[:, kk - 1]
-        keep = approx <= (kth + 2.0 * margin)[:, None]
-    else:
-        keep = np.ones_like(approx, dtype=bool)
-    ti, ri = np.nonzero(keep)
-    diff = xt[ti] - xr[ri]
-    d2 = np.einsum("ij,ij->i", diff, diff)
-    order = np.lexsort((rid[ri], d2, ti))
-    ti, ri, d2 = ti[order], ri[order], d2[order]
-    first = np.searchsorted(ti, np.arange(len(xt)))
-    rank = np.arange(len(ti)) - first[ti]
-    sel = rank < kk
-    ti, ri, d2 = ti[sel], ri[sel], d2[sel]
+    nr = np.einsum("ij,ij->i", xr, xr)
+    found = []
+    for start in range(0, len(xt), SLAB_ROWS):
+        x = xt[start:start + SLAB_ROWS]
+        nt = np.einsum("ij,ij->i", x, x)
+        approx = nt[:, None] + nr[None, :] - 2.0 * (x @ xr.T)
+        # A generous bound on the rounding error of any screened distance in a row. Every
+        # true k nearest row lies within twice this bound of the k-th screened value.
+        margin = 1e-9 * (nt + nr.max()) + 1e-300
+        if kk < len(train):
+            kth = np.partition(approx, kk - 1, axis=1)[:, kk - 1]
+            keep = approx <= (kth + 2.0 * margin)[:, None]
+        else:
+            keep = np.ones_like(approx, dtype=bool)
+        ti, ri = np.nonzero(keep)
+        diff = x[ti] - xr[ri]
+        d2 = np.einsum("ij,ij->i", diff, diff)
+        order = np.lexsort((rid[ri], d2, ti))
+        ti, ri, d2 = ti[order], ri[order], d2[order]
+        first = np.searchsorted(ti, np.arange(len(x)))
+        sel = np.arange(len(ti)) - first[ti] < kk
+        found.append((ti[sel] + start, ri[sel], d2[sel]))
+    ti, ri, d2 = map(np.concatenate, zip(*found, strict=True))
     return pd.DataFrame({
         "loan_id": test["loan_id"].to_numpy(np.int64)[ti],
         "label": test["label"].to_numpy().astype(np.int32)[ti],

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -259,6 +260,18 @@ def test_exact_neighbours_visit_few_blocks(spark, monkeypatch):
     assert reached.count() < 200 * 15  # of 64 blocks
 
 
+def test_equal_neighbours_take_little_memory():
+    x = list(np.tile(np.arange(60.0), (2048, 1)))
+    ids = np.arange(2048)
+    tracemalloc.start()
+    found = neighbors._nearest(pd.DataFrame({"loan_id": ids, "label": 0, "x": x}),
+                               pd.DataFrame({"rid": ids[::-1], "rlabel": 1, "rx": x}), 50)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6
+    assert (found["train_id"].to_numpy().reshape(2048, 50) == np.arange(50)).all() and not found["d2"].any()
+
+
 def test_approximate_neighbours_over_many_blocks(spark):
     rng = np.random.default_rng(9)
     x = np.column_stack([rng.lognormal(9, 1, 7000), rng.normal(0, 2000, 7000), rng.normal(size=(7000, 5))])
