@@ -135,3 +135,10 @@ def test_word_ids_equal_the_tokenizer():
     encoder, tokenizer = WordIds(path), Tokenizer.from_file(path)
     ids, _ = encoder.encode([t.encode() for t in texts])
     assert [i.tolist() for i in ids] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_word_ids_learn_capital_letters_with_small_ones():
+    encoder = WordIds(neighbours.default_tokenizer())
+    (ids,), (terms,) = encoder.encode([b"Loan loan\nLOAN"])
+    assert len(set(terms.tolist())) == 1 and len(set(ids.tolist())) == 1
+    assert len(encoder.words) == 1 + (b"" in encoder.words)
