@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import random
 import zlib
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -109,6 +109,22 @@ STAGES = {"good documents": quality.keep_good_documents, "first of each group":
           "mixed documents": mixing.mix_documents}
 
 
+def test_token_ids_equal_the_tokenizer():
+    path = packing.default_tokenizer()
+    tokenizer, encoder = Tokenizer.from_file(path), packing.TokenIds(path)
+    parts = ["a", "Wor", "é", "'s", "'re", " ", "  ", "\n", "\r\n", "\t", "\u00a0", "\u0085", "\u3000", ".", ",", "...", "<",
+             "<|endoftext|>", "日本", "क्षि", "e\u0301", "12", "½", "—", "“", "×", "\x00", "😀"]
+    texts = ["", *map("".join, product(parts, repeat=3))]
+    assert [i.tolist() for i in encoder.encode(texts)] == [
+        [*e.ids, 0] for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_punctuation_makes_no_new_words():
+    encoder = packing.TokenIds(packing.default_tokenizer())
+    encoder.encode(["a loan, the loan. One loan\nloan; loan"])
+    assert sum(b"loan" in word for word in encoder.known) == 2  # with a space in front and without
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_stages_keep_every_column(spark, name):
     docs = spark.createDataFrame(ROWS, "doc_id long, text string, source string, repeat_id string, mix_copy int")
