@@ -7,8 +7,10 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -142,3 +144,17 @@ def test_word_ids_learn_capital_letters_with_small_ones():
     (ids,), (terms,) = encoder.encode([b"Loan loan\nLOAN"])
     assert len(set(terms.tolist())) == 1 and len(set(ids.tolist())) == 1
     assert len(encoder.words) == 1 + (b"" in encoder.words)
+
+
+def test_word_blocks_hold_words_in_order(monkeypatch):
+    monkeypatch.setattr(phrases.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    split = []
+    monkeypatch.setattr(phrases.pc, "split_pattern", lambda *a, f=phrases.pc.split_pattern: split.append(a) or f(*a))
+    texts = pa.record_batch({"lang": ["en", "en", "en"], "text": [b"A\tb  a, c", b"", b" b."]})
+    words, sequence = phrases._word_blocks(iter([texts]))
+    names = words.column("word").to_pylist()
+    codes = np.frombuffer(sequence.column("codes")[0].as_py(), "<i4")
+    found = [names[c] if c >= 0 else "/" for c in codes]
+    assert "".join(found).replace("//", "/").replace("//", "/") == "aba/c/b/"
+    assert dict(zip(names, words.column("n").to_pylist(), strict=True)) == {"a": 2, "b": 2, "c": 1}
+    assert split  # whole texts are split at once, not word by word
